@@ -88,7 +88,8 @@ def pct1(part: Column, whole: Column) -> Column:
     integer arithmetic; null when whole is 0. Both are non-negative counts."""
     part = part.cast("bigint")
     whole = whole.cast("bigint")
-    tenths = (part * F.lit(2000) + whole).cast("bigint").__floordiv__(whole * F.lit(2))
+    numerator = (part * F.lit(2000) + whole).cast("decimal(38,0)")
+    tenths = F.floor(numerator / (whole * F.lit(2)).cast("decimal(38,0)"))
     return F.when(whole > 0, tenths.cast("double") / F.lit(10.0))
 
 
