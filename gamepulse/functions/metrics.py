@@ -37,8 +37,15 @@ AUTOMATIC_EVENTS = (
 # Precision used to add money exactly; the sum of 10^18 dollars still fits.
 MONEY_DECIMAL = "decimal(28,10)"
 
-# A Unicode white-space class for trimming ids the way Python's str.strip does.
-_UNICODE_SPACE = r"[\s\p{Z}\x{0085}\x{200B}\x{FEFF}]"
+# Unicode white space: ASCII controls tab to carriage return and the file,
+# group, record and unit separators, space, next line, no-break space, ogham
+# space mark, en quad to hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space. The same
+# class is valid in Java and RE2 regular expressions.
+UNICODE_SPACE = (
+    r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
 
 
 def event_date_as_date(col: str | Column = "event_date") -> Column:
@@ -83,6 +90,11 @@ def round_half_up(col: Column, places: int) -> Column:
     return F.round(col.cast("decimal(38,10)"), places).cast("double")
 
 
+def round_to_long(col: Column) -> Column:
+    """Round half away from zero to a whole number, as a bigint."""
+    return F.round(col.cast("decimal(38,10)"), 0).cast("bigint")
+
+
 def pct1(part: Column, whole: Column) -> Column:
     """100 * part / whole rounded half away from zero to one place, in exact
     integer arithmetic; null when whole is 0. Both are non-negative counts."""
@@ -96,7 +108,7 @@ def pct1(part: Column, whole: Column) -> Column:
 def strip_unicode(col: Column) -> Column:
     """Remove leading and trailing Unicode white space (Spark's trim keeps tabs,
     newlines and no-break spaces). Null reads as the empty string."""
-    pattern = rf"^{_UNICODE_SPACE}+|{_UNICODE_SPACE}+$"
+    pattern = rf"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$"
     return F.regexp_replace(F.coalesce(col, F.lit("")), pattern, "")
 
 
