@@ -32,3 +32,12 @@ def published_players(events: DataFrame, reports: DataFrame, start=DEFAULT_START
 def last_day(events: DataFrame) -> DataFrame:
     """One row with column ``last``: the latest shard day."""
     return export_window(events).select(F.col("hi").alias("last"))
+
+
+def campaign_inputs(events: DataFrame, reports: DataFrame, start=DEFAULT_START, end=DEFAULT_END):
+    """``(kept events, install attributes, last day)`` for the campaign reports."""
+    from gamepulse.operators.campaigns import install_attributes
+
+    kept = drop_clock_skew(events)
+    attrs = install_attributes(kept, installs_table(reports, start, end))
+    return kept, attrs, last_day(events)
