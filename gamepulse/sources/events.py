@@ -86,3 +86,18 @@ def drop_clock_skew(events: DataFrame) -> DataFrame:
         .where(F.col("event_timestamp").between(F.col("ts_lo"), F.col("ts_hi")))
         .drop("ts_lo", "ts_hi")
     )
+
+
+# --- DuckDB statements ------------------------------------------------------
+
+EXPORT_WINDOW_SQL = """
+SELECT min(CAST(strptime(event_date, '%Y%m%d') AS DATE)) AS lo,
+  max(CAST(strptime(event_date, '%Y%m%d') AS DATE)) AS hi FROM game_events
+"""
+
+LOAD_EVENTS_WINDOW_SQL = """
+SELECT CAST(strptime(event_date, '%Y%m%d') AS DATE) AS event_day, event_date, event_timestamp, event_name,
+  user_pseudo_id, event_value_in_usd, platform
+FROM game_events
+WHERE CAST(strptime(event_date, '%Y%m%d') AS DATE) BETWEEN DATE '2025-09-10' AND DATE '2025-09-20'
+"""
