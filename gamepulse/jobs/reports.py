@@ -314,3 +314,42 @@ def campaign_summary(spark, export_dir):
         cp.campaign_ltv(kept, attrs, last),
         cp.monetisation(kept, attrs),
     )
+
+
+# --- Approximate and data-quality reports ------------------------------------
+
+
+def approx_daily_active_users(spark, export_dir):
+    from gamepulse.operators import approx
+
+    return approx.approx_daily_active_users(_ev(spark, export_dir))
+
+
+def approx_dau_by_version(spark, export_dir):
+    from gamepulse.operators import approx
+
+    return approx.approx_dau_by_version(_ev(spark, export_dir))
+
+
+def approx_playtime_quantiles(spark, export_dir):
+    from gamepulse.operators import approx
+
+    return approx.approx_playtime_quantiles(publish_players(spark, export_dir))
+
+
+def approx_top_countries(spark, export_dir):
+    from gamepulse.operators import approx
+
+    return approx.approx_top_countries(_ev(spark, export_dir))
+
+
+def event_param_catalog(spark, export_dir):
+    from gamepulse.operators import quality
+
+    return quality.event_param_catalog(_ev(spark, export_dir))
+
+
+def event_log_audit(spark, export_dir):
+    from gamepulse.operators import quality
+
+    return quality.event_log_audit(_ev(spark, export_dir))
