@@ -1,0 +1,125 @@
+"""Jobs that write tables: refreshes, ingestion, exports, saved results.
+
+Each takes a session and an export folder, writes below the cluster's
+shared checkpoint folder (``spark.checkpoint.dir``) and returns the rows its
+report promises, read back from what it wrote.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamepulse import __version__
+from gamepulse.operators import kpi
+from gamepulse.plans import adhoc, ingest, materialize, refresh
+from gamepulse.plans.chains import installs_table, published_players
+from gamepulse.plans.storage import key_bucket, scratch_dir, upsert
+from gamepulse.session import checkpoint_root
+from gamepulse.sinks.report_files import read_csv_lines, write_csv, write_json
+from gamepulse.sources.events import export_window
+from gamepulse.sources.export import Export
+
+# A read-only question an analyst asks of the export: events and devices per
+# event name.
+SAMPLE_QUESTION = """
+SELECT event_name, count(*) AS events, count(DISTINCT user_pseudo_id) AS devices
+FROM game_events GROUP BY event_name
+"""
+
+
+def kpi_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
+    x = Export(spark, export_dir)
+    return refresh.kpi_refresh(spark, x.events(), scratch_dir(spark, "kpi_refresh"))
+
+
+def churn_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
+    x = Export(spark, export_dir)
+    return refresh.churn_refresh(spark, x.events(), x.install_reports(), scratch_dir(spark, "churn_refresh"))
+
+
+def materialize_result(spark: SparkSession, export_dir: str, force: bool = False) -> DataFrame:
+    """Save daily KPIs keyed by report definition, export window and input
+    version; a later run over unchanged input reuses the saved rows."""
+    x = Export(spark, export_dir)
+    events = x.events()
+    window = tuple(export_window(events).first())
+    key = materialize.fingerprint(
+        f"gamepulse {__version__} {kpi.daily_kpis.__module__}.{kpi.daily_kpis.__qualname__}",
+        window,
+        materialize.input_version(spark, x.path("game_events")),
+    )
+    store = f"{checkpoint_root(spark)}/gamepulse/materialized"
+    rows, reused = materialize.materialize(spark, "daily_kpis", kpi.daily_kpis(events), key, store, force)
+    return rows.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit("daily_kpis").alias("name"), "row_count", F.lit(reused).alias("reused")
+    )
+
+
+def adhoc_query(spark: SparkSession, export_dir: str, sql: str = SAMPLE_QUESTION,
+                max_rows: int = adhoc.DEFAULT_MAX_ROWS) -> DataFrame:
+    """Answer a read-only question over the export tables, with the row cap
+    and a ``truncated`` flag."""
+    x = Export(spark, export_dir)
+    tables = {
+        "game_events": x.events(),
+        "paid_installs": spark.read.parquet(x.path("paid_installs")),
+        "organic_installs": spark.read.parquet(x.path("organic_installs")),
+    }
+    rows, truncated = adhoc.adhoc_query(spark, sql, tables, max_rows)
+    return adhoc.with_truncated_flag(rows, truncated)
+
+
+def write_report_json(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Write daily KPIs as JSON records and read them back."""
+    path = f"{scratch_dir(spark, 'report_json')}/daily"
+    report = kpi.daily_kpis(Export(spark, export_dir).events())
+    write_json(report, path)
+    schema = ("d string, dau bigint, new_users bigint, sessions bigint, iaa_rev double, iap_rev double, "
+              "impressions bigint, ad_viewers bigint, iap_events bigint, payers bigint")
+    return spark.read.schema(schema).json(path)
+
+
+def write_report_csv(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Export the published players as CSV and read its lines back."""
+    x = Export(spark, export_dir)
+    path = f"{scratch_dir(spark, 'report_csv')}/players"
+    write_csv(published_players(x.events(), x.install_reports()), path)
+    return read_csv_lines(spark, path)
+
+
+def ingest_events(spark: SparkSession, export_dir: str) -> DataFrame:
+    out = scratch_dir(spark, "ingest")
+    events = Export(spark, export_dir).events()
+    return ingest.ingest_events(spark, events, f"{out}/events", f"{out}/quarantine")
+
+
+def merge_install_reports(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Upsert the paid report, then the organic report, into an installs
+    table, as two downloads arriving one after the other."""
+    x = Export(spark, export_dir)
+    table = f"{scratch_dir(spark, 'installs')}/installs"
+    reports = x.install_reports()
+    for origin in ("paid", "organic"):
+        batch = reports.where(F.col("origin") == origin)
+        apply_install_batch(spark, batch, table)
+    return spark.read.parquet(table).select("af_id", "install_date", "campaign")
+
+
+def apply_install_batch(spark: SparkSession, batch: DataFrame, table: str, buckets: int = 16) -> None:
+    """Upsert one batch of report rows: the batch's winner per id replaces
+    the stored row; rerunning a batch leaves the table unchanged."""
+    winners = installs_table(batch).withColumn("bucket", key_bucket("af_id", buckets))
+    upsert(spark, winners, table, ["af_id"], "bucket")
+
+
+__all__ = [
+    "adhoc_query",
+    "churn_refresh",
+    "ingest_events",
+    "kpi_refresh",
+    "materialize_result",
+    "merge_install_reports",
+    "write_report_csv",
+    "write_report_json",
+]
