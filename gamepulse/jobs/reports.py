@@ -353,3 +353,22 @@ def event_log_audit(spark, export_dir):
     from gamepulse.operators import quality
 
     return quality.event_log_audit(_ev(spark, export_dir))
+
+
+def device_identity_clusters(spark, export_dir):
+    from gamepulse.operators import identity
+
+    return identity.device_identity_clusters(_kept(spark, export_dir))
+
+
+def churn_propensity(spark, export_dir):
+    """Score the held-out installs and write the scores under the shared
+    checkpoint folder; returns the written scores."""
+    from gamepulse.operators import propensity
+    from gamepulse.plans.storage import scratch_dir
+
+    ev = _ev(spark, export_dir)
+    matched = chains.matched_players(ev, _reports(spark, export_dir))
+    path = f"{scratch_dir(spark, 'churn_propensity')}/scores"
+    propensity.churn_propensity(drop_clock_skew(ev), matched).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
