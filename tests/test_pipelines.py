@@ -1,0 +1,169 @@
+"""Jobs that write tables: guards, idempotent reruns and round trips."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from gamepulse.jobs import pipelines
+from gamepulse.operators import identity, kpi
+from gamepulse.plans import adhoc, incremental, ingest, materialize
+from gamepulse.plans.chains import installs_table
+from gamepulse.sinks.report_files import read_csv_lines, write_csv, write_json
+from gamepulse.sources.events import drop_clock_skew
+from gamepulse.operators.churn import player_summaries
+from gamepulse.sources.export import Export
+from gamepulse.streaming import jobs as streaming
+from tests.builders import event, events_df
+from tests.conftest import rows_of
+
+
+def _tmp():
+    return tempfile.mkdtemp(prefix="gamepulse-t-")
+
+
+def test_adhoc_guard_and_cap(spark, small_dir):
+    x = Export(spark, small_dir)
+    tables = {"game_events": x.events()}
+    rows, truncated = adhoc.adhoc_query(spark, "SELECT event_name FROM game_events", tables, max_rows=5)
+    assert rows.count() == 5 and truncated
+    rows, truncated = adhoc.adhoc_query(spark, "SELECT count(*) AS n FROM game_events", tables, max_rows=5)
+    assert rows.count() == 1 and not truncated
+    for bad in ("DROP VIEW game_events", "CREATE TABLE t AS SELECT 1", "INSERT INTO t SELECT 1"):
+        with pytest.raises(adhoc.NotReadOnly):
+            adhoc.adhoc_query(spark, bad, tables)
+    with pytest.raises(ValueError):
+        adhoc.adhoc_query(spark, "SELECT 1", tables, max_rows=0)
+
+
+def test_materialize_reuse_force_and_truncation(spark, small_dir):
+    ev = Export(spark, small_dir).events()
+    store = _tmp()
+    report = kpi.daily_kpis(ev)
+    first, reused = materialize.materialize(spark, "daily", report, "k1", store)
+    assert not reused and first.count() == report.count()
+    _, reused = materialize.materialize(spark, "daily", report, "k1", store)
+    assert reused
+    _, reused = materialize.materialize(spark, "daily", report, "k1", store, force=True)
+    assert not reused
+    _, reused = materialize.materialize(spark, "daily", report, "k2", store)
+    assert not reused
+    with pytest.raises(materialize.TruncatedResult):
+        materialize.materialize(spark, "daily", report, "k3", store, truncated=True)
+
+
+def test_ingest_quarantines_and_reruns(spark):
+    # Made-up rows: one with an unreadable day, one without a device id.
+    rows = [
+        event("a", "u1", "2025-09-01"),
+        event("a", "u1", "2025-09-01"),
+        event("b", "u2", "2025-09-02"),
+        {**event("c", "u3", "2025-09-02"), "event_date": "2025x902"},
+        {**event("d", None, "2025-09-02")},
+    ]
+    ev = events_df(spark, rows)
+    out = _tmp()
+    first = rows_of(ingest.ingest_events(spark, ev, f"{out}/t", f"{out}/q"))
+    again = rows_of(ingest.ingest_events(spark, ev, f"{out}/t", f"{out}/q"))
+    assert first == again == [(dt.date(2025, 9, 1), 2), (dt.date(2025, 9, 2), 1)]
+    assert spark.read.parquet(f"{out}/q").count() == 2
+
+
+def test_install_upsert_is_idempotent(spark, mid_dir):
+    x = Export(spark, mid_dir)
+    reports = x.install_reports()
+    table = f"{_tmp()}/installs"
+    for origin in ("paid", "paid", "organic", "organic"):
+        pipelines.apply_install_batch(spark, reports.where(F.col("origin") == origin), table)
+    got = spark.read.parquet(table).select("af_id", "install_date", "campaign")
+    assert rows_of(got) == rows_of(installs_table(reports))
+
+
+def _shards(ev):
+    return [r[0] for r in ev.select("event_date").distinct().orderBy("event_date").collect()]
+
+
+def test_incremental_daily_equals_full(spark, small_dir):
+    ev = Export(spark, small_dir).events()
+    store = _tmp()
+    for i, s in enumerate(_shards(ev)):
+        batch = ev.where(F.col("event_date") == s)
+        incremental.daily_kpis_run(spark, batch, i, store)
+        if i == 3:
+            incremental.daily_kpis_run(spark, batch, i, store)
+    assert rows_of(incremental.read_daily(spark, store)) == rows_of(kpi.daily_kpis(ev))
+
+
+def test_incremental_summaries_equal_full(spark, odd_dir):
+    ev = Export(spark, odd_dir).events()
+    store = _tmp()
+    # Three batches of whole shards, one applied twice.
+    shards = _shards(ev)
+    groups = [shards[:10], shards[10:25], shards[25:]]
+    for i, g in enumerate(groups):
+        incremental.player_summaries_run(ev.where(F.col("event_date").isin(g)), i, store)
+    incremental.player_summaries_run(ev.where(F.col("event_date").isin(groups[1])), 1, store)
+    want = player_summaries(drop_clock_skew(ev))
+    assert rows_of(incremental.read_player_summaries(spark, store)) == rows_of(want)
+
+
+def test_csv_and_json_round_trips(spark):
+    # Made-up report rows with quotes, spaces, Unicode, nulls and NaN.
+    df = spark.createDataFrame(
+        [("a \"q\" ", True, dt.date(2025, 9, 1), 1.5), (None, False, None, float("nan")), ("Côte", None, None, None)],
+        "name string, flag boolean, d date, x double",
+    )
+    out = _tmp()
+    write_csv(df, f"{out}/csv")
+    lines = read_csv_lines(spark, f"{out}/csv").collect()
+    header = [r.line for r in lines if r.is_header]
+    assert header == ["name,flag,d,x"]
+    body = sorted(r.line for r in lines if not r.is_header)
+    assert body == sorted(['"a ""q"" ","true","2025-09-01","1.5"', '"","false","","NaN"', '"Côte","","",""'])
+    write_json(df, f"{out}/json")
+    back = spark.read.schema("name string, flag boolean, d string, x double").json(f"{out}/json").collect()
+    assert sorted((r.name or "", r.x) for r in back) == sorted([("a \"q\" ", 1.5), ("", None), ("Côte", None)])
+    raw = spark.read.text(f"{out}/json").collect()
+    assert all('"x":' in r.value and '"name":' in r.value for r in raw)
+
+
+def test_streaming_daily_kpis_survives_restart(spark, small_dir):
+    ev = Export(spark, small_dir).events()
+    root = _tmp()
+    landing = f"{root}/landing"
+    shards = _shards(ev)
+
+    def land(subset, tag):
+        # Whole shards written as separate folders, then the stream reads
+        # the files; each folder stands for a delivery.
+        for s in subset:
+            ev.where(F.col("event_date") == s).coalesce(1).write.parquet(f"{root}/stage/{tag}-{s}")
+            for name in os.listdir(f"{root}/stage/{tag}-{s}"):
+                if name.endswith(".parquet"):
+                    os.makedirs(landing, exist_ok=True)
+                    os.replace(f"{root}/stage/{tag}-{s}/{name}", f"{landing}/{tag}-{s}.parquet")
+
+    land(shards[::2], "a")
+    streaming.stream_user_day_facts(streaming.event_stream(spark, landing, 3), f"{root}/facts", f"{root}/cp").awaitTermination()
+    land(shards[1::2], "b")
+    streaming.stream_user_day_facts(streaming.event_stream(spark, landing, 3), f"{root}/facts", f"{root}/cp").awaitTermination()
+    assert rows_of(streaming.daily_kpis_from_store(spark, f"{root}/facts")) == rows_of(kpi.daily_kpis(ev))
+
+
+def test_identity_components(spark):
+    # Made-up devices and ids: d1-a, d2-a, d2-b, d3-b form one component
+    # through shared ids; d4-c is alone; d5 has only a blank id.
+    rows = [
+        event("x", "d1", "2025-09-01", props=[("appsflyer_id", "a")]),
+        event("x", "d2", "2025-09-01", props=[("appsflyer_id", " a")]),
+        event("x", "d2", "2025-09-02", props=[("appsflyer_id", "b")]),
+        event("x", "d3", "2025-09-02", props=[("appsflyer_id", "b")]),
+        event("x", "d4", "2025-09-02", props=[("appsflyer_id", "c")]),
+        event("x", "d5", "2025-09-02", props=[("appsflyer_id", " ")]),
+    ]
+    got = rows_of(identity.device_identity_clusters(drop_clock_skew(events_df(spark, rows))))
+    assert got == [("d1", "a", 2, 3), ("d2", "a", 2, 3), ("d3", "a", 2, 3), ("d4", "c", 1, 1)]
