@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gamepulse.functions.metrics import MONEY_DECIMAL, event_revenue, is_custom_event
 from gamepulse.functions.params import param_num_lenient, param_str, user_property_num, user_property_str
 from gamepulse.functions.metrics import strip_unicode
+from gamepulse.session import checkpoint_root
 
 EARLY_HOURS = 48
 TRAIN_SHARE_PERCENT = 80
@@ -100,13 +101,17 @@ def churn_propensity(kept: DataFrame, matched: DataFrame, hours: int = EARLY_HOU
     # The day of the first event says how long the player has had to lapse.
     cols = [F.log1p(F.greatest(F.coalesce(F.col(c), F.lit(0.0)), F.lit(0.0))).alias(c) for c in FEATURES]
     data = data.select("af_id", "label", *cols, F.coalesce(F.col("start_day"), F.lit(0.0)).alias("start_day"))
+    # One row per install: written once to the shared checkpoint folder, so
+    # the optimiser's passes over it do not recompute the event joins.
+    checkpoint_root(data.sparkSession)
+    data = data.checkpoint(eager=True)
     train = data.where(in_training_split(F.col("af_id")))
     held_out = data.where(~in_training_split(F.col("af_id")))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=[*FEATURES, "start_day"], outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
         ]
     ).fit(train)
     scored = model.transform(held_out)

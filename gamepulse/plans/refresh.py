@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +42,18 @@ def kpi_refresh(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFra
     lo, hi = window["lo"], window["hi"]
     day = F.try_to_date(F.col("event_date"), "yyyyMMdd")
     scoped = events.where(day.between(F.lit(lo), F.lit(hi)))
-    rows = []
-    for name, report in KPI_REPORTS.items():
+
+    def publish(name: str) -> tuple:
         table = f"{out_dir}/tables/{name}"
-        report(scoped).write.mode("overwrite").parquet(table)
+        KPI_REPORTS[name](scoped).write.mode("overwrite").parquet(table)
         written = spark.read.parquet(table)
         write_json(written, f"{out_dir}/json/{name}")
-        rows.append((name, written.count(), lo, hi))
+        return (name, written.count(), lo, hi)
+
+    # The reports are independent jobs; submitted together they share the
+    # cluster's task slots instead of waiting for each other.
+    with ThreadPoolExecutor(max_workers=len(KPI_REPORTS)) as pool:
+        rows = list(pool.map(publish, KPI_REPORTS))
     return spark.createDataFrame(rows, "report string, row_count bigint, lo date, hi date")
 
 
