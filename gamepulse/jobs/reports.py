@@ -256,23 +256,23 @@ def install_attributes(spark, export_dir):
 
 
 def install_activity_days(spark, export_dir):
-    kept, attrs, _ = _campaign(spark, export_dir)
-    return cp.install_activity_days(kept, attrs)
+    kept, _, device_map, _ = _campaign(spark, export_dir)
+    return cp.install_activity_days(kept, device_map)
 
 
 def campaign_ltv(spark, export_dir):
-    kept, attrs, last = _campaign(spark, export_dir)
-    return cp.campaign_ltv(kept, attrs, last)
+    kept, attrs, device_map, last = _campaign(spark, export_dir)
+    return cp.campaign_ltv(kept, attrs, device_map, last)
 
 
 def campaign_retention(spark, export_dir):
-    kept, attrs, last = _campaign(spark, export_dir)
-    return cp.campaign_retention(attrs, cp.install_activity_days(kept, attrs), last)
+    kept, attrs, device_map, last = _campaign(spark, export_dir)
+    return cp.campaign_retention(attrs, cp.install_activity_days(kept, device_map), last)
 
 
 def retention_grid(spark, export_dir):
-    kept, attrs, last = _campaign(spark, export_dir)
-    return cp.retention_grid(attrs, cp.install_activity_days(kept, attrs), last)
+    kept, attrs, device_map, last = _campaign(spark, export_dir)
+    return cp.retention_grid(attrs, cp.install_activity_days(kept, device_map), last)
 
 
 def retention_wilson(spark, export_dir):
@@ -284,35 +284,35 @@ def pooled_retention(spark, export_dir):
 
 
 def monetisation(spark, export_dir):
-    kept, attrs, _ = _campaign(spark, export_dir)
-    return cp.monetisation(kept, attrs)
+    kept, attrs, device_map, _ = _campaign(spark, export_dir)
+    return cp.monetisation(kept, attrs, device_map)
 
 
 def second_purchase_rate(spark, export_dir):
-    kept, attrs, _ = _campaign(spark, export_dir)
-    return cp.second_purchase_rate(kept, attrs)
+    kept, attrs, device_map, _ = _campaign(spark, export_dir)
+    return cp.second_purchase_rate(kept, attrs, device_map)
 
 
 def purchase_ladder(spark, export_dir):
-    kept, attrs, _ = _campaign(spark, export_dir)
-    return cp.purchase_ladder(kept, attrs)
+    kept, attrs, device_map, _ = _campaign(spark, export_dir)
+    return cp.purchase_ladder(kept, attrs, device_map)
 
 
 def iap_purchase_extract(spark, export_dir):
-    kept, attrs, _ = _campaign(spark, export_dir)
-    return cp.iap_purchase_extract(kept, attrs)
+    kept, _, device_map, _ = _campaign(spark, export_dir)
+    return cp.iap_purchase_extract(kept, device_map)
 
 
 def campaign_summary(spark, export_dir):
     ev = _ev(spark, export_dir)
     reports = _reports(spark, export_dir)
-    kept, attrs, last = chains.campaign_inputs(ev, reports)
+    kept, attrs, device_map, last = chains.campaign_inputs(ev, reports)
     return cp.campaign_summary(
         chains.installs_table(reports),
         chains.matched_players(ev, reports),
-        cp.campaign_retention(attrs, cp.install_activity_days(kept, attrs), last),
-        cp.campaign_ltv(kept, attrs, last),
-        cp.monetisation(kept, attrs),
+        cp.campaign_retention(attrs, cp.install_activity_days(kept, device_map), last),
+        cp.campaign_ltv(kept, attrs, device_map, last),
+        cp.monetisation(kept, attrs, device_map),
     )
 
 

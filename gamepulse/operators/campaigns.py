@@ -42,30 +42,32 @@ def device_links(kept: DataFrame) -> DataFrame:
     )
 
 
-def linked_devices(kept: DataFrame, installs: DataFrame) -> DataFrame:
-    """``(user_pseudo_id, af_id, _first)`` for devices linked to an install."""
-    return device_links(kept).join(installs.select("af_id"), "af_id")
-
-
-def install_attributes(kept: DataFrame, installs: DataFrame) -> DataFrame:
-    """Each install with at least one linked device: campaign, install date,
-    country of the earliest event over its devices (ties to the smaller
-    country, null last) and number of devices."""
-    per_install = linked_devices(kept, installs).groupBy("af_id").agg(
+def install_links(kept: DataFrame, installs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(attributes, device map)`` of the matched installs.
+
+    Attributes: one row per install with at least one linked device, with
+    campaign, install date, country of the earliest event over its devices
+    (ties to the smaller country, null last) and the number of devices.
+    Device map: ``user_pseudo_id`` to the attributes of its install. Both
+    derive from one device-level table, so Spark reuses its shuffle.
+    """
+    links = device_links(kept).join(installs, "af_id")
+    attrs = links.groupBy("af_id", "install_date", "campaign").agg(
         F.count(F.lit(1)).alias("devices"), F.min("_first").alias("_first")
-    )
-    return per_install.join(installs, "af_id").select(
+    ).select(
         "af_id",
         "install_date",
         "campaign",
         F.col("_first.country").alias("country"),
         F.col("devices").cast("bigint").alias("devices"),
     )
+    device_map = links.select("user_pseudo_id", "af_id").join(attrs, "af_id")
+    return attrs, device_map
 
 
-def _device_install(kept: DataFrame, attrs: DataFrame) -> DataFrame:
-    """``user_pseudo_id -> install`` map with the install's attributes."""
-    return linked_devices(kept, attrs.select("af_id")).select("user_pseudo_id", "af_id").join(attrs, "af_id")
+def install_attributes(kept: DataFrame, installs: DataFrame) -> DataFrame:
+    """Each matched install with campaign, install date, country and devices."""
+    return install_links(kept, installs)[0]
 
 
 def _device_days(kept: DataFrame) -> DataFrame:
@@ -77,13 +79,13 @@ def _device_days(kept: DataFrame) -> DataFrame:
     )
 
 
-def install_days(kept: DataFrame, attrs: DataFrame) -> DataFrame:
+def install_days(kept: DataFrame, device_map: DataFrame) -> DataFrame:
     """Per install and age >= 0 on which a linked device sent an event: the
     exact revenue of that age, plus campaign, install date and country."""
     age = F.datediff("day", "install_date")
     return (
         _device_days(kept)
-        .join(_device_install(kept, attrs), "user_pseudo_id")
+        .join(device_map, "user_pseudo_id")
         .select("af_id", "campaign", "install_date", "country", age.alias("age"), "rev")
         .where(F.col("age") >= 0)
         .groupBy("af_id", "campaign", "install_date", "country", "age")
@@ -91,9 +93,9 @@ def install_days(kept: DataFrame, attrs: DataFrame) -> DataFrame:
     )
 
 
-def install_activity_days(kept: DataFrame, attrs: DataFrame) -> DataFrame:
+def install_activity_days(kept: DataFrame, device_map: DataFrame) -> DataFrame:
     """Distinct ``(af_id, age)`` with age >= 0 days since install."""
-    return install_days(kept, attrs).select("af_id", F.col("age").cast("int").alias("age"))
+    return install_days(kept, device_map).select("af_id", F.col("age").cast("int").alias("age"))
 
 
 def _mature(days, hi: F.Column) -> F.Column:
@@ -110,13 +112,13 @@ def _with_horizons(attrs: DataFrame, last: DataFrame, days) -> DataFrame:
     )
 
 
-def campaign_ltv(kept: DataFrame, attrs: DataFrame, last: DataFrame, days=LTV_DAYS) -> DataFrame:
+def campaign_ltv(kept: DataFrame, attrs: DataFrame, device_map: DataFrame, last: DataFrame, days=LTV_DAYS) -> DataFrame:
     """Per campaign and horizon N: mature installs, their revenue at ages
     0..N and revenue per install. Not rounded."""
     mature = _with_horizons(attrs, last, days)
     sizes = mature.groupBy("campaign", "day").agg(F.count(F.lit(1)).alias("installs"))
     revenue = (
-        install_days(kept, attrs)
+        install_days(kept, device_map)
         .crossJoin(F.broadcast(last))
         .select("campaign", "install_date", "age", "rev", "last", F.explode(F.array(*[F.lit(n) for n in days])).alias("day"))
         .where((F.col("age") <= F.col("day")) & _mature(days, F.col("last")))
@@ -183,7 +185,7 @@ def pooled_retention(grid: DataFrame, z: float = 1.96) -> DataFrame:
     return with_wilson(pooled, z)
 
 
-def install_purchases(kept: DataFrame, attrs: DataFrame) -> DataFrame:
+def install_purchases(kept: DataFrame, device_map: DataFrame) -> DataFrame:
     """The ``in_app_purchase`` rows of linked devices at age >= 0, with the
     install's attributes; repeated rows kept."""
     purchases = kept.where(F.col("event_name") == "in_app_purchase").select(
@@ -194,22 +196,23 @@ def install_purchases(kept: DataFrame, attrs: DataFrame) -> DataFrame:
         param_str("product_id").alias("product"),
     )
     return (
-        purchases.join(_device_install(kept, attrs), "user_pseudo_id")
+        purchases.join(device_map, "user_pseudo_id")
         .withColumn("age", F.datediff("day", "install_date"))
         .where(F.col("age") >= 0)
     )
 
 
-def iap_purchase_extract(kept: DataFrame, attrs: DataFrame) -> DataFrame:
+def iap_purchase_extract(kept: DataFrame, device_map: DataFrame) -> DataFrame:
     """Anonymous purchase rows: campaign, install date, country, age, amount
     and product; no device or attribution id."""
-    return install_purchases(kept, attrs).select(
+    return install_purchases(kept, device_map).select(
         "campaign", "install_date", "country", F.col("age").cast("int").alias("age"),
         F.col("event_value_in_usd").alias("usd"), "product",
     )
 
 
 def _filter(attrs: DataFrame, country, campaign) -> DataFrame:
+    """Installs of one country and campaign (exact text); None keeps all."""
     if country is not None:
         attrs = attrs.where(F.col("country") == F.lit(country))
     if campaign is not None:
@@ -217,18 +220,19 @@ def _filter(attrs: DataFrame, country, campaign) -> DataFrame:
     return attrs
 
 
-def _per_install_purchases(kept: DataFrame, attrs: DataFrame) -> DataFrame:
-    return install_purchases(kept, attrs).groupBy("af_id").agg(
+def _per_install_purchases(kept: DataFrame, device_map: DataFrame) -> DataFrame:
+    return install_purchases(kept, device_map).groupBy("af_id").agg(
         F.count(F.lit(1)).alias("buys"),
         F.sum(F.coalesce(F.col("event_value_in_usd"), F.lit(0.0)).cast(MONEY_DECIMAL)).alias("usd"),
     )
 
 
-def monetisation(kept: DataFrame, attrs: DataFrame, country: str | None = None, campaign: str | None = None) -> DataFrame:
+def monetisation(kept: DataFrame, attrs: DataFrame, device_map: DataFrame,
+                 country: str | None = None, campaign: str | None = None) -> DataFrame:
     """Per campaign: installs, payers, purchase revenue, ARPU, ARPPU and payer
     conversion percent. Not rounded."""
     attrs = _filter(attrs, country, campaign)
-    per = attrs.join(_per_install_purchases(kept, attrs), "af_id", "left")
+    per = attrs.join(_per_install_purchases(kept, device_map), "af_id", "left")
     agg = per.groupBy("campaign").agg(
         F.count(F.lit(1)).alias("installs"),
         F.count_if(F.col("buys") >= 1).alias("payers"),
@@ -245,11 +249,12 @@ def monetisation(kept: DataFrame, attrs: DataFrame, country: str | None = None,
     )
 
 
-def second_purchase_rate(kept: DataFrame, attrs: DataFrame, country: str | None = None, campaign: str | None = None) -> DataFrame:
+def second_purchase_rate(kept: DataFrame, attrs: DataFrame, device_map: DataFrame,
+                         country: str | None = None, campaign: str | None = None) -> DataFrame:
     """Per campaign with payers: payers, payers with two or more purchases,
     and their percent. Not rounded."""
     attrs = _filter(attrs, country, campaign)
-    per = _per_install_purchases(kept, attrs).join(attrs.select("af_id", "campaign"), "af_id")
+    per = _per_install_purchases(kept, device_map).join(attrs.select("af_id", "campaign"), "af_id")
     return per.groupBy("campaign").agg(
         F.count(F.lit(1)).alias("payers"), F.count_if(F.col("buys") >= 2).alias("repeat_payers")
     ).select(
@@ -258,12 +263,14 @@ def second_purchase_rate(kept: DataFrame, attrs: DataFrame, country: str | None
     )
 
 
-def purchase_ladder(kept: DataFrame, attrs: DataFrame, depth: int = 3,
+def purchase_ladder(kept: DataFrame, attrs: DataFrame, device_map: DataFrame, depth: int = 3,
                     country: str | None = None, campaign: str | None = None) -> DataFrame:
     """Buyers and mean amount of each install's 1st..depth-th purchase, in
     time order (ties by smaller amount, null last)."""
     attrs = _filter(attrs, country, campaign)
-    rows = install_purchases(kept, attrs).select("af_id", "event_timestamp", "event_value_in_usd")
+    rows = install_purchases(kept, device_map).join(attrs.select("af_id"), "af_id").select(
+        "af_id", "event_timestamp", "event_value_in_usd"
+    )
     ranked = first_k_per_group(
         rows, ["af_id"], [F.asc("event_timestamp"), F.asc_nulls_last("event_value_in_usd")], depth
     )

@@ -35,9 +35,10 @@ def last_day(events: DataFrame) -> DataFrame:
 
 
 def campaign_inputs(events: DataFrame, reports: DataFrame, start=DEFAULT_START, end=DEFAULT_END):
-    """``(kept events, install attributes, last day)`` for the campaign reports."""
-    from gamepulse.operators.campaigns import install_attributes
+    """``(kept events, install attributes, device map, last day)`` for the
+    campaign reports."""
+    from gamepulse.operators.campaigns import install_links
 
     kept = drop_clock_skew(events)
-    attrs = install_attributes(kept, installs_table(reports, start, end))
-    return kept, attrs, last_day(events)
+    attrs, device_map = install_links(kept, installs_table(reports, start, end))
+    return kept, attrs, device_map, last_day(events)

@@ -13,29 +13,29 @@ def _inputs(x):
 
 
 def _grid(x):
-    kept, attrs, last = _inputs(x)
-    return cp.retention_grid(attrs, cp.install_activity_days(kept, attrs), last)
+    kept, attrs, dmap, last = _inputs(x)
+    return cp.retention_grid(attrs, cp.install_activity_days(kept, dmap), last)
 
 
 def _summary(x):
-    kept, attrs, last = _inputs(x)
+    kept, attrs, dmap, last = _inputs(x)
     reports = x.install_reports()
-    act = cp.install_activity_days(kept, attrs)
+    act = cp.install_activity_days(kept, dmap)
     return cp.campaign_summary(
         chains.installs_table(reports),
         chains.matched_players(x.events(), reports),
         cp.campaign_retention(attrs, act, last),
-        cp.campaign_ltv(kept, attrs, last),
-        cp.monetisation(kept, attrs),
+        cp.campaign_ltv(kept, attrs, dmap, last),
+        cp.monetisation(kept, attrs, dmap),
     )
 
 
 def _call(fn, *which):
     def run(x):
-        kept, attrs, last = _inputs(x)
-        pool = {"kept": kept, "attrs": attrs, "last": last}
+        kept, attrs, dmap, last = _inputs(x)
+        pool = {"kept": kept, "attrs": attrs, "dmap": dmap, "last": last}
         if "act" in which:
-            pool["act"] = cp.install_activity_days(kept, attrs)
+            pool["act"] = cp.install_activity_days(kept, dmap)
         return fn(*[pool[w] for w in which])
 
     return run
@@ -43,16 +43,16 @@ def _call(fn, *which):
 
 CASES = {
     "install_attributes": (lambda x: _inputs(x)[1], cp.INSTALL_ATTRIBUTES_SQL),
-    "install_activity_days": (_call(cp.install_activity_days, "kept", "attrs"), cp.INSTALL_ACTIVITY_DAYS_SQL),
-    "campaign_ltv": (_call(cp.campaign_ltv, "kept", "attrs", "last"), cp.CAMPAIGN_LTV_SQL),
+    "install_activity_days": (_call(cp.install_activity_days, "kept", "dmap"), cp.INSTALL_ACTIVITY_DAYS_SQL),
+    "campaign_ltv": (_call(cp.campaign_ltv, "kept", "attrs", "dmap", "last"), cp.CAMPAIGN_LTV_SQL),
     "campaign_retention": (_call(cp.campaign_retention, "attrs", "act", "last"), cp.CAMPAIGN_RETENTION_SQL),
     "retention_grid": (_grid, cp.RETENTION_GRID_SQL),
     "retention_wilson": (lambda x: cp.with_wilson(_grid(x)), cp.RETENTION_WILSON_SQL),
     "pooled_retention": (lambda x: cp.pooled_retention(_grid(x)), cp.POOLED_RETENTION_SQL),
-    "monetisation": (_call(cp.monetisation, "kept", "attrs"), cp.MONETISATION_SQL),
-    "second_purchase_rate": (_call(cp.second_purchase_rate, "kept", "attrs"), cp.SECOND_PURCHASE_RATE_SQL),
-    "purchase_ladder": (_call(cp.purchase_ladder, "kept", "attrs"), cp.PURCHASE_LADDER_SQL),
-    "iap_purchase_extract": (_call(cp.iap_purchase_extract, "kept", "attrs"), cp.IAP_PURCHASE_EXTRACT_SQL),
+    "monetisation": (_call(cp.monetisation, "kept", "attrs", "dmap"), cp.MONETISATION_SQL),
+    "second_purchase_rate": (_call(cp.second_purchase_rate, "kept", "attrs", "dmap"), cp.SECOND_PURCHASE_RATE_SQL),
+    "purchase_ladder": (_call(cp.purchase_ladder, "kept", "attrs", "dmap"), cp.PURCHASE_LADDER_SQL),
+    "iap_purchase_extract": (_call(cp.iap_purchase_extract, "kept", "dmap"), cp.IAP_PURCHASE_EXTRACT_SQL),
     "campaign_summary": (_summary, cp.CAMPAIGN_SUMMARY_SQL),
 }
 
