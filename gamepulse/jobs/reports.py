@@ -270,6 +270,17 @@ def campaign_retention(spark, export_dir):
     return cp.campaign_retention(attrs, cp.install_activity_days(kept, device_map), last)
 
 
+def campaign_ltv_curve(spark, export_dir):
+    """Cumulative revenue per install by campaign for every offset 0..20."""
+    kept, attrs, device_map, last = _campaign(spark, export_dir)
+    return cp.campaign_ltv(kept, attrs, device_map, last, cp.CURVE_DAYS)
+
+
+def country_retention(spark, export_dir):
+    kept, attrs, device_map, last = _campaign(spark, export_dir)
+    return cp.country_retention(attrs, cp.install_activity_days(kept, device_map), last)
+
+
 def retention_grid(spark, export_dir):
     kept, attrs, device_map, last = _campaign(spark, export_dir)
     return cp.retention_grid(attrs, cp.install_activity_days(kept, device_map), last)

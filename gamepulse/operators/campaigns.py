@@ -25,6 +25,7 @@ from gamepulse.functions.params import param_str, user_property_str
 from gamepulse.operators.topk import first_k_per_group
 
 LTV_DAYS = (0, 1, 3, 7, 14)
+CURVE_DAYS = tuple(range(21))
 RETENTION_DAYS = (1, 3, 7, 14)
 
 
@@ -144,11 +145,22 @@ def _retained_cells(attrs: DataFrame, activity: DataFrame, last: DataFrame, days
 def campaign_retention(attrs: DataFrame, activity: DataFrame, last: DataFrame, days=RETENTION_DAYS) -> DataFrame:
     """Per campaign and day N: mature installs, those active at age exactly
     N, and the percent (1 place)."""
+    return retention_by(attrs, activity, last, "campaign", days)
+
+
+def country_retention(attrs: DataFrame, activity: DataFrame, last: DataFrame, days=RETENTION_DAYS) -> DataFrame:
+    """Per country of the install's first event and day N: mature installs,
+    those active at age exactly N, and the percent (1 place)."""
+    return retention_by(attrs, activity, last, "country", days)
+
+
+def retention_by(attrs: DataFrame, activity: DataFrame, last: DataFrame, by: str, days=RETENTION_DAYS) -> DataFrame:
+    """Exact day-N retention of mature installs grouped by one attribute."""
     cells = _retained_cells(attrs, activity, last, days)
-    return cells.groupBy("campaign", "day").agg(
+    return cells.groupBy(by, "day").agg(
         F.count(F.lit(1)).alias("installs"), F.count("_hit").alias("retained")
     ).select(
-        "campaign",
+        by,
         F.col("day").cast("int").alias("day"),
         "installs",
         "retained",
@@ -446,6 +458,17 @@ SELECT campaign, install_date, country, CAST(age AS INTEGER) AS age, event_value
 """)
 
 
+CAMPAIGN_LTV_CURVE_SQL = CAMPAIGN_LTV_SQL.replace(
+    "(VALUES (0), (1), (3), (7), (14)) h(n)", "(SELECT CAST(range AS INTEGER) AS n FROM range(0, 21)) h"
+)
+
+COUNTRY_RETENTION_SQL = _with(_MAT + f"""
+SELECT country, CAST(day AS INTEGER) AS day, CAST(count(*) AS BIGINT) AS installs,
+  CAST(count_if(hit) AS BIGINT) AS retained, {_pct('count_if(hit)', 'count(*)')} AS pct
+FROM mat GROUP BY 1, 2
+""")
+
+
 def _campaign_summary_sql() -> str:
     from gamepulse.operators.churn import MATCHED_PLAYERS_SQL
 

@@ -51,35 +51,69 @@ def event_param_catalog(events: DataFrame) -> DataFrame:
     )
 
 
+# Columns that two copies of one event always share; rows differing here
+# cannot be repeats, so only rows whose key repeats are compared in full.
+_REPEAT_KEY = ("event_date", "user_pseudo_id", "event_timestamp", "event_name", "event_bundle_sequence_id")
+
+
+def _repeated_rows(events: DataFrame) -> DataFrame:
+    """Per shard day: rows minus distinct rows, all columns compared.
+
+    A narrow key is counted first; only rows whose key occurs more than once
+    (a few percent) are then grouped on every column, so the full rows of
+    the export are never shuffled. Null keys compare equal, as in grouping.
+    """
+    key = [F.col(c) for c in _REPEAT_KEY]
+    hashed = events.withColumn("_k", F.xxhash64(*key))
+    dup_keys = (
+        hashed.groupBy("_k", *_REPEAT_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_k", *_REPEAT_KEY)
+    )
+    candidates = hashed.join(dup_keys, [hashed["_k"] == dup_keys["_k"]] + [
+        hashed[c].eqNullSafe(dup_keys[c]) for c in _REPEAT_KEY
+    ], "left_semi").drop("_k")
+    copies = candidates.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.groupBy(event_date_as_date().alias("d")).agg(
+        F.sum(F.col("_copies") - 1).cast("bigint").alias("repeated_rows")
+    )
+
+
 def event_log_audit(events: DataFrame) -> DataFrame:
     """Per shard day: rows, exact repeats (rows minus distinct rows), late
     rows (timestamp day before the shard but inside the plausible clock
     range), skewed clocks (outside it), distinct users and unreadable builds."""
     bounds = skew_bounds(export_window(events))
-    copies = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_copies"))
     ts = F.col("event_timestamp")
     d = event_date_as_date()
     ts_day = F.to_date(F.timestamp_micros(ts))
     inside = ts.between(F.col("ts_lo"), F.col("ts_hi"))
-    w = F.col("_copies")
-    return (
-        copies.crossJoin(F.broadcast(bounds))
+    per_day = (
+        events.crossJoin(F.broadcast(bounds))
         .select(
             d.alias("d"),
             "user_pseudo_id",
-            w,
-            F.when(inside & (ts_day < d), w).otherwise(0).alias("_late"),
-            F.when(~inside | ts.isNull(), w).otherwise(0).alias("_skewed"),
-            F.when(~is_integer_text(F.col("app_info.version")), w).otherwise(0).alias("_badv"),
+            (inside & (ts_day < d)).alias("_late"),
+            (~inside | ts.isNull()).alias("_skewed"),
+            (~is_integer_text(F.col("app_info.version"))).alias("_badv"),
         )
         .groupBy("d")
         .agg(
-            F.sum("_copies").cast("bigint").alias("rows"),
-            F.sum(F.col("_copies") - 1).cast("bigint").alias("repeated_rows"),
-            F.sum("_late").cast("bigint").alias("late_rows"),
-            F.sum("_skewed").cast("bigint").alias("skewed_rows"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if("_late").alias("late_rows"),
+            F.count_if(F.coalesce(F.col("_skewed"), F.lit(True))).alias("skewed_rows"),
             F.count_distinct("user_pseudo_id").alias("users"),
-            F.sum("_badv").cast("bigint").alias("bad_version_rows"),
+            F.count_if("_badv").alias("bad_version_rows"),
+        )
+    )
+    return (
+        per_day.join(_repeated_rows(events), "d", "left")
+        .select(
+            "d",
+            "rows",
+            F.coalesce(F.col("repeated_rows"), F.lit(0)).cast("bigint").alias("repeated_rows"),
+            "late_rows",
+            "skewed_rows",
+            "users",
+            "bad_version_rows",
         )
         .orderBy("d")
     )

@@ -35,26 +35,28 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
-def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition_col: str) -> None:
+def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition_col) -> None:
     """Rows of ``updates`` replace stored rows with the same ``keys``; other
-    rows stay. Only partitions touched by the updates are rewritten.
+    rows stay. Only partitions touched by the updates are rewritten;
+    ``partition_col`` is one column name or a list of them.
 
     ``updates`` must hold one row per key and the complete new value of each
     row, so applying the same updates twice gives the same table. The merged
     partitions are checkpointed to cut their lineage from the files they
     replace.
     """
+    parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     checkpoint_root(spark)
     if not table_exists(spark, path):
-        overwrite_partitions(updates, path, [partition_col])
+        overwrite_partitions(updates, path, parts)
         return
     stored = spark.read.schema(updates.schema).parquet(path)
-    touched = updates.select(partition_col).distinct()
-    kept = stored.join(touched, partition_col, "left_semi").join(
+    touched = updates.select(*parts).distinct()
+    kept = stored.join(touched, parts, "left_semi").join(
         updates.select(*keys), keys, "left_anti"
     )
     merged = kept.unionByName(updates).checkpoint(eager=True)
-    overwrite_partitions(merged, path, [partition_col])
+    overwrite_partitions(merged, path, parts)
 
 
 def key_bucket(col: str, buckets: int) -> F.Column:

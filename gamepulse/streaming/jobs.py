@@ -61,16 +61,16 @@ def stream_user_day_facts(stream: DataFrame, facts_dir: str, checkpoint_dir: str
                           available_now: bool = True) -> StreamingQuery:
     """Keep the user-day fact table current. Late rows update their own
     shard day whenever they arrive, so there is no watermark."""
-    facts = _user_day_facts_exact(stream)
-    return _start(
-        facts.writeStream.outputMode("update").foreachBatch(_upserting(facts_dir, ["user_pseudo_id", "d"], "d")),
-        checkpoint_dir, available_now,
+    facts = _user_day_facts_exact(stream).withColumn("bucket", key_bucket("user_pseudo_id", KEY_BUCKETS))
+    writer = facts.writeStream.outputMode("update").foreachBatch(
+        _upserting(facts_dir, ["user_pseudo_id", "d"], ["d", "bucket"])
     )
+    return _start(writer, checkpoint_dir, available_now)
 
 
 def daily_kpis_from_store(spark: SparkSession, facts_dir: str) -> DataFrame:
     """Daily KPIs, exact distinct counts included, from the stored facts."""
-    return daily_kpis_from_facts(spark.read.parquet(facts_dir)).orderBy("d")
+    return daily_kpis_from_facts(spark.read.parquet(facts_dir).drop("bucket")).orderBy("d")
 
 
 def stream_ad_funnel(stream: DataFrame, table_dir: str, checkpoint_dir: str,

@@ -46,6 +46,11 @@ CASES = {
     "install_activity_days": (_call(cp.install_activity_days, "kept", "dmap"), cp.INSTALL_ACTIVITY_DAYS_SQL),
     "campaign_ltv": (_call(cp.campaign_ltv, "kept", "attrs", "dmap", "last"), cp.CAMPAIGN_LTV_SQL),
     "campaign_retention": (_call(cp.campaign_retention, "attrs", "act", "last"), cp.CAMPAIGN_RETENTION_SQL),
+    "country_retention": (_call(cp.country_retention, "attrs", "act", "last"), cp.COUNTRY_RETENTION_SQL),
+    "campaign_ltv_curve": (
+        _call(lambda k, a, d, last: cp.campaign_ltv(k, a, d, last, cp.CURVE_DAYS), "kept", "attrs", "dmap", "last"),
+        cp.CAMPAIGN_LTV_CURVE_SQL,
+    ),
     "retention_grid": (_grid, cp.RETENTION_GRID_SQL),
     "retention_wilson": (lambda x: cp.with_wilson(_grid(x)), cp.RETENTION_WILSON_SQL),
     "pooled_retention": (lambda x: cp.pooled_retention(_grid(x)), cp.POOLED_RETENTION_SQL),
