@@ -112,14 +112,3 @@ def apply_install_batch(spark: SparkSession, batch: DataFrame, table: str, bucke
     winners = installs_table(batch).withColumn("bucket", key_bucket("af_id", buckets))
     upsert(spark, winners, table, ["af_id"], "bucket")
 
-
-__all__ = [
-    "adhoc_query",
-    "churn_refresh",
-    "ingest_events",
-    "kpi_refresh",
-    "materialize_result",
-    "merge_install_reports",
-    "write_report_csv",
-    "write_report_json",
-]

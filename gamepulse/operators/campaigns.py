@@ -99,7 +99,8 @@ def install_activity_days(kept: DataFrame, device_map: DataFrame) -> DataFrame:
     return install_days(kept, device_map).select("af_id", F.col("age").cast("int").alias("age"))
 
 
-def _mature(days, hi: F.Column) -> F.Column:
+def _mature(hi: F.Column) -> F.Column:
+    """The install is old enough for horizon ``day``: strictly before ``hi``."""
     return F.date_add(F.col("install_date"), F.col("day")) < hi
 
 
@@ -108,7 +109,7 @@ def _with_horizons(attrs: DataFrame, last: DataFrame, days) -> DataFrame:
     return (
         attrs.crossJoin(F.broadcast(last))
         .select("*", F.explode(F.array(*[F.lit(n) for n in days])).alias("day"))
-        .where(_mature(days, F.col("last")))
+        .where(_mature(F.col("last")))
         .drop("last")
     )
 
@@ -122,7 +123,7 @@ def campaign_ltv(kept: DataFrame, attrs: DataFrame, device_map: DataFrame, last:
         install_days(kept, device_map)
         .crossJoin(F.broadcast(last))
         .select("campaign", "install_date", "age", "rev", "last", F.explode(F.array(*[F.lit(n) for n in days])).alias("day"))
-        .where((F.col("age") <= F.col("day")) & _mature(days, F.col("last")))
+        .where((F.col("age") <= F.col("day")) & _mature(F.col("last")))
         .groupBy("campaign", "day")
         .agg(F.sum("rev").alias("revenue"))
     )

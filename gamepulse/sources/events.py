@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from gamepulse.functions.metrics import event_date_as_date
 from gamepulse.schemas import EVENT_SCHEMA
 
-MICROS_PER_DAY = 86_400_000_000
-
-
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """All rows of the export at ``path`` (Parquet) with the declared schema."""
     return spark.read.schema(EVENT_SCHEMA).parquet(path)

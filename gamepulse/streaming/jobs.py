@@ -100,8 +100,9 @@ def inactivity_from_store(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def install_report_stream(spark: SparkSession, paid_dir: str, organic_dir: str) -> DataFrame:
     """Both reports as one stream of text rows with origin and line number."""
-    read = lambda d: spark.readStream.schema(INSTALL_REPORT_SCHEMA).parquet(d)
-    return union_install_reports(read(paid_dir), read(organic_dir))
+    paid = spark.readStream.schema(INSTALL_REPORT_SCHEMA).parquet(paid_dir)
+    organic = spark.readStream.schema(INSTALL_REPORT_SCHEMA).parquet(organic_dir)
+    return union_install_reports(paid, organic)
 
 
 def stream_installs(reports: DataFrame, table_dir: str, checkpoint_dir: str, start=DEFAULT_START,
