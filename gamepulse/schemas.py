@@ -58,6 +58,9 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
+# The landed event table: the export's columns plus its day partition.
+INGESTED_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_day", T.DateType())])
+
 # Install reports are text as delivered; only the line number is numeric.
 INSTALL_REPORT_SCHEMA = T.StructType(
     [

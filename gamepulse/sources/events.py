@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.functions.metrics import event_date_as_date
-from gamepulse.schemas import EVENT_SCHEMA
+from gamepulse.schemas import EVENT_SCHEMA, INGESTED_SCHEMA
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """All rows of the export at ``path`` (Parquet) with the declared schema."""
@@ -43,6 +43,15 @@ def scan_events(spark: SparkSession, path: str, lo, hi) -> DataFrame:
     )
 
 
+def scan_ingested_events(spark: SparkSession, table_dir: str, lo, hi) -> DataFrame:
+    """Event rows of ``[lo, hi]`` from a table landed by the ingestion job,
+    partitioned by ``event_day``: only the partitions in range are listed
+    and read (partition pruning), and the rows keep the export's columns."""
+    lo_d, hi_d = _as_date(lo), _as_date(hi)
+    table = spark.read.schema(INGESTED_SCHEMA).parquet(table_dir)
+    return table.where(F.col("event_day").between(F.lit(lo_d), F.lit(hi_d))).drop("event_day")
+
+
 def load_events_window(spark: SparkSession, path: str, lo, hi) -> DataFrame:
     """Flat columns of the events in ``[lo, hi]`` with their day as a date."""
     return scan_events(spark, path, lo, hi).select(

@@ -18,6 +18,10 @@ from gamepulse.sources.installs import union_install_reports
 # Hash buckets of keyed tables that are not partitioned by day.
 KEY_BUCKETS = 16
 
+# Hash buckets within each day of the user-day fact table: a late row then
+# rewrites a quarter of its day rather than the whole day.
+FACT_BUCKETS = 4
+
 
 def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Event files arriving in ``source_dir``, read with the declared schema."""
@@ -61,7 +65,7 @@ def stream_user_day_facts(stream: DataFrame, facts_dir: str, checkpoint_dir: str
                           available_now: bool = True) -> StreamingQuery:
     """Keep the user-day fact table current. Late rows update their own
     shard day whenever they arrive, so there is no watermark."""
-    facts = _user_day_facts_exact(stream).withColumn("bucket", key_bucket("user_pseudo_id", KEY_BUCKETS))
+    facts = _user_day_facts_exact(stream).withColumn("bucket", key_bucket("user_pseudo_id", FACT_BUCKETS))
     writer = facts.writeStream.outputMode("update").foreachBatch(
         _upserting(facts_dir, ["user_pseudo_id", "d"], ["d", "bucket"])
     )

@@ -167,3 +167,16 @@ def test_identity_components(spark):
     ]
     got = rows_of(identity.device_identity_clusters(drop_clock_skew(events_df(spark, rows))))
     assert got == [("d1", "a", 2, 3), ("d2", "a", 2, 3), ("d3", "a", 2, 3), ("d4", "c", 1, 1)]
+
+
+def test_ingested_table_prunes_partitions(spark, small_dir):
+    from gamepulse.sources.events import scan_events, scan_ingested_events
+
+    out = _tmp()
+    ev = Export(spark, small_dir).events()
+    ingest.ingest_events(spark, ev, f"{out}/t", f"{out}/q")
+    window = scan_ingested_events(spark, f"{out}/t", "2025-09-10", "2025-09-20")
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "event_day" in plan
+    direct = scan_events(spark, Export(spark, small_dir).path("game_events"), "2025-09-10", "2025-09-20")
+    assert rows_of(window.select(*direct.columns)) == rows_of(direct)
