@@ -112,3 +112,33 @@ def apply_install_batch(spark: SparkSession, batch: DataFrame, table: str, bucke
     winners = installs_table(batch).withColumn("bucket", key_bucket("af_id", buckets))
     upsert(spark, winners, table, ["af_id"], "bucket")
 
+
+
+def publish_players(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Write the anonymous player table, ordered by install date and
+    campaign, and return it as written."""
+    x = Export(spark, export_dir)
+    path = f"{scratch_dir(spark, 'players')}/players"
+    players = published_players(x.events(), x.install_reports())
+    players.orderBy("install_date", "campaign").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def iap_purchase_extract(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Write the anonymous purchase extract of matched installs and return it."""
+    from gamepulse.operators.campaigns import iap_purchase_extract as extract
+    from gamepulse.plans.chains import campaign_inputs
+
+    x = Export(spark, export_dir)
+    kept, _, device_map, _ = campaign_inputs(x.events(), x.install_reports())
+    path = f"{scratch_dir(spark, 'purchases')}/purchases"
+    extract(kept, device_map).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def daily_user_facts(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Write the user-day fact table partitioned by day and return it."""
+    path = f"{scratch_dir(spark, 'user_day_facts')}/facts"
+    facts = kpi.daily_user_facts(Export(spark, export_dir).events())
+    facts.write.mode("overwrite").partitionBy("d").parquet(path)
+    return spark.read.parquet(path).select(*facts.columns)
