@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.functions.metrics import event_date_as_date, is_integer_text
-from gamepulse.sources.events import export_window, skew_bounds
+from gamepulse.sources.events import MICROS_PER_DAY, epoch_day, export_window, skew_bounds
 
 SLOTS = ("string_value", "int_value", "float_value", "double_value")
 
@@ -84,14 +84,15 @@ def event_log_audit(events: DataFrame) -> DataFrame:
     bounds = skew_bounds(export_window(events))
     ts = F.col("event_timestamp")
     d = event_date_as_date()
-    ts_day = F.to_date(F.timestamp_micros(ts))
+    # UTC day of the timestamp, as a day number, whatever the session zone.
+    ts_day = F.floor(ts / F.lit(MICROS_PER_DAY))
     inside = ts.between(F.col("ts_lo"), F.col("ts_hi"))
     per_day = (
         events.crossJoin(F.broadcast(bounds))
         .select(
             d.alias("d"),
             "user_pseudo_id",
-            (inside & (ts_day < d)).alias("_late"),
+            (inside & (ts_day < epoch_day(d))).alias("_late"),
             (~inside | ts.isNull()).alias("_skewed"),
             (~is_integer_text(F.col("app_info.version"))).alias("_badv"),
         )

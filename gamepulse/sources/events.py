@@ -72,11 +72,20 @@ def export_window(events: DataFrame) -> DataFrame:
     return events.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def epoch_day(col: F.Column) -> F.Column:
+    """Days since 1970-01-01 of a date column."""
+    return F.datediff(col, F.lit("1970-01-01").cast("date"))
+
+
 def skew_bounds(window: DataFrame) -> DataFrame:
     """Microsecond bounds ``(ts_lo, ts_hi)`` of plausible device clocks:
-    midnight UTC of ``lo`` minus one day to midnight of ``hi`` plus two days."""
-    lo_us = F.unix_micros(F.to_timestamp(F.date_sub(F.col("lo"), 1)))
-    hi_us = F.unix_micros(F.to_timestamp(F.date_add(F.col("hi"), 2)))
+    midnight UTC of ``lo`` minus one day to midnight of ``hi`` plus two days.
+    Computed from day numbers, so the session time zone plays no part."""
+    lo_us = (epoch_day(F.col("lo")) - 1).cast("bigint") * F.lit(MICROS_PER_DAY)
+    hi_us = (epoch_day(F.col("hi")) + 2).cast("bigint") * F.lit(MICROS_PER_DAY)
     return window.select(lo_us.alias("ts_lo"), hi_us.alias("ts_hi"))
 
 
@@ -84,7 +93,7 @@ def drop_clock_skew(events: DataFrame) -> DataFrame:
     """Events whose timestamp falls inside :func:`skew_bounds` of the export.
 
     The one-row bounds are joined by broadcast; its size is one row whatever
-    the data size. Requires the session time zone to be UTC.
+    the data size.
     """
     bounds = skew_bounds(export_window(events))
     return (

@@ -180,3 +180,37 @@ def test_ingested_table_prunes_partitions(spark, small_dir):
     assert "PartitionFilters" in plan and "event_day" in plan
     direct = scan_events(spark, Export(spark, small_dir).path("game_events"), "2025-09-10", "2025-09-20")
     assert rows_of(window.select(*direct.columns)) == rows_of(direct)
+
+
+def test_install_csv_reader(spark):
+    from gamepulse.sources.installs import read_install_csv
+
+    # A made-up downloaded report: byte-order mark, export-style header
+    # names, a quoted value with a comma and doubled quotes, and a blank id.
+    text = (
+        "﻿AppsFlyer ID,Install Time,Media Source (pid),Campaign (c)\n"
+        "id1,2025-09-01 10:00:00,net,\"Spring, \"\"Big\"\" Push\"\n"
+        ",2025-09-02 10:00:00,net,c2\n"
+        "id3,2025-09-03 10:00:00,organic,\n"
+    )
+    path = os.path.join(_tmp(), "report.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    rows = read_install_csv(spark, path).orderBy("row_no").collect()
+    assert [r.row_no for r in rows] == [1, 2, 3]
+    assert rows[0].appsflyer_id == "id1" and rows[0].campaign == 'Spring, "Big" Push'
+    assert rows[0].media_source == "net" and rows[0].install_time == "2025-09-01 10:00:00"
+    assert rows[1].appsflyer_id == "" and rows[2].campaign == ""
+
+
+def test_results_do_not_depend_on_session_zone(spark, small_dir):
+    from gamepulse.operators.quality import event_log_audit
+
+    ev = Export(spark, small_dir).events()
+    utc = rows_of(event_log_audit(ev)), rows_of(player_summaries(drop_clock_skew(ev)))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = rows_of(event_log_audit(ev)), rows_of(player_summaries(drop_clock_skew(ev)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
