@@ -6,10 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamepulse.operators import approx, churn, churn_reports, derived, identity, installs, kpi, propensity, quality, retention
 from gamepulse.operators import campaigns as cp
-from gamepulse.operators import churn, churn_reports, derived, installs, kpi, retention
 from gamepulse.operators.installs import DEFAULT_END, DEFAULT_START
 from gamepulse.plans import chains
+from gamepulse.plans.storage import scratch_dir
 from gamepulse.sources import events as ev_source
 from gamepulse.sources.events import drop_clock_skew
 from gamepulse.sources.export import Export
@@ -331,53 +332,36 @@ def campaign_summary(spark, export_dir):
 
 
 def approx_daily_active_users(spark, export_dir):
-    from gamepulse.operators import approx
-
     return approx.approx_daily_active_users(_ev(spark, export_dir))
 
 
 def approx_dau_by_version(spark, export_dir):
-    from gamepulse.operators import approx
-
     return approx.approx_dau_by_version(_ev(spark, export_dir))
 
 
 def approx_playtime_quantiles(spark, export_dir):
-    from gamepulse.operators import approx
-
     return approx.approx_playtime_quantiles(publish_players(spark, export_dir))
 
 
 def approx_top_countries(spark, export_dir):
-    from gamepulse.operators import approx
-
     return approx.approx_top_countries(_ev(spark, export_dir))
 
 
 def event_param_catalog(spark, export_dir):
-    from gamepulse.operators import quality
-
     return quality.event_param_catalog(_ev(spark, export_dir))
 
 
 def event_log_audit(spark, export_dir):
-    from gamepulse.operators import quality
-
     return quality.event_log_audit(_ev(spark, export_dir))
 
 
 def device_identity_clusters(spark, export_dir):
-    from gamepulse.operators import identity
-
     return identity.device_identity_clusters(_kept(spark, export_dir))
 
 
 def churn_propensity(spark, export_dir):
     """Score the held-out installs and write the scores under the shared
     checkpoint folder; returns the written scores."""
-    from gamepulse.operators import propensity
-    from gamepulse.plans.storage import scratch_dir
-
     ev = _ev(spark, export_dir)
     matched = chains.matched_players(ev, _reports(spark, export_dir))
     path = f"{scratch_dir(spark, 'churn_propensity')}/scores"

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from gamepulse.jobs import pipelines
+from gamepulse.jobs import outputs
 from gamepulse.operators import identity, kpi
 from gamepulse.plans import adhoc, incremental, ingest, materialize
 from gamepulse.plans.chains import installs_table
@@ -78,7 +78,7 @@ def test_install_upsert_is_idempotent(spark, mid_dir):
     reports = x.install_reports()
     table = f"{_tmp()}/installs"
     for origin in ("paid", "paid", "organic", "organic"):
-        pipelines.apply_install_batch(spark, reports.where(F.col("origin") == origin), table)
+        outputs.apply_install_batch(spark, reports.where(F.col("origin") == origin), table)
     got = spark.read.parquet(table).select("af_id", "install_date", "campaign")
     assert rows_of(got) == rows_of(installs_table(reports))
 
