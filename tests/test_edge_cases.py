@@ -207,3 +207,41 @@ def test_audit_checks(spark):
     assert a.passed and a.players == 2 and a.zero_playtime_inactive == 1 and a.max_claims == 1
     published = churn.publish_players(p.withColumn("user_id", F.lit("x")))
     assert "user_id" not in published.columns
+
+
+def test_selection_parameters(spark):
+    p = spark.createDataFrame(
+        [
+            (D(2025, 9, 1), "c", True, 1, 0, 0, "earn"),
+            (D(2025, 9, 1), "c ", True, 1, 0, 0, None),
+            (D(2025, 9, 5), "c", False, 1, 0, 0, None),
+            (D(2025, 9, 9), "d", True, 1, 0, 0, "earn"),
+        ],
+        "install_date date, campaign string, inactive boolean, playtime_seconds bigint, max_level bigint, "
+        "main_quest_claims bigint, last_custom_event string",
+    )
+    assert churn_reports.select_players(p, "c").count() == 2  # "c " is another campaign
+    assert churn_reports.select_players(p, "All", D(2025, 9, 1), D(2025, 9, 5)).count() == 3
+    dist = churn_reports.last_event_distribution(p)
+    assert [(r.event, r.users, r.percent_of_inactive) for r in dist.collect()] == [
+        ("earn", 2, 66.7), ("(no custom event)", 1, 33.3)]
+    assert [r.event for r in churn_reports.last_event_distribution(p, k=1).collect()] == ["earn"]
+
+
+def test_retention_grid_filters(spark):
+    from gamepulse.operators import campaigns as cp
+
+    attrs = spark.createDataFrame(
+        [("a", D(2025, 9, 1), "c1", "Chile", 1), ("b", D(2025, 9, 1), "c2", "Peru", 1),
+         ("c", D(2025, 9, 10), "c1", "Chile", 1)],
+        "af_id string, install_date date, campaign string, country string, devices bigint",
+    )
+    activity = spark.createDataFrame([("a", 1), ("b", 1), ("b", 3)], "af_id string, age int")
+    last = spark.createDataFrame([(D(2025, 9, 5),)], "last date")
+    grid = {(r.install_date, r.day): (r.size, r.retained) for r in cp.retention_grid(attrs, activity, last).collect()}
+    # Day 3 needs install_date + 3 < last: 9-1 qualifies, 9-10 is immature.
+    assert grid == {(D(2025, 9, 1), 1): (2, 2), (D(2025, 9, 1), 3): (2, 1)}
+    chile = cp.retention_grid(attrs, activity, last, country="Chile").collect()
+    assert {(r.day, r.size, r.retained) for r in chile} == {(1, 1, 1), (3, 1, 0)}
+    c2 = cp.retention_grid(attrs, activity, last, campaign="c2", days=(3,)).collect()
+    assert [(r.day, r.size, r.retained) for r in c2] == [(3, 1, 1)]
