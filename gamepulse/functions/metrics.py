@@ -97,12 +97,17 @@ def round_to_long(col: Column) -> Column:
 
 def pct1(part: Column, whole: Column) -> Column:
     """100 * part / whole rounded half away from zero to one place, in exact
-    integer arithmetic; null when whole is 0. Both are non-negative counts."""
+    integer arithmetic; null when whole is 0. Both are non-negative counts.
+
+    The tenths are ``floor((2000 * part + whole) / (2 * whole))``; taking the
+    remainder off first makes the division exact for counts of any size.
+    """
     part = part.cast("bigint")
     whole = whole.cast("bigint")
-    numerator = (part * F.lit(2000) + whole).cast("decimal(38,0)")
-    tenths = F.floor(numerator / (whole * F.lit(2)).cast("decimal(38,0)"))
-    return F.when(whole > 0, tenths.cast("double") / F.lit(10.0))
+    numerator = part * F.lit(2000) + whole
+    denominator = whole * F.lit(2)
+    tenths = (numerator - F.pmod(numerator, denominator)) / denominator
+    return F.when(whole > 0, tenths / F.lit(10.0))
 
 
 def strip_unicode(col: Column) -> Column:

@@ -245,3 +245,16 @@ def test_retention_grid_filters(spark):
     assert {(r.day, r.size, r.retained) for r in chile} == {(1, 1, 1), (3, 1, 0)}
     c2 = cp.retention_grid(attrs, activity, last, campaign="c2", days=(3,)).collect()
     assert [(r.day, r.size, r.retained) for r in c2] == [(3, 1, 1)]
+
+
+def test_percent_rounding_is_exact_for_large_counts(spark):
+    from gamepulse.functions.metrics import pct1
+
+    cases = [(1, 8), (1, 2000), (3, 2000), (2_999_999, 3_000_000), (1_234_567, 9_876_543), (0, 5), (5, 0)]
+    df = spark.createDataFrame(cases, "k bigint, n bigint")
+    got = [r.p for r in df.select(pct1(F.col("k"), F.col("n")).alias("p")).collect()]
+
+    def want(k, n):
+        return None if n == 0 else ((2000 * k + n) // (2 * n)) / 10.0
+
+    assert got == [want(k, n) for k, n in cases]
