@@ -3,9 +3,11 @@
 The graph is bipartite: a device is joined to every id it ever reported.
 Components are found by alternating minimum-label propagation: every id
 takes the smallest label among its devices, every device the smallest label
-among its ids, until nothing changes. Each step is an equi-join and a
-``min`` aggregate combined map-side, so an id shared by very many devices
-is reduced in each map task. Each round is checkpointed to the shared
+among its ids, until nothing changes. Labels are themselves ids, so each
+round also lets an id jump to its label's label (pointer jumping), which
+shortens long chains of id switches geometrically instead of one hop per
+round. Each step is an equi-join and a ``min`` aggregate combined map-side,
+so an id shared by very many devices is reduced in each map task. Each round is checkpointed to the shared
 checkpoint folder, which keeps plans short and lets a lost executor
 recompute one round rather than the whole history.
 """
@@ -19,9 +21,10 @@ from gamepulse.functions.metrics import strip_unicode
 from gamepulse.functions.params import user_property_str
 from gamepulse.session import checkpoint_root
 
-# Rounds allowed before giving up; each round at least halves nothing in the
-# worst case, so this bounds the component diameter handled.
-MAX_ROUNDS = 200
+# Rounds allowed before giving up. With pointer jumping the rounds needed
+# grow with the logarithm of the longest chain, so this is never reached by
+# real identity graphs; reaching it raises rather than returning a guess.
+MAX_ROUNDS = 100
 
 
 class NotConverged(RuntimeError):
@@ -46,7 +49,11 @@ def connected_ids(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     edges = edges.checkpoint(eager=True)
     labels = edges.groupBy("user_pseudo_id").agg(F.min("af_id").alias("cluster")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        id_labels = edges.join(labels, "user_pseudo_id").groupBy("af_id").agg(F.min("cluster").alias("cluster"))
+        hop = edges.join(labels, "user_pseudo_id").groupBy("af_id").agg(F.min("cluster").alias("cluster"))
+        jump = hop.select(F.col("af_id").alias("cluster"), F.col("cluster").alias("_next"))
+        id_labels = hop.join(jump, "cluster", "left").select(
+            "af_id", F.least("cluster", F.coalesce("_next", "cluster")).alias("cluster")
+        )
         new = (
             edges.join(id_labels, "af_id")
             .groupBy("user_pseudo_id")

@@ -214,3 +214,15 @@ def test_results_do_not_depend_on_session_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_identity_long_chain(spark):
+    # A made-up chain of devices each reporting the next id: d0:{i00,i01},
+    # d1:{i01,i02}, ... one component whose smallest id is i00.
+    n = 24
+    rows = []
+    for k in range(n):
+        rows.append(event("x", f"d{k:02d}", "2025-09-01", props=[("appsflyer_id", f"i{k:02d}")]))
+        rows.append(event("x", f"d{k:02d}", "2025-09-02", props=[("appsflyer_id", f"i{k + 1:02d}")]))
+    got = rows_of(identity.device_identity_clusters(drop_clock_skew(events_df(spark, rows))))
+    assert len(got) == n and {r[1:] for r in got} == {("i00", n + 1, n)}
