@@ -26,10 +26,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or keep streaming progress write below it, so the
     setting must name storage every executor can reach.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    sc = spark.sparkContext
+        # An application may have named the folder on the context instead.
+        current = sc.getCheckpointDir()
+        if current is None:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        return current.rstrip("/")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
