@@ -203,18 +203,22 @@ def publish_players(spark, export_dir):
     return chains.published_players(_ev(spark, export_dir), _reports(spark, export_dir))
 
 
+def _installs_and_matched(spark, export_dir):
+    """The installs table and the matched players built on that same table."""
+    installs_df = chains.installs_table(_reports(spark, export_dir))
+    summaries = churn.player_summaries(_kept(spark, export_dir))
+    return installs_df, churn.matched_players(summaries, installs_df)
+
+
 def match_summary(spark, export_dir):
-    reports = _reports(spark, export_dir)
-    return churn.match_summary(
-        chains.installs_table(reports),
-        chains.matched_players(_ev(spark, export_dir), reports),
-        DEFAULT_START,
-        DEFAULT_END,
-    )
+    installs_df, matched = _installs_and_matched(spark, export_dir)
+    return churn.match_summary(installs_df, matched, DEFAULT_START, DEFAULT_END)
 
 
 def audit_players(spark, export_dir):
-    return churn.audit_players(publish_players(spark, export_dir), match_summary(spark, export_dir))
+    installs_df, matched = _installs_and_matched(spark, export_dir)
+    meta = churn.match_summary(installs_df, matched, DEFAULT_START, DEFAULT_END)
+    return churn.audit_players(churn.publish_players(matched), meta)
 
 
 def select_players(spark, export_dir):
