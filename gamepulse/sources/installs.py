@@ -47,7 +47,7 @@ def read_install_csv(spark: SparkSession, path: str) -> DataFrame:
         value = F.coalesce(*present, F.lit("")) if present else F.lit("")
         fields.append(value.alias(field))
     ordered = raw.select(
-        F.input_file_name().alias("_file"), F.monotonically_increasing_id().alias("_pos"), *fields
+        F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"), *fields
     )
     return ordered.select(
         F.row_number().over(_file_order()).cast("bigint").alias("row_no"), *HEADER_ALIASES.keys()
