@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.functions.metrics import event_date_as_date, is_integer_text
@@ -11,43 +11,33 @@ from gamepulse.sources.events import MICROS_PER_DAY, epoch_day, export_window, s
 SLOTS = ("string_value", "int_value", "float_value", "double_value")
 
 
-def _slot_set(slot: str):
-    return lambda p: p.getField("value").getField(slot).isNotNull()
-
-
-def _key_stats(list_name: str) -> Column:
-    """Per row: one struct per distinct key of the list with the number of
-    entries carrying it and how many of those set each value slot. Computed
-    inside the row, so no row identity or second shuffle is needed."""
-    arr = F.col(list_name)
-
-    def per_key(k):
-        same = F.filter(arr, lambda p: p.getField("key") == k)
-        fields = [k.alias("key"), F.size(same).alias("entries")]
-        for slot in SLOTS:
-            fields.append(F.size(F.filter(same, _slot_set(slot))).alias(slot))
-        return F.struct(*fields)
-
-    keys = F.filter(F.array_distinct(arr.getField("key")), lambda k: k.isNotNull())
-    return F.transform(keys, per_key)
+def _entries(events: DataFrame, list_name: str) -> DataFrame:
+    """One row per list entry with a key: the key, whether this is the key's
+    first entry in its row, how many entries of the row share the key, and
+    which value slots are set. Built from array functions that run in
+    generated code; no row identity or lambda is needed."""
+    keys = F.col(list_name).getField("key")
+    exploded = events.select("event_name", keys.alias("_keys"), F.posexplode(list_name).alias("_pos", "_e"))
+    key = F.col("_e.key")
+    return exploded.where(key.isNotNull()).select(
+        F.lit(list_name).alias("list"),
+        "event_name",
+        key.alias("key"),
+        ((F.array_position("_keys", key) - 1) == F.col("_pos")).alias("_first"),
+        (F.size("_keys") - F.size(F.array_remove("_keys", key))).alias("_same"),
+        *[F.col(f"_e.value.{slot}").isNotNull().alias(slot) for slot in SLOTS],
+    )
 
 
 def event_param_catalog(events: DataFrame) -> DataFrame:
     """Per list, event name and key: rows carrying it, entries, rows carrying
     it more than once, and entries per non-null value slot."""
-    parts = []
-    for list_name in ("event_params", "user_properties"):
-        parts.append(
-            events.select(
-                F.lit(list_name).alias("list"), "event_name", F.explode(_key_stats(list_name)).alias("s")
-            )
-        )
-    stats = parts[0].unionByName(parts[1])
-    return stats.groupBy("list", "event_name", F.col("s.key").alias("key")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.sum("s.entries").cast("bigint").alias("entries"),
-        F.count_if(F.col("s.entries") > 1).alias("repeated_key_rows"),
-        *[F.sum(f"s.{slot}").cast("bigint").alias(slot.replace("_value", "_slot")) for slot in SLOTS],
+    entries = _entries(events, "event_params").unionByName(_entries(events, "user_properties"))
+    return entries.groupBy("list", "event_name", "key").agg(
+        F.count_if("_first").alias("events"),
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(F.col("_first") & (F.col("_same") > 1)).alias("repeated_key_rows"),
+        *[F.count_if(slot).alias(slot.replace("_value", "_slot")) for slot in SLOTS],
     )
 
 
