@@ -226,3 +226,66 @@ def test_identity_long_chain(spark):
         rows.append(event("x", f"d{k:02d}", "2025-09-02", props=[("appsflyer_id", f"i{k + 1:02d}")]))
     got = rows_of(identity.device_identity_clusters(drop_clock_skew(events_df(spark, rows))))
     assert len(got) == n and {r[1:] for r in got} == {("i00", n + 1, n)}
+
+
+def test_streaming_inactivity_matches_batch(spark, odd_dir):
+    from gamepulse.operators.churn import flag_inactive
+
+    ev = Export(spark, odd_dir).events()
+    root = _tmp()
+    landing = f"{root}/landing"
+    shards = _shards(ev)
+    os.makedirs(landing, exist_ok=True)
+
+    def land(subset, tag):
+        for s in subset:
+            staged = f"{root}/stage/{tag}-{s}"
+            ev.where(F.col("event_date") == s).coalesce(1).write.parquet(staged)
+            for name in os.listdir(staged):
+                if name.endswith(".parquet"):
+                    os.replace(f"{staged}/{name}", f"{landing}/{tag}-{s}.parquet")
+
+    def run():
+        stream = streaming.event_stream(spark, landing, 6)
+        streaming.stream_device_state(stream, f"{root}/state", f"{root}/cp").awaitTermination()
+
+    # Newest shards first, then the rest after a restart.
+    land(shards[20:], "a")
+    run()
+    land(shards[:20], "b")
+    run()
+    got = streaming.inactivity_from_store(spark, f"{root}/state")
+    assert rows_of(got) == rows_of(flag_inactive(drop_clock_skew(ev)))
+
+
+def test_streaming_installs_match_dedupe(spark, odd_dir):
+    x = Export(spark, odd_dir)
+    root = _tmp()
+    paid_dir, organic_dir = f"{root}/paid", f"{root}/organic"
+
+    def land(table, landing, tag):
+        os.makedirs(landing, exist_ok=True)
+        staged = f"{root}/stage/{tag}"
+        spark.read.parquet(x.path(table)).coalesce(1).write.parquet(staged)
+        for name in os.listdir(staged):
+            if name.endswith(".parquet"):
+                os.replace(f"{staged}/{name}", f"{landing}/{tag}.parquet")
+
+    def run():
+        stream = streaming.install_report_stream(spark, paid_dir, organic_dir)
+        streaming.stream_installs(stream, f"{root}/installs", f"{root}/cp").awaitTermination()
+
+    # The organic report arrives first here; the winner rule does not depend
+    # on arrival order.
+    land("organic_installs", organic_dir, "organic")
+    os.makedirs(paid_dir, exist_ok=True)
+    empty = spark.createDataFrame([], spark.read.parquet(x.path("paid_installs")).schema)
+    empty.coalesce(1).write.parquet(f"{root}/stage/empty")
+    for name in os.listdir(f"{root}/stage/empty"):
+        if name.endswith(".parquet"):
+            os.replace(f"{root}/stage/empty/{name}", f"{paid_dir}/empty.parquet")
+    run()
+    land("paid_installs", paid_dir, "paid")
+    run()
+    got = streaming.read_installs(spark, f"{root}/installs")
+    assert rows_of(got) == rows_of(installs_table(x.install_reports()))
