@@ -289,3 +289,36 @@ def test_streaming_installs_match_dedupe(spark, odd_dir):
     run()
     got = streaming.read_installs(spark, f"{root}/installs")
     assert rows_of(got) == rows_of(installs_table(x.install_reports()))
+
+
+def test_streaming_ingest_equals_batch(spark, small_dir):
+    ev = Export(spark, small_dir).events()
+    root = _tmp()
+    landing = f"{root}/landing"
+    os.makedirs(landing, exist_ok=True)
+    shards = _shards(ev)
+
+    def land(subset, tag):
+        for s in subset:
+            staged = f"{root}/stage/{tag}-{s}"
+            ev.where(F.col("event_date") == s).coalesce(1).write.parquet(staged)
+            for name in os.listdir(staged):
+                if name.endswith(".parquet"):
+                    os.replace(f"{staged}/{name}", f"{landing}/{tag}-{s}.parquet")
+
+    def run():
+        stream = streaming.event_stream(spark, landing, 5)
+        for q in streaming.stream_ingest_events(stream, f"{root}/t", f"{root}/q", f"{root}/cp"):
+            q.awaitTermination()
+
+    land(shards[::3], "a")
+    run()
+    run()  # a restart with nothing new writes nothing twice
+    land([s for i, s in enumerate(shards) if i % 3], "b")
+    run()
+    batch = _tmp()
+    want = ingest.ingest_events(spark, ev, f"{batch}/t", f"{batch}/q")
+    assert rows_of(ingest.day_counts(spark, f"{root}/t")) == rows_of(want)
+    assert rows_of(spark.read.parquet(f"{root}/t").drop("event_day")) == rows_of(
+        spark.read.parquet(f"{batch}/t").drop("event_day")
+    )
