@@ -322,3 +322,30 @@ def test_streaming_ingest_equals_batch(spark, small_dir):
     assert rows_of(spark.read.parquet(f"{root}/t").drop("event_day")) == rows_of(
         spark.read.parquet(f"{batch}/t").drop("event_day")
     )
+
+
+def test_streaming_ad_funnel_equals_batch(spark, odd_dir):
+    ev = Export(spark, odd_dir).events()
+    root = _tmp()
+    landing = f"{root}/landing"
+    os.makedirs(landing, exist_ok=True)
+    shards = _shards(ev)
+
+    def land(subset, tag):
+        for s in subset:
+            staged = f"{root}/stage/{tag}-{s}"
+            ev.where(F.col("event_date") == s).coalesce(1).write.parquet(staged)
+            for name in os.listdir(staged):
+                if name.endswith(".parquet"):
+                    os.replace(f"{staged}/{name}", f"{landing}/{tag}-{s}.parquet")
+
+    def run():
+        stream = streaming.event_stream(spark, landing, 8)
+        streaming.stream_ad_funnel(stream, f"{root}/funnel", f"{root}/cp").awaitTermination()
+
+    land(shards[1::2], "a")
+    run()
+    land(shards[0::2], "b")
+    run()
+    got = spark.read.parquet(f"{root}/funnel").select("d", "ad_type", "requests", "fills", "shows")
+    assert rows_of(got) == rows_of(kpi.ad_funnel(ev))
