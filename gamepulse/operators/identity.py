@@ -1,15 +1,8 @@
 """Devices and attribution ids linked into one player: connected components.
 
 The graph is bipartite: a device is joined to every id it ever reported.
-Components are found by alternating minimum-label propagation: every id
-takes the smallest label among its devices, every device the smallest label
-among its ids, until nothing changes. Labels are themselves ids, so each
-round also lets an id jump to its label's label (pointer jumping), which
-shortens long chains of id switches geometrically instead of one hop per
-round. Each step is an equi-join and a ``min`` aggregate combined map-side,
-so an id shared by very many devices is reduced in each map task. Each round is checkpointed to the shared
-checkpoint folder, which keeps plans short and lets a lost executor
-recompute one round rather than the whole history.
+Device and id names are kept apart by a prefix, and ids sort first, so the
+smallest node of a component is its smallest id.
 """
 
 from __future__ import annotations
@@ -19,16 +12,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.functions.metrics import strip_unicode
 from gamepulse.functions.params import user_property_str
-from gamepulse.session import checkpoint_root
-
-# Rounds allowed before giving up. With pointer jumping the rounds needed
-# grow with the logarithm of the longest chain, so this is never reached by
-# real identity graphs; reaching it raises rather than returning a guess.
-MAX_ROUNDS = 100
-
-
-class NotConverged(RuntimeError):
-    """Label propagation did not settle within the allowed rounds."""
+from gamepulse.operators.components import connected_components
 
 
 def identity_edges(kept: DataFrame) -> DataFrame:
@@ -43,37 +27,21 @@ def identity_edges(kept: DataFrame) -> DataFrame:
     )
 
 
-def connected_ids(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_ids(edges: DataFrame) -> DataFrame:
     """``(user_pseudo_id, cluster)``: the smallest id in each device's component."""
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.groupBy("user_pseudo_id").agg(F.min("af_id").alias("cluster")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        hop = edges.join(labels, "user_pseudo_id").groupBy("af_id").agg(F.min("cluster").alias("cluster"))
-        jump = hop.select(F.col("af_id").alias("cluster"), F.col("cluster").alias("_next"))
-        id_labels = hop.join(jump, "cluster", "left").select(
-            "af_id", F.least("cluster", F.coalesce("_next", "cluster")).alias("cluster")
-        )
-        new = (
-            edges.join(id_labels, "af_id")
-            .groupBy("user_pseudo_id")
-            .agg(F.min("cluster").alias("cluster"))
-            .checkpoint(eager=True)
-        )
-        changed = new.join(labels.withColumnRenamed("cluster", "_old"), "user_pseudo_id").where(
-            F.col("cluster") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise NotConverged(f"components did not settle in {max_rounds} rounds")
-
-
-def device_identity_clusters(kept: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    nodes = edges.select(F.concat(F.lit("a"), "af_id"), F.concat(F.lit("d"), "user_pseudo_id"))
+    return (
+        connected_components(nodes)
+        .where(F.col("node").startswith("d"))
+        .select(F.expr("substr(node, 2)").alias("user_pseudo_id"), F.expr("substr(component, 2)").alias("cluster"))
+    )
+
+
+def device_identity_clusters(kept: DataFrame) -> DataFrame:
     """One row per device with an attribution id: its cluster (smallest id of
     its component, code-point order), and the ids and devices in it."""
     edges = identity_edges(kept)
-    labels = connected_ids(edges, max_rounds)
+    labels = connected_ids(edges)
     ids = edges.join(labels, "user_pseudo_id").groupBy("cluster").agg(
         F.count_distinct("af_id").alias("ids")
     )
