@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import passages
+from gamepulse.llm import language_model, passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +20,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 13 words that an earlier one has."""
     kept = passages.remove_repeated_passages(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents; a seventh of them is kept out of training."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % 7
+    return language_model.score_texts(_table(spark, folder, "documents"), held_out=remainder == 2)
