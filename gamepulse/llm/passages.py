@@ -1,11 +1,8 @@
 """Removal of passages that an earlier document already has.
 
-A passage is a window of consecutive words. Nearly all windows of a corpus occur once,
-so shuffling them all to find the others is wasteful. A count-min sketch goes first:
-every chunk of documents sends 32-bit codes of its windows, the chunks' sketches are
-merged slice by slice, and windows whose estimate is below two are out. An estimate is
-never below the true count, so no repeated window is lost. Only the windows left are
-grouped exactly, by 64-bit hash, for the smallest document id that has them.
+A passage is a window of consecutive words. A count-min sketch first rules out the
+windows that occur once (see :mod:`gamepulse.llm.repeats`). Only the others are grouped
+exactly, by 64-bit hash, for the smallest document id that has them.
 """
 
 from __future__ import annotations
@@ -18,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.llm.chunks import arrays, deal, plan_layout, slice_cuts
+from gamepulse.llm.repeats import estimate_repeated, maybe_repeated
 from gamepulse.llm.words import SPACED, hash_ngrams, hash_words, split_words
 
-#: Rows of the sketch; each has at least twice as many cells as codes in its slice.
-SKETCH_FACTORS = (0x9E3779B1, 0x85EBCA77)
 _LAST = np.iinfo(np.int64).max
 
 
@@ -37,24 +33,6 @@ def _windows(table: pa.Table, window: int):
     return table, words, ids, hashes[first], doc[first], first
 
 
-def _codes(hashes: np.ndarray) -> np.ndarray:
-    return hashes.astype(np.uint32)
-
-
-def _sketch_merge(codes: list[np.ndarray], once: list[int]) -> list[np.ndarray]:
-    """For each chunk, which of its codes have an estimated count of two or more.
-
-    ``once[i]`` codes of chunk i come first and count one; the rest count two.
-    """
-    sent = np.concatenate([*codes, *(c[n:] for c, n in zip(codes, once, strict=True))])
-    bits = np.uint32(min(31, max(8, (2 * len(sent)).bit_length())))
-    rows = []
-    for factor in map(np.uint32, SKETCH_FACTORS):
-        counts = np.bincount((sent * factor) >> (np.uint32(32) - bits), minlength=1 << int(bits))
-        rows.append((factor, counts > 1))
-    return [np.logical_and.reduce([row[(c * factor) >> (np.uint32(32) - bits)] for factor, row in rows]) for c in codes]
-
-
 def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13
 ) -> DataFrame:
@@ -76,32 +54,21 @@ def remove_repeated_passages(
         u, at, n = np.unique(hashes, return_index=True, return_counts=True)
         return u, at, n > 1
 
-    def send_sketch(key, table):
+    def codes_of(table):
         u, _, many = distinct(_windows(table, window)[3])
-        cuts, rows = slice_cuts(u, layout.slices), []
-        for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            code, twice = _codes(u[a:b]), many[a:b]
-            rows.append((k, key[0].as_py(), np.concatenate([code[~twice], code[twice]]).tobytes(), int((~twice).sum())))
-        return pa.table(dict(zip(("slice", "chunk", "codes", "once"), map(list, zip(*rows, strict=True)), strict=True)))
-
-    def merge_sketches(key, table):
-        repeated = _sketch_merge(arrays(table["codes"], np.uint32), table["once"].to_pylist())
-        return pa.table({"chunk": table["chunk"], "slice": table["slice"], "repeated": [np.packbits(m).tobytes() for m in repeated]})
+        return u, many
 
     def send_windows(key, table, answers):
         _, _, ids, hashes, doc, _ = _windows(table, window)
         u, at, many = distinct(hashes)
-        cuts, masks = slice_cuts(u, layout.slices), dict(zip(answers["slice"].to_pylist(), arrays(answers["repeated"], np.uint8), strict=True))
+        cuts, passed = slice_cuts(u, layout.slices), maybe_repeated(u, many, answers, layout.slices)
         rows = {"slice": [], "chunk": [], "hashes": [], "firsts": []}
         for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            passed = many[a:b].copy()
-            alone = np.flatnonzero(~passed)
-            passed[alone] = np.unpackbits(masks[k], count=b - a)[: len(alone)].astype(bool)
-            if passed.any():
+            if (own := passed[a:b]).any():
                 rows["slice"].append(k)
                 rows["chunk"].append(key[0].as_py())
-                rows["hashes"].append(u[a:b][passed].tobytes())
-                rows["firsts"].append(ids[doc[at[a:b][passed]]].astype(np.int64).tobytes())
+                rows["hashes"].append(u[a:b][own].tobytes())
+                rows["firsts"].append(ids[doc[at[a:b][own]]].astype(np.int64).tobytes())
         return pa.table(rows, schema=sent)
 
     def find_first(key, table):
@@ -141,9 +108,8 @@ def remove_repeated_passages(
 
     sent = pa.schema([("slice", pa.int64()), ("chunk", pa.int64()), ("hashes", pa.binary()), ("firsts", pa.binary())])
     told = pa.schema([("chunk", pa.int64()), ("hashes", pa.binary()), ("firsts", pa.binary())])
-    sketches = dealt.groupBy("chunk").applyInArrow(send_sketch, "slice long, chunk long, codes binary, once long")
-    estimates = sketches.groupBy("slice").applyInArrow(merge_sketches, "chunk long, slice long, repeated binary")
-    windows = dealt.groupBy("chunk").cogroup(estimates.repartition(layout.partitions, "chunk").groupBy("chunk")).applyInArrow(
+    estimates = estimate_repeated(dealt, layout, codes_of)
+    windows = dealt.groupBy("chunk").cogroup(estimates.groupBy("chunk")).applyInArrow(
         send_windows, "slice long, chunk long, hashes binary, firsts binary"
     )
     firsts = windows.groupBy("slice").applyInArrow(find_first, "chunk long, hashes binary, firsts binary")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import language_model, passages
+from gamepulse.llm import language_model, near_copies, passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +26,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of all documents; a seventh of them is kept out of training."""
     remainder = F.crc32(F.col("doc_id").cast("string")) % 7
     return language_model.score_texts(_table(spark, folder, "documents"), held_out=remainder == 2)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links of 90% similarity between their sets of three-word shingles."""
+    return near_copies.link_near_copies(_table(spark, folder, "documents"), similarity=0.9, shingle=3)
