@@ -35,6 +35,8 @@ from gamepulse.session import checkpoint_root
 
 #: Regions of more documents are joined in blocks, one task for each pair of blocks.
 REGION_BLOCK = 2048
+#: A text has many parts, and one that passes the sketch by chance costs its whole set.
+SKETCH_DEPTH = 6
 _SLACK = 1e-9
 
 
@@ -203,7 +205,7 @@ def link_near_copies(
 
     described = (
         dealt.groupBy("chunk")
-        .cogroup(estimate_repeated(dealt, layout, codes_of).groupBy("chunk"))
+        .cogroup(estimate_repeated(dealt, layout, codes_of, SKETCH_DEPTH).groupBy("chunk"))
         .applyInArrow(describe, "id long, n_shingles long, name long, parts array<long>, items binary")
         .checkpoint()
     )

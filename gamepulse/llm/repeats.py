@@ -17,28 +17,32 @@ from pyspark.sql import DataFrame
 
 from gamepulse.llm.chunks import Layout, arrays, slice_cuts
 
-#: One for each row of the sketch; a row has at least twice as many cells as codes.
-ROW_FACTORS = (0x9E3779B1, 0x85EBCA77)
+#: One for each possible row of the sketch; a row has at least twice as many cells as codes.
+ROW_FACTORS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1, 0xD3A2646D)
 
 
-def merge_sketches(codes: list[np.ndarray], once: list[int]) -> list[np.ndarray]:
+def merge_sketches(codes: list[np.ndarray], once: list[int], depth: int = 2) -> list[np.ndarray]:
     """For each chunk, which of its codes have an estimated count of two or more.
 
     The first ``once[i]`` codes of chunk i count one; the rest count two.
     """
     sent = np.concatenate([*codes, *(c[n:] for c, n in zip(codes, once, strict=True))])
     shift = np.uint32(32 - min(31, max(8, (2 * len(sent)).bit_length())))
-    rows = [(f, np.bincount((sent * f) >> shift, minlength=1 << int(32 - shift)) > 1) for f in map(np.uint32, ROW_FACTORS)]
+    rows = [(f, np.bincount((sent * f) >> shift, minlength=1 << int(32 - shift)) > 1) for f in map(np.uint32, ROW_FACTORS[:depth])]
     return [np.logical_and.reduce([row[(c * f) >> shift] for f, row in rows]) for c in codes]
 
 
 def estimate_repeated(
-    dealt: DataFrame, layout: Layout, codes_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+    dealt: DataFrame,
+    layout: Layout,
+    codes_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+    depth: int = 2,
 ) -> DataFrame:
     """Answers for :func:`maybe_repeated`, dealt out by chunk.
 
     ``codes_of`` gives a chunk's distinct 64-bit codes, sorted, and which of them
-    the chunk itself has more than once.
+    the chunk itself has more than once. Of the codes that occur once, up to a third
+    to the power of ``depth``, the sketch's rows, pass as well.
     """
 
     def send(key, table):
@@ -54,7 +58,7 @@ def estimate_repeated(
         return pa.table(out)
 
     def merge(key, table):
-        repeated = merge_sketches(arrays(table["codes"], np.uint32), table["once"].to_pylist())
+        repeated = merge_sketches(arrays(table["codes"], np.uint32), table["once"].to_pylist(), depth)
         return pa.table(
             {"chunk": table["chunk"], "slice": table["slice"], "repeated": [np.packbits(m).tobytes() for m in repeated]}
         )
