@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import language_model, near_copies, passages
+from gamepulse.llm import decontamination, language_model, languages, licences, near_copies, passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +31,31 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by links of 90% similarity between their sets of three-word shingles."""
     return near_copies.link_near_copies(_table(spark, folder, "documents"), similarity=0.9, shingle=3)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of them is kept out of fitting."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = languages.identify_languages(docs, languages.fit(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    found = licences.find_licences(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("starts").cast("long").alias("n_base"),
+        F.array_min("starts").alias("first_word"),
+        F.array_max("starts").alias("last_word"),
+        F.array_join("phrases", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that have at least 80% of a benchmark item's five-word shingles."""
+    return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -6,10 +6,12 @@ characters and treats all other characters alike, so byte and character classes
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes that belong to words when only white space (space, tab to carriage return) separates.
 SPACED = np.ones(256, bool)
@@ -104,3 +106,13 @@ def hash_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         out += hashes[k : k + len(out)] * factors[k + 1]
     return mix(out)
+
+
+def pieces(batch: pa.RecordBatch, column: str = "text", size: int = 2 << 20) -> Iterator[pa.Table]:
+    """A batch in slices of about ``size`` bytes of text; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    begin, done = 0, 0
+    while begin < len(ends):
+        end = max(begin + 1, int(np.searchsorted(ends, done + size, "right")))
+        yield pa.table(batch.slice(begin, end - begin))
+        begin, done = end, ends[end - 1]
