@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,3 +171,17 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
                 )
 
     return rows.mapInArrow(label, "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
+
+
+def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text has a language, which also fills in a missing label."""
+
+    def keep(batches):
+        for batch in batches:
+            for piece in pieces(batch, text_col):
+                langs = pa.array(predict(piece[text_col], model)[0] if model.families else [UNDETERMINED] * len(piece), pa.string())
+                place = piece.schema.get_field_index(lang_col)
+                labelled = piece.set_column(place, lang_col, pc.coalesce(piece[lang_col], langs))
+                yield from labelled.filter(pc.not_equal(langs, UNDETERMINED)).to_batches()
+
+    return docs.mapInArrow(keep, docs.schema)

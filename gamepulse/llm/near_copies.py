@@ -235,3 +235,19 @@ def link_near_copies(
     return rows.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("smallest", "id").alias("component_id")
     )
+
+
+def keep_one_of_each(
+    docs: DataFrame, similarity: float = 0.8, shingle: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with one row of each group of near copies: that with the smallest id.
+
+    Rows without words are near copies of nothing and stay, except for repeated rows.
+    """
+    key = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
+    rows = docs.withColumn("_row", key)
+    groups = link_near_copies(rows, similarity, shingle, "_row", text_col).select("_row", F.col("component_id").alias("group"))
+    ids = rows.select("_row", F.col(f"`{id_col}`").alias("id")).distinct()
+    first = F.struct(F.col("id").isNull(), "id", "_row")
+    kept = groups.distinct().join(ids, "_row").groupBy("group").agg(F.min(first)["_row"].alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

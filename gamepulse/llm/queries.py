@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import decontamination, language_model, languages, licences, near_copies, passages, secrets, shards, top_products
+from gamepulse.llm import decontamination, language_model, languages, licences, near_copies, passages, pieces, secrets, shards, top_products
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +92,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans")
     )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece numbers, with the digest of the text they decode to."""
+    vocabulary = pieces.Vocabulary(pieces.default_vocabulary())
+    encoded = pieces.encode_texts(_table(spark, folder, "documents"), vocabulary)
+    decoded = pieces.decode_texts(encoded, vocabulary)
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("text_sha256"))

@@ -25,14 +25,16 @@ _LOWER[0x41:0x5B] += 32
 
 _BLOCK = 1 << 18
 _ROOT = 0x9E3779B97F4A7C15
-_BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: A code for each byte; a word's hash sums its bytes' codes times the powers UP of their places,
+#: and DOWN moves it to the front, so equal words have one hash wherever they stand.
+BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
     return np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]).cumprod(dtype=np.uint64)
 
 
-_UP, _DOWN = _powers(_ROOT, _BLOCK), _powers(pow(_ROOT, -1, 1 << 64), _BLOCK)
+UP, DOWN = _powers(_ROOT, _BLOCK), _powers(pow(_ROOT, -1, 1 << 64), _BLOCK)
 
 
 class Words(NamedTuple):
@@ -88,9 +90,9 @@ def hash_words(words: Words) -> np.ndarray:
         begin = words.starts[i]
         j = max(i + 1, int(np.searchsorted(words.ends, begin + _BLOCK, "right")))
         span = int(words.ends[j - 1] - begin)
-        up, down = (_UP, _DOWN) if span <= _BLOCK else (_powers(_ROOT, span), _DOWN)
+        up, down = (UP, DOWN) if span <= _BLOCK else (_powers(_ROOT, span), DOWN)
         sums = np.zeros(span + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[words.data[begin : begin + span]] * up[:span], out=sums[1:])
+        np.cumsum(BYTE_CODES[words.data[begin : begin + span]] * up[:span], out=sums[1:])
         s = words.starts[i:j] - begin
         out[i:j] = (sums[words.ends[i:j] - begin] - sums[s]) * down[s]
         i = j
