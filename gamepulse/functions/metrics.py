@@ -126,6 +126,7 @@ def wilson_bounds(successes: Column, trials: Column, z: float = 1.96) -> tuple[C
     spread = F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / n + F.lit(z2) / (F.lit(4.0) * n * n))
     denom = F.lit(1.0) + F.lit(z2) / n
     valid = trials > 0
-    lower = F.greatest(F.lit(0.0), (centre - spread) / denom)
-    upper = F.least(F.lit(1.0), (centre + spread) / denom)
+    # Rounding must not put the share itself outside its interval.
+    lower = F.least(p, F.greatest(F.lit(0.0), (centre - spread) / denom))
+    upper = F.greatest(p, F.least(F.lit(1.0), (centre + spread) / denom))
     return F.when(valid, p), F.when(valid, lower), F.when(valid, upper)

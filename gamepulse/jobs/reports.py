@@ -62,6 +62,14 @@ def ad_revenue_by_format(spark, export_dir):
     return kpi.ad_revenue_by_format(_ev(spark, export_dir))
 
 
+def ad_revenue_by_country(spark, export_dir):
+    return kpi.ad_revenue_by_country(_ev(spark, export_dir))
+
+
+def session_depth(spark, export_dir):
+    return kpi.session_depth(_ev(spark, export_dir))
+
+
 def ad_revenue_by_placement(spark, export_dir):
     return kpi.ad_revenue_by_placement(_ev(spark, export_dir))
 

@@ -217,11 +217,8 @@ def revenue_per_1k_users(geo: DataFrame) -> DataFrame:
 # --- DuckDB statements ------------------------------------------------------
 
 from gamepulse.operators import kpi as _kpi
-from gamepulse.operators import retention as _ret
 
 _DAILY = f"daily AS ({_kpi.DAILY_KPIS_SQL})"
-_LAST = f"lastd AS (SELECT hi AS last FROM ({_ret.HI_SQL}))"
-_RET = f"ret AS ({_ret.RETENTION_BY_COHORT_SQL})"
 
 KPI_TOTALS_SQL = f"""
 WITH {_DAILY}
@@ -248,30 +245,6 @@ SELECT peak_day, peak_dau, full_day.d AS last_full_day, full_day.dau AS last_ful
 FROM peak LEFT JOIN full_day ON true
 """
 
-
-def mature_retention_sql(min_size: int) -> str:
-    return f"""
-WITH {_RET}, {_LAST},
-cells AS (SELECT cohort, size, n AS day, CASE n WHEN 1 THEN d1 WHEN 3 THEN d3 WHEN 7 THEN d7 ELSE d14 END AS pct
-  FROM ret, (VALUES (1), (3), (7), (14)) t(n))
-SELECT CAST(t.n AS INTEGER) AS day,
-  coalesce((SELECT CAST(sum(size * CAST(pct AS DECIMAL(20,1))) AS DOUBLE) / sum(size)
-    FROM cells, lastd WHERE cells.day = t.n AND (lastd.last - cohort) > t.n AND size >= {min_size}), 0.0) AS pct
-FROM (VALUES (1), (3), (7), (14)) t(n) ORDER BY 1
-"""
-
-
-def retention_matrix_sql(min_size: int) -> str:
-    cols = ", ".join(f"CASE WHEN (last - cohort) > {n} THEN d{n} END AS d{n}" for n in (1, 3, 7, 14))
-    return f"""
-WITH {_RET}, {_LAST}
-SELECT cohort, size, {cols} FROM ret, lastd WHERE size >= {min_size} ORDER BY cohort
-"""
-
-
-MATURE_RETENTION_SQL = mature_retention_sql(50)
-RETENTION_MATRIX_SQL = retention_matrix_sql(50)
-
 FOLD_MINOR_VERSIONS_SQL = f"""
 WITH {_DAILY}, dv AS ({_kpi.DAU_BY_VERSION_SQL}),
 tot AS (SELECT v, sum(users) AS total FROM dv GROUP BY v),
@@ -283,20 +256,6 @@ FROM daily CROSS JOIN lab LEFT JOIN cell ON cell.d = daily.d AND cell.label = la
 ORDER BY 1, 2
 """
 
-RETENTION_CURVE_PCT_SQL = f"""
-WITH curve AS ({_ret.RETENTION_CURVE_SQL})
-SELECT dd, 100.0 * active / greatest(eligible, 1) AS pct FROM curve WHERE dd <= 14 ORDER BY dd
-"""
-
-AD_FILL_RATE_SQL = f"""
-WITH f AS ({_kpi.AD_FUNNEL_SQL}),
-grid AS (SELECT DISTINCT d, t.ad_type FROM f, (VALUES ('inter'), ('rewarded')) t(ad_type))
-SELECT grid.d, grid.ad_type, CAST(coalesce(requests, 0) AS BIGINT) AS requests,
-  CAST(coalesce(fills, 0) AS BIGINT) AS fills, CAST(coalesce(shows, 0) AS BIGINT) AS shows,
-  CASE WHEN coalesce(requests, 0) > 0 THEN 100.0 * fills / requests END AS fill_pct
-FROM grid LEFT JOIN f ON f.d = grid.d AND f.ad_type = grid.ad_type ORDER BY 1, 2
-"""
-
 PLACEMENT_ECPM_SQL = f"""
 WITH p AS ({_kpi.AD_REVENUE_BY_PLACEMENT_SQL})
 SELECT pl, imps, rev, 1000.0 * rev / imps AS ecpm FROM p ORDER BY rev DESC NULLS LAST, pl LIMIT 10
@@ -315,13 +274,6 @@ SELECT product,
 FROM p
 """
 
-LEVEL_LOSS_RATE_SQL = f"""
-WITH l AS ({_kpi.LEVEL_FUNNEL_SQL})
-SELECT lvl, starters, wins + losses AS attempts,
-  CASE WHEN wins + losses > 0 THEN 100.0 * losses / (wins + losses) ELSE 0.0 END AS loss_pct
-FROM l WHERE lvl >= 2 ORDER BY lvl
-"""
-
 REVENUE_PER_1K_USERS_SQL = f"""
 WITH g AS ({_kpi.TOP_COUNTRIES_SQL})
 SELECT country, users, rev, 1000.0 * rev / users AS rev_per_1k FROM g

@@ -41,30 +41,18 @@ def event_param_catalog(events: DataFrame) -> DataFrame:
     )
 
 
-# Columns that two copies of one event always share; rows differing here
-# cannot be repeats, so only rows whose key repeats are compared in full.
-_REPEAT_KEY = ("event_date", "user_pseudo_id", "event_timestamp", "event_name", "event_bundle_sequence_id")
-
-
 def _repeated_rows(events: DataFrame) -> DataFrame:
     """Per shard day: rows minus distinct rows, all columns compared.
 
-    A narrow key is counted first; only rows whose key occurs more than once
-    (a few percent) are then grouped on every column, so the full rows of
-    the export are never shuffled. Null keys compare equal, as in grouping.
-    """
-    key = [F.col(c) for c in _REPEAT_KEY]
-    hashed = events.withColumn("_k", F.xxhash64(*key))
-    dup_keys = (
-        hashed.groupBy("_k", *_REPEAT_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_k", *_REPEAT_KEY)
-    )
-    candidates = hashed.join(dup_keys, [hashed["_k"] == dup_keys["_k"]] + [
-        hashed[c].eqNullSafe(dup_keys[c]) for c in _REPEAT_KEY
-    ], "left_semi").drop("_k")
-    copies = candidates.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return copies.groupBy(event_date_as_date().alias("d")).agg(
-        F.sum(F.col("_copies") - 1).cast("bigint").alias("repeated_rows")
+    Each row is reduced to a 256-bit digest while it is read, so one narrow
+    shuffle of digests finds the repeats."""
+    whole = F.to_json(F.struct(*events.columns), {"ignoreNullFields": "false"})
+    copies = (
+        events.select(event_date_as_date().alias("d"), F.unhex(F.sha2(whole, 256)).alias("digest"))
+        .groupBy("d", "digest")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
+    return copies.groupBy("d").agg(F.sum(F.col("copies") - 1).cast("bigint").alias("repeated_rows"))
 
 
 def event_log_audit(events: DataFrame) -> DataFrame:

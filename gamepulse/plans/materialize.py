@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,22 +40,24 @@ def input_version(spark: SparkSession, path: str) -> str:
 def materialize(spark: SparkSession, name: str, report: DataFrame, key: str, store_dir: str,
                 force: bool = False, truncated: bool = False) -> tuple[DataFrame, bool]:
     """Return the saved result of ``name`` when its fingerprint equals ``key``
-    and ``force`` is false; otherwise compute ``report``, save it, then save
-    the fingerprint record (result first, so a crash never leaves a record
-    pointing at a partial result). Returns ``(rows, reused)``."""
+    and ``force`` is false; otherwise compute ``report``, save it in a folder
+    of its own, then save the fingerprint record, which names that folder. A
+    run that fails leaves the earlier result and its record in place. Returns
+    ``(rows, reused)``."""
     if truncated:
         raise TruncatedResult(f"{name}: result was cut short by a row cap and is not saved")
-    data_path = f"{store_dir}/{name}/data"
     meta_path = f"{store_dir}/{name}/fingerprint"
     if not force and table_exists(spark, meta_path):
         saved = spark.read.json(meta_path).first()
         if saved is not None and saved["fingerprint"] == key:
-            return spark.read.parquet(data_path), True
-    report.write.mode("overwrite").parquet(data_path)
-    rows = spark.read.parquet(data_path)
+            return spark.read.parquet(f"{store_dir}/{name}/{saved['data']}"), True
+    data = f"data-{uuid.uuid4().hex}"
+    report.write.parquet(f"{store_dir}/{name}/{data}")
+    rows = spark.read.parquet(f"{store_dir}/{name}/{data}")
     record = {
         "name": name,
         "fingerprint": key,
+        "data": data,
         "saved_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         "row_count": rows.count(),
     }

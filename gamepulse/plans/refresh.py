@@ -82,33 +82,3 @@ def churn_refresh(spark: SparkSession, events: DataFrame, reports: DataFrame, ou
     if not result["passed"]:
         raise AuditFailed(f"player table failed its audit: {result.asDict()}")
     return published
-
-
-# --- DuckDB statements ------------------------------------------------------
-
-
-def _kpi_refresh_sql() -> str:
-    from gamepulse.operators.retention import RETENTION_BY_COHORT_SQL, RETENTION_CURVE_SQL
-
-    sources = {
-        "dau_version": kpi.DAU_BY_VERSION_SQL,
-        "daily": kpi.DAILY_KPIS_SQL,
-        "retention": RETENTION_BY_COHORT_SQL,
-        "ret_curve": RETENTION_CURVE_SQL,
-        "iaa_by_format": kpi.AD_REVENUE_BY_FORMAT_SQL,
-        "iaa_by_placement": kpi.AD_REVENUE_BY_PLACEMENT_SQL,
-        "iap_by_product": kpi.IAP_BY_PRODUCT_SQL,
-        "ad_funnel": kpi.AD_FUNNEL_SQL,
-        "levels": kpi.LEVEL_FUNNEL_SQL,
-        "geo": kpi.TOP_COUNTRIES_SQL,
-    }
-    window = ("(SELECT min(CAST(strptime(event_date, '%Y%m%d') AS DATE)) AS lo, "
-              "max(CAST(strptime(event_date, '%Y%m%d') AS DATE)) AS hi FROM game_events) w")
-    parts = [
-        f"SELECT '{name}' AS report, CAST((SELECT count(*) FROM ({sql})) AS BIGINT) AS row_count, w.lo, w.hi FROM {window}"
-        for name, sql in sources.items()
-    ]
-    return "\nUNION ALL\n".join(parts)
-
-
-KPI_REFRESH_SQL = _kpi_refresh_sql()

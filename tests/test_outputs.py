@@ -52,6 +52,11 @@ def test_materialize_reuse_force_and_truncation(spark, small_dir):
     assert not reused
     _, reused = materialize.materialize(spark, "daily", report, "k2", store)
     assert not reused
+    with pytest.raises(Exception, match="made up"):
+        failing = report.withColumn("x", F.raise_error(F.lit("made up")).cast("string"))
+        materialize.materialize(spark, "daily", failing, "k2", store, force=True)
+    kept, reused = materialize.materialize(spark, "daily", report, "k2", store)
+    assert reused and rows_of(kept) == rows_of(report)
     with pytest.raises(materialize.TruncatedResult):
         materialize.materialize(spark, "daily", report, "k3", store, truncated=True)
 
@@ -71,6 +76,9 @@ def test_ingest_quarantines_and_reruns(spark):
     again = rows_of(ingest.ingest_events(spark, ev, f"{out}/t", f"{out}/q"))
     assert first == again == [(dt.date(2025, 9, 1), 2), (dt.date(2025, 9, 2), 1)]
     assert spark.read.parquet(f"{out}/q").count() == 2
+    later = events_df(spark, [event("a", "u1", "2025-09-03"), event("e", None, "2025-09-03")])
+    ingest.ingest_events(spark, later, f"{out}/t", f"{out}/q")
+    assert sorted(r.event_name for r in spark.read.parquet(f"{out}/q").collect()) == ["c", "d", "e"]
 
 
 def test_install_upsert_is_idempotent(spark, mid_dir):
