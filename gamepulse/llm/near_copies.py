@@ -210,7 +210,9 @@ def link_near_copies(
         .checkpoint()
     )
     shared = described.select("name", F.explode("parts").alias("part")).distinct()
-    company = shared.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    company = shared.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("name")).alias("members"))
+    # Near copies have many parts in common; one part for the same company is enough.
+    company = company.where("n > 1").groupBy("n", "members").agg(F.min("part").alias("part")).select("part", "n")
     shared = shared.join(company, "part")
     weight = shared.groupBy("name").agg(F.sum("n").alias("weight"))
     pivots = shared.join(weight, "name").groupBy("part").agg(F.max(F.struct("weight", "name"))["name"].alias("pivot"))

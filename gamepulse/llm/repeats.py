@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from gamepulse.llm.chunks import Layout, arrays, slice_cuts
 
-#: One for each possible row of the sketch; a row has at least twice as many cells as codes.
+#: One for each possible row of the sketch; a row has ``depth`` cells or more for each code.
 ROW_FACTORS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1, 0xD3A2646D)
 
 
@@ -27,7 +27,7 @@ def merge_sketches(codes: list[np.ndarray], once: list[int], depth: int = 2) ->
     The first ``once[i]`` codes of chunk i count one; the rest count two.
     """
     sent = np.concatenate([*codes, *(c[n:] for c, n in zip(codes, once, strict=True))])
-    shift = np.uint32(32 - min(31, max(8, (2 * len(sent)).bit_length())))
+    shift = np.uint32(32 - min(31, max(8, (depth * len(sent)).bit_length())))
     rows = [(f, np.bincount((sent * f) >> shift, minlength=1 << int(32 - shift)) > 1) for f in map(np.uint32, ROW_FACTORS[:depth])]
     return [np.logical_and.reduce([row[(c * f) >> shift] for f, row in rows]) for c in codes]
 
@@ -41,8 +41,8 @@ def estimate_repeated(
     """Answers for :func:`maybe_repeated`, dealt out by chunk.
 
     ``codes_of`` gives a chunk's distinct 64-bit codes, sorted, and which of them
-    the chunk itself has more than once. Of the codes that occur once, up to a third
-    to the power of ``depth``, the sketch's rows, pass as well.
+    the chunk itself has more than once. With ``depth`` rows in the sketch, a code that occurs once passes
+    with a chance of up to ``depth ** -depth``.
     """
 
     def send(key, table):
