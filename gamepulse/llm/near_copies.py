@@ -82,18 +82,17 @@ def _classes(largest: int, similarity: float) -> tuple[np.ndarray, np.ndarray, n
     return first, differ, differ + 1 + -(-differ * 3 // 20)
 
 
-def signatures(sets: _Sets, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the parts of each distinct set, and the place of the set they belong to.
-
-    Two sets of at least this similarity have a code in common.
+def signatures(sets: _Sets, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the parts of each distinct set, the place of the set they belong to, and how
+    many codes of the same size class the set has in common with any similar one, at least.
     """
     size = np.diff(sets.starts)
     if not len(size):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     first, differ, parts = _classes(int(size.max()), similarity)
     own = np.searchsorted(first, size, "right") - 1
     of = np.repeat(np.arange(len(size)), size)
-    codes, owners = [], []
+    codes, owners, needs = [], [], []
     for kind in (own, own - 1):
         n = np.where(kind >= 0, parts[kind], 0)
         begin = np.cumsum(np.append(0, n))
@@ -107,12 +106,22 @@ def signatures(sets: _Sets, similarity: float) -> tuple[np.ndarray, np.ndarray]:
         empty = np.ones(begin[-1], bool)
         empty[filled] = False
         # Equal parts may all be empty only if a set has this many empty ones.
-        spare = np.bincount(owner[empty], minlength=len(size)) >= n - np.where(kind >= 0, differ[kind], 0)
+        equal = n - np.where(kind >= 0, differ[kind], 0)
+        blank = np.bincount(owner[empty], minlength=len(size))
+        spare = blank >= equal
         keep = ~empty | spare[owner]
         place = (np.arange(begin[-1]) - begin[owner]).astype(np.uint64)
         codes.append(mix(mix(total) + place * np.uint64(0xD6E8FEB86659FD93) + kind[owner].astype(np.uint64))[keep])
         owners.append(owner[keep])
-    return np.concatenate(codes), np.concatenate(owners)
+        needs.append(np.where(spare, equal, equal - blank)[owner[keep]])
+    return np.concatenate(codes), np.concatenate(owners), np.concatenate(needs)
+
+
+def with_company(owner: np.ndarray, need: np.ndarray, passed: np.ndarray) -> np.ndarray:
+    """Which codes passed together with as many of their set and class as a similar set would share."""
+    # The codes of one class stand together, and the classes of a set follow each other by kind.
+    group = np.cumsum(np.append(0, (owner[1:] != owner[:-1]) | (need[1:] != need[:-1])))[: len(owner)]
+    return passed & (np.bincount(group, passed)[group] >= need) if len(owner) else passed
 
 
 def join_region(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -177,9 +186,10 @@ def link_near_copies(
     def describe(key, table, answers):
         """Each text's set; for one text of each set with company, its parts and shingles too."""
         sets = shingle_sets(table["text"], shingle)
-        codes, owner = signatures(sets, similarity)
+        codes, owner, need = signatures(sets, similarity)
         distinct, place, n = np.unique(codes, return_inverse=True, return_counts=True)
         passed = maybe_repeated(distinct, n > 1, answers, layout.slices)[place]
+        passed = with_company(owner, need, passed)
         codes, owner = codes[passed].view(np.int64), owner[passed]
         order = np.argsort(owner, kind="stable")
         cuts = np.searchsorted(owner[order], np.arange(len(sets.first) + 1))
