@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC day boundaries and runtime re-planning.
@@ -37,3 +40,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+@contextmanager
+def release_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within it, a query's shuffle files are deleted as soon as the query ends.
+
+    For jobs that checkpoint step by step: without it the files of all steps stay on the
+    executors' disks until the application collects garbage. Frames built within it should
+    run once, or start from a checkpoint, as a second run shuffles again.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
