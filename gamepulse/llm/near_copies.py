@@ -31,7 +31,7 @@ from gamepulse.llm.chunks import arrays, deal, plan_layout
 from gamepulse.llm.repeats import estimate_repeated, maybe_repeated
 from gamepulse.llm.words import SPACED, hash_ngrams, hash_words, mix, split_words
 from gamepulse.operators.components import connected_components
-from gamepulse.session import checkpoint_root
+from gamepulse.session import checkpoint_root, release_shuffles
 
 #: Regions of more documents are joined in blocks, one task for each pair of blocks.
 REGION_BLOCK = 2048
@@ -113,15 +113,27 @@ def signatures(sets: _Sets, similarity: float) -> tuple[np.ndarray, np.ndarray,
         place = (np.arange(begin[-1]) - begin[owner]).astype(np.uint64)
         codes.append(mix(mix(total) + place * np.uint64(0xD6E8FEB86659FD93) + kind[owner].astype(np.uint64))[keep])
         owners.append(owner[keep])
-        needs.append(np.where(spare, equal, equal - blank)[owner[keep]])
+        # What a set with spare empty parts has in common with another may be empty in all but one.
+        needs.append(np.where(spare, 1, equal - blank)[owner[keep]])
     return np.concatenate(codes), np.concatenate(owners), np.concatenate(needs)
 
 
-def with_company(owner: np.ndarray, need: np.ndarray, passed: np.ndarray) -> np.ndarray:
-    """Which codes passed together with as many of their set and class as a similar set would share."""
+def telling_parts(codes: np.ndarray, owner: np.ndarray, need: np.ndarray, passed: np.ndarray) -> np.ndarray:
+    """Places of the codes that are enough to bring similar sets together.
+
+    Two similar sets have ``need`` passed codes of one class in common. So a set with fewer has
+    no similar one, and of the others' codes, in order, the last ``need - 1`` can be left out:
+    the first code that two sets have in common is never among them.
+    """
+    at = np.flatnonzero(passed)
+    if not len(at):
+        return at
     # The codes of one class stand together, and the classes of a set follow each other by kind.
-    group = np.cumsum(np.append(0, (owner[1:] != owner[:-1]) | (need[1:] != need[:-1])))[: len(owner)]
-    return passed & (np.bincount(group, passed)[group] >= need) if len(owner) else passed
+    group = np.cumsum(np.append(0, (owner[1:] != owner[:-1]) | (need[1:] != need[:-1])))[at]
+    at = at[np.lexsort((codes[at], group))]
+    size = np.bincount(group)
+    rank = np.arange(len(at)) - (np.cumsum(size) - size)[group]
+    return at[rank + need[at] <= size[group]]
 
 
 def join_region(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -176,6 +188,19 @@ def link_near_copies(
     nothing. A row with a null id is linked like others but never names a component.
     """
     checkpoint_root(docs.sparkSession)
+    with release_shuffles(docs.sparkSession):
+        described, groups = _described_groups(docs, similarity, shingle, id_col, text_col)
+    rows = described.select("id", "n_shingles", "name").join(groups, "name", "left").withColumn(
+        "component", F.coalesce("component", "name")
+    )
+    smallest = rows.groupBy("component").agg(F.min("id").alias("smallest"))
+    return rows.join(smallest, "component", "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.coalesce("smallest", "id").alias("component_id")
+    )
+
+
+def _described_groups(docs: DataFrame, similarity: float, shingle: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The checkpointed ``id``, ``n_shingles`` and set ``name`` of each row, and the ``component`` of linked names."""
     layout = plan_layout(docs, text_col)
     dealt = deal(docs, layout, id_col, text_col)
 
@@ -189,8 +214,8 @@ def link_near_copies(
         codes, owner, need = signatures(sets, similarity)
         distinct, place, n = np.unique(codes, return_inverse=True, return_counts=True)
         passed = maybe_repeated(distinct, n > 1, answers, layout.slices)[place]
-        passed = with_company(owner, need, passed)
-        codes, owner = codes[passed].view(np.int64), owner[passed]
+        kept = telling_parts(codes, owner, need, passed)
+        codes, owner = codes[kept].view(np.int64), owner[kept]
         order = np.argsort(owner, kind="stable")
         cuts = np.searchsorted(owner[order], np.arange(len(sets.first) + 1))
         parts, items = [None] * len(table), [None] * len(table)
@@ -239,14 +264,7 @@ def link_near_copies(
     items = described.where("items is not null").groupBy("name").agg(F.first("items").alias("items"))
     edges = tasks.join(items, "name").groupBy("pivot", "low", "high").applyInArrow(join, "a long, b long")
 
-    groups = connected_components(edges).toDF("name", "component")
-    rows = described.select("id", "n_shingles", "name").join(groups, "name", "left").withColumn(
-        "component", F.coalesce("component", "name")
-    )
-    smallest = rows.groupBy("component").agg(F.min("id").alias("smallest"))
-    return rows.join(smallest, "component", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("smallest", "id").alias("component_id")
-    )
+    return described, connected_components(edges).toDF("name", "component")
 
 
 def keep_one_of_each(
