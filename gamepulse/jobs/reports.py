@@ -165,18 +165,19 @@ def revenue_per_1k_users(spark, export_dir):
 
 
 # --- Installs and churn ------------------------------------------------------
+# ``start`` and ``end`` are the first and last install day that a report covers.
 
 
 def read_install_reports(spark, export_dir):
     return _reports(spark, export_dir)
 
 
-def normalise_installs(spark, export_dir):
-    return installs.normalise_installs(_reports(spark, export_dir))
+def normalise_installs(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return installs.normalise_installs(_reports(spark, export_dir), start, end)
 
 
-def dedupe_installs(spark, export_dir):
-    return chains.installs_table(_reports(spark, export_dir))
+def dedupe_installs(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return chains.installs_table(_reports(spark, export_dir), start, end)
 
 
 def user_rollup(spark, export_dir):
@@ -203,137 +204,137 @@ def player_summaries(spark, export_dir):
     return churn.player_summaries(_kept(spark, export_dir))
 
 
-def matched_players(spark, export_dir):
-    return chains.matched_players(_ev(spark, export_dir), _reports(spark, export_dir))
+def matched_players(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return chains.matched_players(_ev(spark, export_dir), _reports(spark, export_dir), start, end)
 
 
-def publish_players(spark, export_dir):
-    return chains.published_players(_ev(spark, export_dir), _reports(spark, export_dir))
+def publish_players(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return chains.published_players(_ev(spark, export_dir), _reports(spark, export_dir), start, end)
 
 
-def _installs_and_matched(spark, export_dir):
+def _installs_and_matched(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
     """The installs table and the matched players built on that same table."""
-    installs_df = chains.installs_table(_reports(spark, export_dir))
+    installs_df = chains.installs_table(_reports(spark, export_dir), start, end)
     summaries = churn.player_summaries(_kept(spark, export_dir))
     return installs_df, churn.matched_players(summaries, installs_df)
 
 
-def match_summary(spark, export_dir):
-    installs_df, matched = _installs_and_matched(spark, export_dir)
-    return churn.match_summary(installs_df, matched, DEFAULT_START, DEFAULT_END)
+def match_summary(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    installs_df, matched = _installs_and_matched(spark, export_dir, start, end)
+    return churn.match_summary(installs_df, matched, start, end)
 
 
-def audit_players(spark, export_dir):
-    installs_df, matched = _installs_and_matched(spark, export_dir)
-    meta = churn.match_summary(installs_df, matched, DEFAULT_START, DEFAULT_END)
+def audit_players(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    installs_df, matched = _installs_and_matched(spark, export_dir, start, end)
+    meta = churn.match_summary(installs_df, matched, start, end)
     return churn.audit_players(churn.publish_players(matched), meta)
 
 
-def select_players(spark, export_dir):
-    return churn_reports.select_players(publish_players(spark, export_dir))
+def select_players(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=DEFAULT_START, end=DEFAULT_END):
+    return churn_reports.select_players(publish_players(spark, export_dir, start, end), campaign, start, end)
 
 
-def churn_overview(spark, export_dir):
-    return churn_reports.churn_overview(select_players(spark, export_dir))
+def churn_overview(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=DEFAULT_START, end=DEFAULT_END):
+    return churn_reports.churn_overview(select_players(spark, export_dir, campaign, start, end))
 
 
-def playtime_histogram(spark, export_dir):
-    return churn_reports.playtime_histogram(select_players(spark, export_dir))
+def playtime_histogram(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=DEFAULT_START, end=DEFAULT_END):
+    return churn_reports.playtime_histogram(select_players(spark, export_dir, campaign, start, end))
 
 
-def level_survival(spark, export_dir):
-    return churn_reports.level_survival(select_players(spark, export_dir))
+def level_survival(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=DEFAULT_START, end=DEFAULT_END):
+    return churn_reports.level_survival(select_players(spark, export_dir, campaign, start, end))
 
 
-def quest_funnel(spark, export_dir):
-    return churn_reports.quest_funnel(select_players(spark, export_dir))
+def quest_funnel(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=DEFAULT_START, end=DEFAULT_END):
+    return churn_reports.quest_funnel(select_players(spark, export_dir, campaign, start, end))
 
 
-def last_event_distribution(spark, export_dir):
-    return churn_reports.last_event_distribution(select_players(spark, export_dir))
+def last_event_distribution(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=DEFAULT_START, end=DEFAULT_END):
+    return churn_reports.last_event_distribution(select_players(spark, export_dir, campaign, start, end))
 
 
-def campaign_churn_report(spark, export_dir):
-    return churn_reports.campaign_churn_report(publish_players(spark, export_dir))
+def campaign_churn_report(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return churn_reports.campaign_churn_report(publish_players(spark, export_dir, start, end))
 
 
 # --- Campaign reports --------------------------------------------------------
 
 
-def _campaign(spark, export_dir):
-    return chains.campaign_inputs(_ev(spark, export_dir), _reports(spark, export_dir))
+def _campaign(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return chains.campaign_inputs(_ev(spark, export_dir), _reports(spark, export_dir), start, end)
 
 
-def install_attributes(spark, export_dir):
-    return _campaign(spark, export_dir)[1]
+def install_attributes(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return _campaign(spark, export_dir, start, end)[1]
 
 
-def install_activity_days(spark, export_dir):
-    kept, _, device_map, _ = _campaign(spark, export_dir)
+def install_activity_days(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    kept, _, device_map, _ = _campaign(spark, export_dir, start, end)
     return cp.install_activity_days(kept, device_map)
 
 
-def campaign_ltv(spark, export_dir):
-    kept, attrs, device_map, last = _campaign(spark, export_dir)
+def campaign_ltv(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    kept, attrs, device_map, last = _campaign(spark, export_dir, start, end)
     return cp.campaign_ltv(kept, attrs, device_map, last)
 
 
-def campaign_retention(spark, export_dir):
-    kept, attrs, device_map, last = _campaign(spark, export_dir)
+def campaign_retention(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    kept, attrs, device_map, last = _campaign(spark, export_dir, start, end)
     return cp.campaign_retention(attrs, cp.install_activity_days(kept, device_map), last)
 
 
-def campaign_ltv_curve(spark, export_dir):
+def campaign_ltv_curve(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
     """Cumulative revenue per install by campaign for every offset 0..20."""
-    kept, attrs, device_map, last = _campaign(spark, export_dir)
+    kept, attrs, device_map, last = _campaign(spark, export_dir, start, end)
     return cp.campaign_ltv(kept, attrs, device_map, last, cp.CURVE_DAYS)
 
 
-def country_retention(spark, export_dir):
-    kept, attrs, device_map, last = _campaign(spark, export_dir)
+def country_retention(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    kept, attrs, device_map, last = _campaign(spark, export_dir, start, end)
     return cp.country_retention(attrs, cp.install_activity_days(kept, device_map), last)
 
 
-def retention_grid(spark, export_dir):
-    kept, attrs, device_map, last = _campaign(spark, export_dir)
+def retention_grid(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    kept, attrs, device_map, last = _campaign(spark, export_dir, start, end)
     return cp.retention_grid(attrs, cp.install_activity_days(kept, device_map), last)
 
 
-def retention_wilson(spark, export_dir):
-    return cp.with_wilson(retention_grid(spark, export_dir))
+def retention_wilson(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return cp.with_wilson(retention_grid(spark, export_dir, start, end))
 
 
-def pooled_retention(spark, export_dir):
-    return cp.pooled_retention(retention_grid(spark, export_dir))
+def pooled_retention(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return cp.pooled_retention(retention_grid(spark, export_dir, start, end))
 
 
-def monetisation(spark, export_dir):
-    kept, attrs, device_map, _ = _campaign(spark, export_dir)
+def monetisation(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    kept, attrs, device_map, _ = _campaign(spark, export_dir, start, end)
     return cp.monetisation(kept, attrs, device_map)
 
 
-def second_purchase_rate(spark, export_dir):
-    kept, attrs, device_map, _ = _campaign(spark, export_dir)
+def second_purchase_rate(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    kept, attrs, device_map, _ = _campaign(spark, export_dir, start, end)
     return cp.second_purchase_rate(kept, attrs, device_map)
 
 
-def purchase_ladder(spark, export_dir):
-    kept, attrs, device_map, _ = _campaign(spark, export_dir)
+def purchase_ladder(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    kept, attrs, device_map, _ = _campaign(spark, export_dir, start, end)
     return cp.purchase_ladder(kept, attrs, device_map)
 
 
-def iap_purchase_extract(spark, export_dir):
-    kept, _, device_map, _ = _campaign(spark, export_dir)
+def iap_purchase_extract(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    kept, _, device_map, _ = _campaign(spark, export_dir, start, end)
     return cp.iap_purchase_extract(kept, device_map)
 
 
-def campaign_summary(spark, export_dir):
+def campaign_summary(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
     ev = _ev(spark, export_dir)
     reports = _reports(spark, export_dir)
-    kept, attrs, device_map, last = chains.campaign_inputs(ev, reports)
+    kept, attrs, device_map, last = chains.campaign_inputs(ev, reports, start, end)
     return cp.campaign_summary(
-        chains.installs_table(reports),
-        chains.matched_players(ev, reports),
+        chains.installs_table(reports, start, end),
+        chains.matched_players(ev, reports, start, end),
         cp.campaign_retention(attrs, cp.install_activity_days(kept, device_map), last),
         cp.campaign_ltv(kept, attrs, device_map, last),
         cp.monetisation(kept, attrs, device_map),
@@ -351,8 +352,8 @@ def approx_dau_by_version(spark, export_dir):
     return approx.approx_dau_by_version(_ev(spark, export_dir))
 
 
-def approx_playtime_quantiles(spark, export_dir):
-    return approx.approx_playtime_quantiles(publish_players(spark, export_dir))
+def approx_playtime_quantiles(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return approx.approx_playtime_quantiles(publish_players(spark, export_dir, start, end))
 
 
 def approx_top_countries(spark, export_dir):
@@ -371,11 +372,11 @@ def device_identity_clusters(spark, export_dir):
     return identity.device_identity_clusters(_kept(spark, export_dir))
 
 
-def churn_propensity(spark, export_dir):
+def churn_propensity(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
     """Score the held-out installs and write the scores under the shared
     checkpoint folder; returns the written scores."""
     ev = _ev(spark, export_dir)
-    matched = chains.matched_players(ev, _reports(spark, export_dir))
+    matched = chains.matched_players(ev, _reports(spark, export_dir), start, end)
     path = f"{scratch_dir(spark, 'churn_propensity')}/scores"
     propensity.churn_propensity(drop_clock_skew(ev), matched).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -12,8 +12,11 @@ MAX_ROWS_LIMIT = 1_000_000
 
 _LEADING = re.compile(r"^\s*(?:(?:--[^\n]*\n)|(?:/\*.*?\*/)|\s)*", re.S)
 _READ_ONLY_START = ("select", "with", "values", "table", "from")
-# Physical operators that write or change state; a query plan has none.
-_WRITE_NODES = ("Command", "InsertInto", "WriteFiles", "AppendData", "OverwriteBy")
+# Physical operators that write or change state; a query plan has none. A plan's line
+# opens with the operator's name, so that texts within a query are not taken for one.
+_WRITE_NODE = re.compile(r"^[\s:|+*-]*(?:\(\d+\)\s*)?(?:Execute\s+)?\w*(?:Command|InsertInto|WriteFiles|AppendData|OverwriteBy)", re.M)
+# Functions that call any Java method, and the clause that can spell their names in parts.
+_OPEN_CALL = re.compile(r"\b(?:reflect|try_reflect|java_method|identifier)`?\s*(?:\(|/\*|--)", re.I)
 
 
 class NotReadOnly(ValueError):
@@ -22,14 +25,15 @@ class NotReadOnly(ValueError):
 
 def check_read_only(spark: SparkSession, sql: str) -> None:
     """Refuse anything but a single query: the text must open with a query
-    keyword, and the plan Spark makes for it (``EXPLAIN`` plans without
-    running) must contain no writing or command node."""
+    keyword and call no Java methods, and the plan Spark makes for it (``EXPLAIN``
+    plans without running) must contain no writing or command node."""
     body = _LEADING.sub("", sql)
     first = body.split(None, 1)[0].lower() if body.split() else ""
     if first not in _READ_ONLY_START:
         raise NotReadOnly(f"only queries are allowed, got {first!r}")
-    plan = spark.sql(f"EXPLAIN {sql}").first()[0]
-    if any(node in plan for node in _WRITE_NODES):
+    if _OPEN_CALL.search(sql):
+        raise NotReadOnly("calls of Java methods and computed names are not allowed")
+    if _WRITE_NODE.search(spark.sql(f"EXPLAIN {sql}").first()[0]):
         raise NotReadOnly("the statement plans a write or a command")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gamepulse.operators import churn, kpi, retention
 from gamepulse.operators.installs import DEFAULT_END, DEFAULT_START
 from gamepulse.plans import chains
+from gamepulse.plans.storage import scratch_dir
 from gamepulse.sinks.report_files import write_json
 from gamepulse.sources.events import export_window
 
@@ -58,27 +59,32 @@ def kpi_refresh(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFra
 
 
 class AuditFailed(RuntimeError):
-    """The published player table failed a check; nothing should be shipped."""
+    """The player table failed a check and was not published."""
 
 
 def churn_refresh(spark: SparkSession, events: DataFrame, reports: DataFrame, out_dir: str,
                   start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Installs and events to the anonymous player table, its meta row and
-    the audit, written under ``out_dir``. Fails when the audit fails.
-    Returns the published table as written; no identifier leaves the job."""
+    the audit, written under ``out_dir``. Returns the published table as
+    written; no identifier leaves the job.
+
+    The table is written below the shared checkpoint folder and audited there first. When the
+    audit fails, only its result is written, and the players published before stay."""
+    staged_path = f"{scratch_dir(spark, 'churn_refresh_staged')}/players"
     installs = chains.installs_table(reports, start, end)
     matched = chains.matched_players(events, reports, start, end)
-    players = churn.publish_players(matched)
-    players_path = f"{out_dir}/players"
-    players.orderBy("install_date", "campaign").write.mode("overwrite").parquet(players_path)
-    published = spark.read.parquet(players_path)
-    meta = churn.match_summary(installs, published, start, end)
-    meta_path = f"{out_dir}/meta"
-    meta.write.mode("overwrite").parquet(meta_path)
-    audit = churn.audit_players(published, spark.read.parquet(meta_path))
+    churn.publish_players(matched).write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    meta = churn.match_summary(installs, staged, start, end).checkpoint()
     audit_path = f"{out_dir}/audit"
-    audit.write.mode("overwrite").parquet(audit_path)
+    churn.audit_players(staged, meta).write.mode("overwrite").parquet(audit_path)
     result = spark.read.parquet(audit_path).first()
     if not result["passed"]:
         raise AuditFailed(f"player table failed its audit: {result.asDict()}")
-    return published
+    players_path = f"{out_dir}/players"
+    # The row's place splits days on which one campaign has very many installs.
+    order = ["install_date", "campaign", "_place"]
+    placed = staged.withColumn("_place", F.monotonically_increasing_id())
+    placed.orderBy(*order).drop("_place").write.mode("overwrite").parquet(players_path)
+    meta.write.mode("overwrite").parquet(f"{out_dir}/meta")
+    return spark.read.parquet(players_path)

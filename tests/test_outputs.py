@@ -9,9 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from gamepulse.jobs import outputs
+from gamepulse.jobs import outputs, reports
 from gamepulse.operators import identity, kpi
-from gamepulse.plans import adhoc, incremental, ingest, materialize
+from gamepulse.plans import adhoc, incremental, ingest, materialize, refresh
 from gamepulse.plans.chains import installs_table
 from gamepulse.sinks.report_files import read_csv_lines, write_csv, write_json
 from gamepulse.sources.events import drop_clock_skew
@@ -33,13 +33,39 @@ def test_adhoc_guard_and_cap(spark, small_dir):
     assert rows.count() == 5 and truncated
     rows, truncated = adhoc.adhoc_query(spark, "SELECT count(*) AS n FROM game_events", tables, max_rows=5)
     assert rows.count() == 1 and not truncated
-    for bad in ("DROP VIEW game_events", "CREATE TABLE t AS SELECT 1", "INSERT INTO t SELECT 1"):
+    named = "SELECT count(*) AS n FROM game_events WHERE event_name = 'CommandCenter' OR event_name = 'reflect'"
+    assert adhoc.adhoc_query(spark, named, tables)[0].first()["n"] == 0
+    call = "('java.lang.System', 'lineSeparator')"
+    calls = [f"SELECT {name}{call}" for name in ("reflect", "`Reflect` ", "java_method/* */", "identifier('ref' || 'lect')")]
+    write = "FROM (SELECT 1 AS a) INSERT OVERWRITE DIRECTORY '/nowhere' USING parquet SELECT a"
+    for bad in ("DROP VIEW game_events", "CREATE TABLE t AS SELECT 1", "INSERT INTO t SELECT 1", write, *calls):
         with pytest.raises(adhoc.NotReadOnly):
             adhoc.adhoc_query(spark, bad, tables)
     with pytest.raises(ValueError):
         adhoc.adhoc_query(spark, "SELECT 1", tables, max_rows=0)
 
 
+def test_failed_audit_keeps_the_players_published_before(spark, small_dir, monkeypatch):
+    x, out = Export(spark, small_dir), _tmp()
+    before = refresh.churn_refresh(spark, x.events(), x.install_reports(), out).count()
+    assert before > 0
+    real = refresh.churn.audit_players
+    monkeypatch.setattr(refresh.churn, "audit_players", lambda *a: real(*a).withColumn("passed", F.lit(False)))
+    with pytest.raises(refresh.AuditFailed):
+        refresh.churn_refresh(spark, x.events().limit(0), x.install_reports(), out)
+    assert spark.read.parquet(f"{out}/players").count() == before
+    assert not spark.read.parquet(f"{out}/audit").first()["passed"]
+
+
+def test_reports_take_an_install_range(spark, small_dir):
+    found = sorted(r.install_date for r in reports.dedupe_installs(spark, small_dir).collect())
+    day = found[-1]
+    late = reports.dedupe_installs(spark, small_dir, day, day).collect()
+    assert late and {r.install_date for r in late} == {day} != set(found)
+    nobody = reports.select_players(spark, small_dir, start=day + dt.timedelta(1), end=day + dt.timedelta(9))
+    assert nobody.count() == 0
+
+
 def test_materialize_reuse_force_and_truncation(spark, small_dir):
     ev = Export(spark, small_dir).events()
     store = _tmp()
