@@ -1,8 +1,11 @@
 """Jobs that write tables: refreshes, ingestion, exports, saved results.
 
-Each takes a session and an export folder, writes below the cluster's
-shared checkpoint folder (``spark.checkpoint.dir``) and returns the rows its
-report promises, read back from what it wrote.
+Each takes a session and an export folder and returns the rows its report
+promises, read back from what it wrote. ``out_dir`` names the folder to write
+below; a rerun with the same one replaces the earlier output. Without it, the
+job writes to a new folder below the cluster's shared checkpoint folder
+(``spark.checkpoint.dir``). ``start`` and ``end`` are the first and last
+install day that a job covers.
 """
 
 from __future__ import annotations
@@ -12,13 +15,15 @@ from pyspark.sql import functions as F
 
 from gamepulse import __version__
 from gamepulse.operators import kpi
+from gamepulse.operators.installs import DEFAULT_END, DEFAULT_START
 from gamepulse.plans import adhoc, ingest, materialize, refresh
 from gamepulse.plans.chains import installs_table, published_players
-from gamepulse.plans.storage import key_bucket, scratch_dir, upsert
+from gamepulse.plans.storage import append_batch, scratch_dir
 from gamepulse.session import checkpoint_root
 from gamepulse.sinks.report_files import read_csv_lines, write_csv, write_json
 from gamepulse.sources.events import export_window
 from gamepulse.sources.export import Export
+from gamepulse.streaming.jobs import read_installs
 
 # A read-only question an analyst asks of the export: events and devices per
 # event name.
@@ -28,14 +33,16 @@ FROM game_events GROUP BY event_name
 """
 
 
-def kpi_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
+def kpi_refresh(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
     x = Export(spark, export_dir)
-    return refresh.kpi_refresh(spark, x.events(), scratch_dir(spark, "kpi_refresh"))
+    return refresh.kpi_refresh(spark, x.events(), out_dir or scratch_dir(spark, "kpi_refresh"))
 
 
-def churn_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
+def churn_refresh(spark: SparkSession, export_dir: str, out_dir: str | None = None,
+                  start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     x = Export(spark, export_dir)
-    return refresh.churn_refresh(spark, x.events(), x.install_reports(), scratch_dir(spark, "churn_refresh"))
+    out = out_dir or scratch_dir(spark, "churn_refresh")
+    return refresh.churn_refresh(spark, x.events(), x.install_reports(), out, start, end)
 
 
 def materialize_result(spark: SparkSession, export_dir: str, force: bool = False) -> DataFrame:
@@ -70,9 +77,9 @@ def adhoc_query(spark: SparkSession, export_dir: str, sql: str = SAMPLE_QUESTION
     return adhoc.with_truncated_flag(rows, truncated)
 
 
-def write_report_json(spark: SparkSession, export_dir: str) -> DataFrame:
+def write_report_json(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write daily KPIs as JSON records and read them back."""
-    path = f"{scratch_dir(spark, 'report_json')}/daily"
+    path = f"{out_dir or scratch_dir(spark, 'report_json')}/daily"
     report = kpi.daily_kpis(Export(spark, export_dir).events())
     write_json(report, path)
     schema = ("d string, dau bigint, new_users bigint, sessions bigint, iaa_rev double, iap_rev double, "
@@ -80,65 +87,66 @@ def write_report_json(spark: SparkSession, export_dir: str) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def write_report_csv(spark: SparkSession, export_dir: str) -> DataFrame:
+def write_report_csv(spark: SparkSession, export_dir: str, out_dir: str | None = None,
+                     start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Export the published players as CSV and read its lines back."""
     x = Export(spark, export_dir)
-    path = f"{scratch_dir(spark, 'report_csv')}/players"
-    write_csv(published_players(x.events(), x.install_reports()), path)
+    path = f"{out_dir or scratch_dir(spark, 'report_csv')}/players"
+    write_csv(published_players(x.events(), x.install_reports(), start, end), path)
     return read_csv_lines(spark, path)
 
 
-def ingest_events(spark: SparkSession, export_dir: str) -> DataFrame:
-    out = scratch_dir(spark, "ingest")
+def ingest_events(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or scratch_dir(spark, "ingest")
     events = Export(spark, export_dir).events()
     return ingest.ingest_events(spark, events, f"{out}/events", f"{out}/quarantine")
 
 
-def merge_install_reports(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Upsert the paid report, then the organic report, into an installs
+def merge_install_reports(spark: SparkSession, export_dir: str, out_dir: str | None = None,
+                          start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Bring the paid report, then the organic report, into an installs
     table, as two downloads arriving one after the other."""
     x = Export(spark, export_dir)
-    table = f"{scratch_dir(spark, 'installs')}/installs"
+    table = f"{out_dir or scratch_dir(spark, 'installs')}/installs"
     reports = x.install_reports()
-    for origin in ("paid", "organic"):
-        batch = reports.where(F.col("origin") == origin)
-        apply_install_batch(spark, batch, table)
-    return spark.read.parquet(table).select("af_id", "install_date", "campaign")
+    for number, origin in enumerate(("paid", "organic")):
+        apply_install_batch(reports.where(F.col("origin") == origin), table, number, start, end)
+    return read_installs(spark, table)
 
 
-def apply_install_batch(spark: SparkSession, batch: DataFrame, table: str, buckets: int = 16) -> None:
-    """Upsert one batch of report rows: the batch's winner per id replaces
-    the stored row; rerunning a batch leaves the table unchanged."""
-    winners = installs_table(batch).withColumn("bucket", key_bucket("af_id", buckets))
-    upsert(spark, winners, table, ["af_id"], "bucket")
+def apply_install_batch(rows: DataFrame, table: str, batch: int, start=DEFAULT_START, end=DEFAULT_END) -> None:
+    """Store one batch of report rows under its number: its winner per id replaces that of
+    lower-numbered batches, and running the batch again leaves the table unchanged."""
+    append_batch(installs_table(rows, start, end), table, batch)
 
 
-
-def publish_players(spark: SparkSession, export_dir: str) -> DataFrame:
+def publish_players(spark: SparkSession, export_dir: str, out_dir: str | None = None,
+                    start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Write the anonymous player table, ordered by install date and
     campaign, and return it as written."""
     x = Export(spark, export_dir)
-    path = f"{scratch_dir(spark, 'players')}/players"
-    players = published_players(x.events(), x.install_reports())
-    players.orderBy("install_date", "campaign").write.mode("overwrite").parquet(path)
+    path = f"{out_dir or scratch_dir(spark, 'players')}/players"
+    refresh.write_players(published_players(x.events(), x.install_reports(), start, end), path)
     return spark.read.parquet(path)
 
 
-def iap_purchase_extract(spark: SparkSession, export_dir: str) -> DataFrame:
+def iap_purchase_extract(spark: SparkSession, export_dir: str, out_dir: str | None = None,
+                         start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Write the anonymous purchase extract of matched installs and return it."""
     from gamepulse.operators.campaigns import iap_purchase_extract as extract
     from gamepulse.plans.chains import campaign_inputs
 
     x = Export(spark, export_dir)
-    kept, _, device_map, _ = campaign_inputs(x.events(), x.install_reports())
-    path = f"{scratch_dir(spark, 'purchases')}/purchases"
+    kept, _, device_map, _ = campaign_inputs(x.events(), x.install_reports(), start, end)
+    path = f"{out_dir or scratch_dir(spark, 'purchases')}/purchases"
     extract(kept, device_map).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def daily_user_facts(spark: SparkSession, export_dir: str) -> DataFrame:
+def daily_user_facts(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the user-day fact table partitioned by day and return it."""
-    path = f"{scratch_dir(spark, 'user_day_facts')}/facts"
+    path = f"{out_dir or scratch_dir(spark, 'user_day_facts')}/facts"
     facts = kpi.daily_user_facts(Export(spark, export_dir).events())
-    facts.write.mode("overwrite").partitionBy("d").parquet(path)
+    # Rows of a day go to few tasks, a large day to several, so that files stay few and even.
+    facts.hint("rebalance", "d").write.mode("overwrite").partitionBy("d").parquet(path)
     return spark.read.parquet(path).select(*facts.columns)

@@ -43,16 +43,15 @@ def device_links(kept: DataFrame) -> DataFrame:
     )
 
 
-def install_links(kept: DataFrame, installs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(attributes, device map)`` of the matched installs.
+def install_links(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(attributes, device map)`` of the matched installs, from the devices of
+    ``device_links`` joined with their installs.
 
     Attributes: one row per install with at least one linked device, with
     campaign, install date, country of the earliest event over its devices
     (ties to the smaller country, null last) and the number of devices.
-    Device map: ``user_pseudo_id`` to the attributes of its install. Both
-    derive from one device-level table, so Spark reuses its shuffle.
+    Device map: ``user_pseudo_id`` to the attributes of its install.
     """
-    links = device_links(kept).join(installs, "af_id")
     attrs = links.groupBy("af_id", "install_date", "campaign").agg(
         F.count(F.lit(1)).alias("devices"), F.min("_first").alias("_first")
     ).select(
@@ -66,11 +65,6 @@ def install_links(kept: DataFrame, installs: DataFrame) -> tuple[DataFrame, Data
     return attrs, device_map
 
 
-def install_attributes(kept: DataFrame, installs: DataFrame) -> DataFrame:
-    """Each matched install with campaign, install date, country and devices."""
-    return install_links(kept, installs)[0]
-
-
 def _device_days(kept: DataFrame) -> DataFrame:
     """Per device and shard day: exact revenue of the day."""
     return (
@@ -116,11 +110,16 @@ def _with_horizons(attrs: DataFrame, last: DataFrame, days) -> DataFrame:
 
 def campaign_ltv(kept: DataFrame, attrs: DataFrame, device_map: DataFrame, last: DataFrame, days=LTV_DAYS) -> DataFrame:
     """Per campaign and horizon N: mature installs, their revenue at ages
-    0..N and revenue per install. Not rounded."""
-    mature = _with_horizons(attrs, last, days)
-    sizes = mature.groupBy("campaign", "day").agg(F.count(F.lit(1)).alias("installs"))
+    0..N and revenue per install. Not rounded. Installs and revenue are added
+    up per install date and age before the horizons multiply the rows."""
+    cohorts = attrs.groupBy("campaign", "install_date").agg(F.count(F.lit(1)).alias("n"))
+    sizes = _with_horizons(cohorts, last, days).groupBy("campaign", "day").agg(F.sum("n").alias("installs"))
     revenue = (
-        install_days(kept, device_map)
+        _device_days(kept)
+        .join(device_map, "user_pseudo_id")
+        .groupBy("campaign", "install_date", F.datediff("day", "install_date").alias("age"))
+        .agg(F.sum("rev").alias("rev"))
+        .where(F.col("age") >= 0)
         .crossJoin(F.broadcast(last))
         .select("campaign", "install_date", "age", "rev", "last", F.explode(F.array(*[F.lit(n) for n in days])).alias("day"))
         .where((F.col("age") <= F.col("day")) & _mature(F.col("last")))

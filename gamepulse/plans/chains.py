@@ -1,6 +1,6 @@
 """The report chains shared by several jobs, assembled lazily from tables.
 
-Each returns DataFrames only; nothing is collected. A job that reads one of
+Each returns DataFrames; nothing is collected. A job that reads one of
 these several times lets Spark reuse the shuffle outputs of the common plan.
 """
 
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.operators import churn, installs
+from gamepulse.operators.campaigns import device_links, install_links
 from gamepulse.operators.installs import DEFAULT_END, DEFAULT_START
+from gamepulse.session import checkpoint_root
 from gamepulse.sources.events import drop_clock_skew, export_window
 
 
@@ -36,9 +38,10 @@ def last_day(events: DataFrame) -> DataFrame:
 
 def campaign_inputs(events: DataFrame, reports: DataFrame, start=DEFAULT_START, end=DEFAULT_END):
     """``(kept events, install attributes, device map, last day)`` for the
-    campaign reports."""
-    from gamepulse.operators.campaigns import install_links
-
+    campaign reports. The matched devices are written to the checkpoint folder,
+    so however often a report uses them, the events' user properties are read once."""
+    checkpoint_root(events.sparkSession)
     kept = drop_clock_skew(events)
-    attrs, device_map = install_links(kept, installs_table(reports, start, end))
+    links = device_links(kept).join(installs_table(reports, start, end), "af_id").checkpoint()
+    attrs, device_map = install_links(links)
     return kept, attrs, device_map, last_day(events)

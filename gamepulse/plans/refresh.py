@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gamepulse.operators import churn, kpi, retention
 from gamepulse.operators.installs import DEFAULT_END, DEFAULT_START
 from gamepulse.plans import chains
-from gamepulse.plans.storage import scratch_dir
+from gamepulse.plans.storage import scratch_dir, with_place
 from gamepulse.sinks.report_files import write_json
 from gamepulse.sources.events import export_window
 
@@ -58,6 +58,13 @@ def kpi_refresh(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFra
     return spark.createDataFrame(rows, "report string, row_count bigint, lo date, hi date")
 
 
+def write_players(players: DataFrame, path: str) -> None:
+    """Write players ordered by install date and campaign. The row's place splits days on
+    which one campaign has very many installs, so no task gets all of them."""
+    placed = with_place(players, "_place")
+    placed.orderBy("install_date", "campaign", "_place").drop("_place").write.mode("overwrite").parquet(path)
+
+
 class AuditFailed(RuntimeError):
     """The player table failed a check and was not published."""
 
@@ -82,9 +89,6 @@ def churn_refresh(spark: SparkSession, events: DataFrame, reports: DataFrame, ou
     if not result["passed"]:
         raise AuditFailed(f"player table failed its audit: {result.asDict()}")
     players_path = f"{out_dir}/players"
-    # The row's place splits days on which one campaign has very many installs.
-    order = ["install_date", "campaign", "_place"]
-    placed = staged.withColumn("_place", F.monotonically_increasing_id())
-    placed.orderBy(*order).drop("_place").write.mode("overwrite").parquet(players_path)
+    write_players(staged, players_path)
     meta.write.mode("overwrite").parquet(f"{out_dir}/meta")
     return spark.read.parquet(players_path)

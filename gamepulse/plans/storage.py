@@ -1,5 +1,5 @@
-"""Table maintenance on plain Parquet folders: upsert by key and scratch
-locations under the shared checkpoint folder."""
+"""Tables on plain Parquet folders: replaced partitions, keyed tables that grow by
+batches, and scratch locations under the shared checkpoint folder."""
 
 from __future__ import annotations
 
@@ -35,30 +35,31 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
-def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition_col) -> None:
-    """Rows of ``updates`` replace stored rows with the same ``keys``; other
-    rows stay. Only partitions touched by the updates are rewritten;
-    ``partition_col`` is one column name or a list of them.
-
-    ``updates`` must hold one row per key and the complete new value of each
-    row, so applying the same updates twice gives the same table. The merged
-    partitions are checkpointed to cut their lineage from the files they
-    replace.
-    """
-    parts = [partition_col] if isinstance(partition_col, str) else list(partition_col)
-    checkpoint_root(spark)
-    if not table_exists(spark, path):
-        overwrite_partitions(updates, path, parts)
-        return
-    stored = spark.read.schema(updates.schema).parquet(path)
-    touched = updates.select(*parts).distinct()
-    kept = stored.join(touched, parts, "left_semi").join(
-        updates.select(*keys), keys, "left_anti"
-    )
-    merged = kept.unionByName(updates).checkpoint(eager=True)
-    overwrite_partitions(merged, path, parts)
+def with_place(df: DataFrame, name: str) -> DataFrame:
+    """Adds a different number to every row, to split large groups of equal rows in a sorted
+    write. The rows are checkpointed first, so a repeated task gives them the same numbers."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint().withColumn(name, F.monotonically_increasing_id())
+
+
+def append_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Write ``rows`` as one batch of a keyed table: one row per key, each the key's complete
+    new value. Only the batch's own folder is written, so a run that stops half-way leaves the
+    rows of all other batches in place, and running the batch again replaces what it wrote."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+
+
+def newest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current rows of a keyed table: for each key, its row of the highest batch."""
+    table = spark.read.parquet(path)
+    values = [c for c in table.columns if c not in (*keys, "batch")]
+    newest = F.max_by(F.struct(*values), "batch").alias("_row")
+    return table.groupBy(*keys).agg(newest).select(*keys, "_row.*")
+
 
+def compact(spark: SparkSession, path: str, keys: list[str], compacted_path: str) -> None:
+    """Copy the current rows of a keyed table into a new table, as a batch before all others.
 
-def key_bucket(col: str, buckets: int) -> F.Column:
-    """Stable hash bucket of a key column, to partition a keyed table."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+    Run it while no job writes to the table, then let the jobs go on with the new one: a batch
+    that they repeat still counts as newer than the copied rows."""
+    newest_rows(spark, path, keys).write.parquet(f"{compacted_path}/batch=-1")

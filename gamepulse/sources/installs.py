@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.schemas import INSTALL_REPORT_SCHEMA
@@ -27,8 +27,9 @@ def read_install_csv(spark: SparkSession, path: str) -> DataFrame:
     """A report as downloaded: headed UTF-8 CSV, optional BOM, every column text.
 
     Header names vary between exports, so each field takes the first
-    non-empty value among its aliases. ``row_no`` is the line's position in
-    its file (``multiLine`` keeps each file in one split, so the order within
+    non-empty value among its aliases. ``row_no`` numbers the lines of all
+    files in the order of file names, then of lines, so a later file's rows
+    are newer (``multiLine`` keeps each file in one split, so the order within
     a file is the file order).
     """
     raw = (
@@ -49,15 +50,13 @@ def read_install_csv(spark: SparkSession, path: str) -> DataFrame:
     ordered = raw.select(
         F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"), *fields
     )
-    return ordered.select(
-        F.row_number().over(_file_order()).cast("bigint").alias("row_no"), *HEADER_ALIASES.keys()
+    # One row per file: its first position, and how many lines the files before it hold.
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = ordered.groupBy("_file").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines")).select(
+        "_file", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before")
     )
-
-
-def _file_order():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("_file").orderBy("_pos")
+    row_no = F.col("_before") + F.col("_pos") - F.col("_first") + 1
+    return ordered.join(files, "_file").select(row_no.alias("row_no"), *HEADER_ALIASES.keys())
 
 
 def union_install_reports(paid: DataFrame, organic: DataFrame) -> DataFrame:

@@ -11,16 +11,15 @@ from gamepulse.operators.installs import DEFAULT_END, DEFAULT_START, normalise_i
 from gamepulse.operators.kpi import _user_day_facts_exact, ad_funnel_counts, daily_kpis_from_facts
 from gamepulse.plans.incremental import device_partials, inactivity_from_state
 from gamepulse.plans.ingest import split_rows
-from gamepulse.plans.storage import key_bucket, upsert
+from gamepulse.plans.storage import append_batch, newest_rows
 from gamepulse.schemas import EVENT_SCHEMA, INSTALL_REPORT_SCHEMA
 from gamepulse.sources.installs import union_install_reports
 
-# Hash buckets of keyed tables that are not partitioned by day.
-KEY_BUCKETS = 16
-
-# Hash buckets within each day of the user-day fact table: a late row then
-# rewrites a quarter of its day rather than the whole day.
-FACT_BUCKETS = 4
+# What identifies a row of each table that the streams keep current.
+FACT_KEYS = ["user_pseudo_id", "d"]
+FUNNEL_KEYS = ["d", "ad_type"]
+DEVICE_KEYS = ["user_pseudo_id", "ts_day", "at_midnight"]
+INSTALL_KEYS = ["af_id"]
 
 
 def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,9 +53,10 @@ def stream_ingest_events(stream: DataFrame, table_dir: str, quarantine_dir: str,
     return [q_good, q_bad]
 
 
-def _upserting(path: str, keys: list[str], partition_col: str):
+def _appending(path: str):
+    """Each micro-batch writes the rows that it changed, and nothing else."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, path, keys, partition_col)
+        append_batch(batch, path, batch_id)
 
     return apply
 
@@ -65,16 +65,14 @@ def stream_user_day_facts(stream: DataFrame, facts_dir: str, checkpoint_dir: str
                           available_now: bool = True) -> StreamingQuery:
     """Keep the user-day fact table current. Late rows update their own
     shard day whenever they arrive, so there is no watermark."""
-    facts = _user_day_facts_exact(stream).withColumn("bucket", key_bucket("user_pseudo_id", FACT_BUCKETS))
-    writer = facts.writeStream.outputMode("update").foreachBatch(
-        _upserting(facts_dir, ["user_pseudo_id", "d"], ["d", "bucket"])
-    )
+    facts = _user_day_facts_exact(stream)
+    writer = facts.writeStream.outputMode("update").foreachBatch(_appending(facts_dir))
     return _start(writer, checkpoint_dir, available_now)
 
 
 def daily_kpis_from_store(spark: SparkSession, facts_dir: str) -> DataFrame:
     """Daily KPIs, exact distinct counts included, from the stored facts."""
-    return daily_kpis_from_facts(spark.read.parquet(facts_dir).drop("bucket")).orderBy("d")
+    return daily_kpis_from_facts(newest_rows(spark, facts_dir, FACT_KEYS)).orderBy("d")
 
 
 def stream_ad_funnel(stream: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -82,24 +80,25 @@ def stream_ad_funnel(stream: DataFrame, table_dir: str, checkpoint_dir: str,
     """Keep the per-day, per-ad-type request, fill and show counts current."""
     counts = ad_funnel_counts(stream)
     return _start(
-        counts.writeStream.outputMode("update").foreachBatch(_upserting(table_dir, ["d", "ad_type"], "d")),
-        checkpoint_dir, available_now,
+        counts.writeStream.outputMode("update").foreachBatch(_appending(table_dir)), checkpoint_dir, available_now
     )
 
 
+def read_ad_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
+    return newest_rows(spark, table_dir, FUNNEL_KEYS).select("d", "ad_type", "requests", "fills", "shows")
+
+
 def stream_device_state(stream: DataFrame, state_dir: str, checkpoint_dir: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep per-device, per-clock-day partial churn state current."""
-    partials = device_partials(stream).withColumn("bucket", key_bucket("user_pseudo_id", KEY_BUCKETS))
-    keys = ["user_pseudo_id", "ts_day", "at_midnight"]
+    partials = device_partials(stream)
     return _start(
-        partials.writeStream.outputMode("update").foreachBatch(_upserting(state_dir, keys, "bucket")),
-        checkpoint_dir, available_now,
+        partials.writeStream.outputMode("update").foreachBatch(_appending(state_dir)), checkpoint_dir, available_now
     )
 
 
 def inactivity_from_store(spark: SparkSession, state_dir: str) -> DataFrame:
-    return inactivity_from_state(spark.read.parquet(state_dir))
+    return inactivity_from_state(newest_rows(spark, state_dir, DEVICE_KEYS))
 
 
 def install_report_stream(spark: SparkSession, paid_dir: str, organic_dir: str) -> DataFrame:
@@ -112,7 +111,7 @@ def install_report_stream(spark: SparkSession, paid_dir: str, organic_dir: str)
 def stream_installs(reports: DataFrame, table_dir: str, checkpoint_dir: str, start=DEFAULT_START,
                     end=DEFAULT_END, available_now: bool = True) -> StreamingQuery:
     """Keep one install per attribution id current: each id's winner under
-    the "last valid report row" rule is recomputed from state and upserted."""
+    the "last valid report row" rule is recomputed from state and stored as its newest row."""
     winners = (
         normalise_installs(reports, start, end)
         .groupBy("af_id")
@@ -121,14 +120,12 @@ def stream_installs(reports: DataFrame, table_dir: str, checkpoint_dir: str, sta
             "af_id",
             F.col("_w.install_date").alias("install_date"),
             F.col("_w.campaign").alias("campaign"),
-            key_bucket("af_id", KEY_BUCKETS).alias("bucket"),
         )
     )
     return _start(
-        winners.writeStream.outputMode("update").foreachBatch(_upserting(table_dir, ["af_id"], "bucket")),
-        checkpoint_dir, available_now,
+        winners.writeStream.outputMode("update").foreachBatch(_appending(table_dir)), checkpoint_dir, available_now
     )
 
 
 def read_installs(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("af_id", "install_date", "campaign")
+    return newest_rows(spark, table_dir, INSTALL_KEYS).select("af_id", "install_date", "campaign")

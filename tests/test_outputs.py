@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.jobs import outputs, reports
 from gamepulse.operators import identity, kpi
-from gamepulse.plans import adhoc, incremental, ingest, materialize, refresh
+from gamepulse.plans import adhoc, incremental, ingest, materialize, refresh, storage
 from gamepulse.plans.chains import installs_table
 from gamepulse.sinks.report_files import read_csv_lines, write_csv, write_json
 from gamepulse.sources.events import drop_clock_skew
@@ -111,10 +111,28 @@ def test_install_upsert_is_idempotent(spark, mid_dir):
     x = Export(spark, mid_dir)
     reports = x.install_reports()
     table = f"{_tmp()}/installs"
-    for origin in ("paid", "paid", "organic", "organic"):
-        outputs.apply_install_batch(spark, reports.where(F.col("origin") == origin), table)
-    got = spark.read.parquet(table).select("af_id", "install_date", "campaign")
-    assert rows_of(got) == rows_of(installs_table(reports))
+    for batch, origin in ((0, "paid"), (0, "paid"), (1, "organic"), (1, "organic")):
+        outputs.apply_install_batch(reports.where(F.col("origin") == origin), table, batch)
+    assert rows_of(streaming.read_installs(spark, table)) == rows_of(installs_table(reports))
+
+
+def test_keyed_table_survives_a_stopped_batch_and_compaction(spark):
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "k string, v int")
+
+    table, compacted = f"{_tmp()}/t", f"{_tmp()}/t"
+    storage.append_batch(rows(("a", 1), (None, 1)), table, 0)
+    storage.append_batch(rows(("a", 2), ("b", 2)), table, 1)
+    with pytest.raises(Exception, match="made up"):
+        failing = rows(("a", 3)).withColumn("v", F.raise_error(F.lit("made up")).cast("int"))
+        storage.append_batch(failing, table, 2)
+    assert rows_of(storage.newest_rows(spark, table, ["k"])) == rows_of(rows(("a", 2), ("b", 2), (None, 1)))
+    storage.append_batch(rows(("a", None)), table, 2)
+    want = rows_of(rows(("a", None), ("b", 2), (None, 1)))
+    assert rows_of(storage.newest_rows(spark, table, ["k"])) == want
+    storage.compact(spark, table, ["k"], compacted)
+    storage.append_batch(rows(("a", None)), compacted, 2)
+    assert rows_of(storage.newest_rows(spark, compacted, ["k"])) == want
 
 
 def _shards(ev):
@@ -237,6 +255,29 @@ def test_install_csv_reader(spark):
     assert rows[1].appsflyer_id == "" and rows[2].campaign == ""
 
 
+def test_rows_of_later_csv_files_are_newer(spark):
+    from gamepulse.sources.installs import read_install_csv
+
+    # Made-up downloads: the larger first day has more lines than the second.
+    folder = _tmp()
+    for day, ids in (("2025-09-01", ["a", "b", "c"]), ("2025-09-02", ["a", "d"]), ("2025-09-03", [])):
+        with open(os.path.join(folder, f"{day}.csv"), "w", encoding="utf-8") as fh:
+            fh.write("appsflyer_id,install_time\n" + "".join(f"{i},{day}\n" for i in ids))
+    rows = read_install_csv(spark, folder).orderBy("row_no").collect()
+    assert [(r.row_no, r.appsflyer_id, r.install_time[-1]) for r in rows] == [
+        (1, "a", "1"), (2, "b", "1"), (3, "c", "1"), (4, "a", "2"), (5, "d", "2")
+    ]
+
+
+def test_refresh_into_one_folder_replaces_its_tables(spark, small_dir):
+    out = _tmp()
+    first = rows_of(outputs.kpi_refresh(spark, small_dir, out))
+    assert rows_of(outputs.kpi_refresh(spark, small_dir, out)) == first
+    daily = spark.read.parquet(f"{out}/tables/daily")
+    assert rows_of(daily) == rows_of(reports.daily_kpis(spark, small_dir))
+    assert sorted(os.listdir(f"{out}/tables")) == sorted(refresh.KPI_REPORTS)
+
+
 def test_results_do_not_depend_on_session_zone(spark, small_dir):
     from gamepulse.operators.quality import event_log_audit
 
@@ -381,5 +422,5 @@ def test_streaming_ad_funnel_equals_batch(spark, odd_dir):
     run()
     land(shards[0::2], "b")
     run()
-    got = spark.read.parquet(f"{root}/funnel").select("d", "ad_type", "requests", "fills", "shows")
+    got = streaming.read_ad_funnel(spark, f"{root}/funnel")
     assert rows_of(got) == rows_of(kpi.ad_funnel(ev))
