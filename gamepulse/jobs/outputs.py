@@ -10,19 +10,25 @@ install day that a job covers.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse import __version__
-from gamepulse.operators import kpi
+from gamepulse.functions.metrics import event_date_as_date
+from gamepulse.operators import campaigns, erasure, kpi, pages
+from gamepulse.operators.campaigns import RETENTION_DAYS, install_activity_days
 from gamepulse.operators.installs import DEFAULT_END, DEFAULT_START
 from gamepulse.plans import adhoc, ingest, materialize, refresh
-from gamepulse.plans.chains import installs_table, published_players
+from gamepulse.plans.chains import campaign_inputs, installs_table, published_players
 from gamepulse.plans.storage import append_batch, scratch_dir
 from gamepulse.session import checkpoint_root
 from gamepulse.sinks.report_files import read_csv_lines, write_csv, write_json
 from gamepulse.sources.events import export_window
 from gamepulse.sources.export import Export
+from gamepulse.sources.installs import read_install_csv, read_install_table, union_install_reports
 from gamepulse.streaming.jobs import read_installs
 
 # A read-only question an analyst asks of the export: events and devices per
@@ -133,13 +139,10 @@ def publish_players(spark: SparkSession, export_dir: str, out_dir: str | None =
 def iap_purchase_extract(spark: SparkSession, export_dir: str, out_dir: str | None = None,
                          start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Write the anonymous purchase extract of matched installs and return it."""
-    from gamepulse.operators.campaigns import iap_purchase_extract as extract
-    from gamepulse.plans.chains import campaign_inputs
-
     x = Export(spark, export_dir)
     kept, _, device_map, _ = campaign_inputs(x.events(), x.install_reports(), start, end)
     path = f"{out_dir or scratch_dir(spark, 'purchases')}/purchases"
-    extract(kept, device_map).write.mode("overwrite").parquet(path)
+    campaigns.iap_purchase_extract(kept, device_map).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -150,3 +153,69 @@ def daily_user_facts(spark: SparkSession, export_dir: str, out_dir: str | None =
     # Rows of a day go to few tasks, a large day to several, so that files stay few and even.
     facts.hint("rebalance", "d").write.mode("overwrite").partitionBy("d").parquet(path)
     return spark.read.parquet(path).select(*facts.columns)
+
+
+def retention_page(spark: SparkSession, export_dir: str, out_dir: str | None = None, days=RETENTION_DAYS,
+                   start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Write the retention page for every install date, country and campaign."""
+    x = Export(spark, export_dir)
+    kept, attrs, device_map, _ = campaign_inputs(x.events(), x.install_reports(), start, end)
+    path = f"{out_dir or scratch_dir(spark, 'retention_page')}/retention_page"
+    activity = install_activity_days(kept, device_map)
+    pages.retention_page(attrs, activity, export_window(x.events()), days).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def purchase_page(spark: SparkSession, export_dir: str, out_dir: str | None = None,
+                  start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Write the purchase page for every country and campaign."""
+    x = Export(spark, export_dir)
+    kept, attrs, device_map, _ = campaign_inputs(x.events(), x.install_reports(), start, end)
+    path = f"{out_dir or scratch_dir(spark, 'purchase_page')}/purchase_page"
+    pages.purchase_page(kept, attrs, device_map).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def churn_page(events: DataFrame, paid_csv: str, organic_csv: str, out_dir: str | None = None,
+               start=DEFAULT_START, end=None, lo=None, hi=None) -> DataFrame:
+    """Write the churn page from install reports as downloaded (CSV files, later names newer).
+
+    Installs from ``start`` to ``end`` count, by default up to the day before the last
+    event day; the page shows those from ``lo`` to ``hi``. The players behind it are
+    audited first and stay below the checkpoint folder."""
+    spark = events.sparkSession
+    end = end or export_window(events).first()["hi"] - dt.timedelta(days=1)
+    reports = union_install_reports(read_install_csv(spark, paid_csv), read_install_csv(spark, organic_csv))
+    players = refresh.churn_refresh(spark, events, reports, scratch_dir(spark, "churn_page_players"), start, end)
+    shown = players.where(F.col("install_date").between(F.lit(lo or start), F.lit(hi or end)))
+    path = f"{out_dir or scratch_dir(spark, 'churn_page')}/churn_page"
+    pages.churn_page(shown).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def erase_players(spark: SparkSession, export_dir: str, requested: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write the export's three tables without the players of the ``requested`` ids (column
+    ``af_id``), and a receipt of rows before and rows erased per table and day, which it returns."""
+    x = Export(spark, export_dir)
+    out = out_dir or scratch_dir(spark, "erase_players")
+    stores = {
+        "game_events": (x.events(), event_date_as_date()),
+        "paid_installs": (read_install_table(spark, x.path("paid_installs")), F.lit(None).cast("date")),
+        "organic_installs": (read_install_table(spark, x.path("organic_installs")), F.lit(None).cast("date")),
+    }
+    devices, ids = erasure.erased_nodes(x.events(), requested)
+    counts = []
+    for store, (before, day) in stores.items():
+        kept = (erasure.events_without(before, devices, ids) if store == "game_events"
+                else erasure.reports_without(before, ids))
+        kept.write.mode("overwrite").parquet(f"{out}/{store}.parquet")
+        after = spark.read.schema(before.schema).parquet(f"{out}/{store}.parquet")
+        for rows, sign in ((before, 1), (after, -1)):
+            counts.append(rows.groupBy(F.lit(store).alias("store"), day.alias("day")).agg(
+                F.count(F.lit(1)).alias("n")).withColumn("sign", F.lit(sign)))
+    receipt = reduce(DataFrame.unionByName, counts).groupBy("store", "day").agg(
+        F.sum(F.when(F.col("sign") == 1, F.col("n"))).alias("rows_before"),
+        F.sum(F.col("n") * F.col("sign")).alias("rows_erased"),
+    )
+    receipt.write.mode("overwrite").parquet(f"{out}/receipt")
+    return spark.read.parquet(f"{out}/receipt")

@@ -70,6 +70,14 @@ def session_depth(spark, export_dir):
     return kpi.session_depth(_ev(spark, export_dir))
 
 
+def release_health(spark, export_dir):
+    return kpi.release_health(_ev(spark, export_dir))
+
+
+def player_sessions(spark, export_dir):
+    return kpi.player_sessions(_kept(spark, export_dir))
+
+
 def ad_revenue_by_placement(spark, export_dir):
     return kpi.ad_revenue_by_placement(_ev(spark, export_dir))
 

@@ -232,7 +232,7 @@ def _filter(attrs: DataFrame, country, campaign) -> DataFrame:
     return attrs
 
 
-def _per_install_purchases(kept: DataFrame, device_map: DataFrame) -> DataFrame:
+def per_install_purchases(kept: DataFrame, device_map: DataFrame) -> DataFrame:
     return install_purchases(kept, device_map).groupBy("af_id").agg(
         F.count(F.lit(1)).alias("buys"),
         F.sum(F.coalesce(F.col("event_value_in_usd"), F.lit(0.0)).cast(MONEY_DECIMAL)).alias("usd"),
@@ -244,7 +244,7 @@ def monetisation(kept: DataFrame, attrs: DataFrame, device_map: DataFrame,
     """Per campaign: installs, payers, purchase revenue, ARPU, ARPPU and payer
     conversion percent. Not rounded."""
     attrs = _filter(attrs, country, campaign)
-    per = attrs.join(_per_install_purchases(kept, device_map), "af_id", "left")
+    per = attrs.join(per_install_purchases(kept, device_map), "af_id", "left")
     agg = per.groupBy("campaign").agg(
         F.count(F.lit(1)).alias("installs"),
         F.count_if(F.col("buys") >= 1).alias("payers"),
@@ -266,7 +266,7 @@ def second_purchase_rate(kept: DataFrame, attrs: DataFrame, device_map: DataFram
     """Per campaign with payers: payers, payers with two or more purchases,
     and their percent. Not rounded."""
     attrs = _filter(attrs, country, campaign)
-    per = _per_install_purchases(kept, device_map).join(attrs.select("af_id", "campaign"), "af_id")
+    per = per_install_purchases(kept, device_map).join(attrs.select("af_id", "campaign"), "af_id")
     return per.groupBy("campaign").agg(
         F.count(F.lit(1)).alias("payers"), F.count_if(F.col("buys") >= 2).alias("repeat_payers")
     ).select(
