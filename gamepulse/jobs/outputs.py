@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse import __version__
 from gamepulse.functions.metrics import event_date_as_date
 from gamepulse.operators import campaigns, erasure, kpi, pages
 from gamepulse.operators.campaigns import RETENTION_DAYS, install_activity_days
@@ -58,7 +57,7 @@ def materialize_result(spark: SparkSession, export_dir: str, force: bool = False
     events = x.events()
     window = tuple(export_window(events).first())
     key = materialize.fingerprint(
-        f"gamepulse {__version__} {kpi.daily_kpis.__module__}.{kpi.daily_kpis.__qualname__}",
+        f"{kpi.daily_kpis.__module__}.{kpi.daily_kpis.__qualname__} {materialize.code_version()}",
         window,
         materialize.input_version(spark, x.path("game_events")),
     )

@@ -16,9 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.functions.metrics import MONEY_DECIMAL, event_revenue, is_custom_event
+from gamepulse.functions.metrics import MONEY_DECIMAL, event_revenue, is_custom_event, strip_unicode
 from gamepulse.functions.params import param_num_lenient, param_str, user_property_num, user_property_str
-from gamepulse.functions.metrics import strip_unicode
+from gamepulse.operators.churn import MICROS_PER_HOUR
 from gamepulse.session import checkpoint_root
 
 EARLY_HOURS = 48
@@ -67,29 +67,54 @@ def early_features(kept: DataFrame, matched: DataFrame, hours: int = EARLY_HOURS
     ).join(matched.select("af_id"), "af_id")
     starts = devices.groupBy("af_id").agg(F.min("_first").alias("start_ts"))
     device_map = devices.select("user_pseudo_id", "af_id").join(starts, "af_id")
-    limit_us = hours * 3_600_000_000
     name = F.col("event_name")
-    early = kept.join(device_map, "user_pseudo_id").where(
-        ts.between(F.col("start_ts"), F.col("start_ts") + F.lit(limit_us))
+    # Events meet the devices as a few numbers each, without their parameter lists.
+    events = kept.select(
+        "user_pseudo_id",
+        "event_name",
+        "event_timestamp",
+        F.when(name == "user_engagement", param_num_lenient("engagement_time_msec")).alias("ms"),
+        F.when(name == "level_start", param_num_lenient("level")).alias("level"),
+        event_revenue().cast(MONEY_DECIMAL).alias("revenue"),
+        ((name == "earn") & (param_str("position") == "main_quest")).alias("claim"),
+        user_property_num("online_time").alias("online"),
     )
-    return early.groupBy("af_id").agg(
-        F.count(F.lit(1)).cast("double").alias("events"),
+    early = events.join(device_map, "user_pseudo_id").where(
+        ts.between(F.col("start_ts"), F.col("start_ts") + F.lit(hours * MICROS_PER_HOUR))
+    )
+    # One row per install, event name and hour, so distinct names and hours are counted on few rows.
+    cells = early.groupBy("af_id", "event_name", F.floor(ts / F.lit(MICROS_PER_HOUR)).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("ms").alias("ms"),
+        F.max("level").alias("level"),
+        F.sum("revenue").alias("revenue"),
+        F.count_if("claim").alias("claims"),
+        F.max("online").alias("online"),
+        F.min(ts).alias("first"),
+        F.max(ts).alias("last"),
+    )
+
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("double")
+
+    return cells.groupBy("af_id").agg(
+        F.sum("n").cast("double").alias("events"),
         F.count_distinct(name).cast("double").alias("event_names"),
-        F.count_if(name == "session_start").cast("double").alias("sessions"),
-        (F.coalesce(F.sum(F.when(name == "user_engagement", param_num_lenient("engagement_time_msec"))), F.lit(0.0)) / 60000.0).alias("engagement_min"),
-        F.count_if(name == "level_start").cast("double").alias("levels_started"),
-        F.coalesce(F.max(F.when(name == "level_start", param_num_lenient("level"))), F.lit(0.0)).alias("max_level"),
-        F.count_if(name == "level_win").cast("double").alias("level_wins"),
-        F.count_if(name == "level_lose").cast("double").alias("level_losses"),
-        F.count_if(name == "ad_impression_MAX").cast("double").alias("ad_impressions"),
-        F.count_if(name == "in_app_purchase").cast("double").alias("purchases"),
-        F.sum(event_revenue().cast(MONEY_DECIMAL)).cast("double").alias("revenue"),
-        F.count_if((name == "earn") & (param_str("position") == "main_quest")).cast("double").alias("quest_claims"),
-        F.count_distinct(F.floor(ts / F.lit(3_600_000_000))).cast("double").alias("active_hours"),
-        F.count_if(is_custom_event(name)).cast("double").alias("custom_events"),
-        F.coalesce(F.max(user_property_num("online_time")), F.lit(0.0)).alias("max_online_time"),
-        ((F.max(ts) - F.min(ts)) / F.lit(3_600_000_000.0)).alias("span_hours"),
-        (F.min(ts) / F.lit(86_400_000_000.0)).alias("start_day"),
+        rows_where(name == "session_start").alias("sessions"),
+        (F.coalesce(F.sum("ms"), F.lit(0.0)) / 60000.0).alias("engagement_min"),
+        rows_where(name == "level_start").alias("levels_started"),
+        F.coalesce(F.max("level"), F.lit(0.0)).alias("max_level"),
+        rows_where(name == "level_win").alias("level_wins"),
+        rows_where(name == "level_lose").alias("level_losses"),
+        rows_where(name == "ad_impression_MAX").alias("ad_impressions"),
+        rows_where(name == "in_app_purchase").alias("purchases"),
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.sum("claims").cast("double").alias("quest_claims"),
+        F.count_distinct("hour").cast("double").alias("active_hours"),
+        rows_where(is_custom_event(name)).alias("custom_events"),
+        F.coalesce(F.max("online"), F.lit(0.0)).alias("max_online_time"),
+        ((F.max("last") - F.min("first")) / F.lit(float(MICROS_PER_HOUR))).alias("span_hours"),
+        (F.min("first") / F.lit(86_400_000_000.0)).alias("start_day"),
     )
 
 

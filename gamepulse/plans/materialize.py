@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import json
 import uuid
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,16 +24,30 @@ def fingerprint(definition: str, window: tuple, input_version: str) -> str:
     return hashlib.sha256(payload.encode("utf-8")).hexdigest()
 
 
+def code_version(package: str = "gamepulse") -> str:
+    """Digest of the package's source text: a saved result is computed anew after any change
+    to the code, as a report's definition spreads over several modules."""
+    digest = hashlib.sha256()
+    folders = [files(package)]
+    while folders:
+        for entry in sorted(folders.pop().iterdir(), key=lambda e: e.name):
+            if entry.is_dir():
+                folders.append(entry)
+            elif entry.name.endswith(".py"):
+                digest.update(entry.name.encode("utf-8") + entry.read_bytes())
+    return digest.hexdigest()
+
+
 def input_version(spark: SparkSession, path: str) -> str:
     """Version of an input folder or file: paths, sizes and modification
     times of its files, read from the file system listing only."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
+    listing = fs.listFiles(hpath, True)
     parts = []
-    while files.hasNext():
-        st = files.next()
+    while listing.hasNext():
+        st = listing.next()
         parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(parts)).encode("utf-8")).hexdigest()
 

@@ -87,6 +87,18 @@ def test_materialize_reuse_force_and_truncation(spark, small_dir):
         materialize.materialize(spark, "daily", report, "k3", store, truncated=True)
 
 
+def test_code_version_follows_the_source(tmp_path, monkeypatch):
+    module = tmp_path / "made_up_reports" / "kpi"
+    module.mkdir(parents=True)
+    (tmp_path / "made_up_reports" / "__init__.py").write_text("")
+    (module / "daily.py").write_text("users = 1")
+    monkeypatch.syspath_prepend(str(tmp_path))
+    before = materialize.code_version("made_up_reports")
+    assert materialize.code_version("made_up_reports") == before
+    (module / "daily.py").write_text("users = 2")
+    assert materialize.code_version("made_up_reports") != before
+
+
 def test_ingest_quarantines_and_reruns(spark):
     # Made-up rows: one with an unreadable day, one without a device id.
     rows = [
