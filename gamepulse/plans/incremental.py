@@ -36,9 +36,10 @@ def daily_kpis_run(spark: SparkSession, batch: DataFrame, batch_id: int, store_d
     replace the daily rows of every day the batch touched."""
     facts_dir = f"{store_dir}/user_day_facts"
     partials = _user_day_facts_exact(batch).withColumn("batch", F.lit(batch_id))
-    overwrite_partitions(partials, facts_dir, ["d", "batch"])
-    touched = partials.select("d").distinct()
-    facts = spark.read.parquet(facts_dir).join(touched, "d", "left_semi")
+    overwrite_partitions(partials.hint("rebalance", "d"), facts_dir, ["d", "batch"])
+    # The batch's days, a short list, so that only their partitions are read.
+    touched = [r.d for r in batch.select(event_date_as_date().alias("d")).distinct().collect()]
+    facts = spark.read.parquet(facts_dir).where(F.col("d").isin(touched))
     merged = facts.groupBy("user_pseudo_id", "d").agg(
         F.sum("events").alias("events"),
         F.max("first_open").alias("first_open"),
