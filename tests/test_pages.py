@@ -1,11 +1,11 @@
-"""Dashboard pages, play sessions, builds and deletion requests on small made-up exports."""
+"""Campaign values, dashboard pages, play sessions, builds and deletion requests on small made-up exports."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 from gamepulse.jobs import outputs
-from gamepulse.operators import churn_reports, erasure, kpi, pages
+from gamepulse.operators import campaigns, churn_reports, erasure, kpi, pages
 from tests.builders import day_ts, event, events_df, report_df
 from tests.conftest import rows_of
 
@@ -31,6 +31,23 @@ def test_retention_page(spark):
     assert all(r.lower <= r.p <= r.upper for r in page)
 
 
+def test_campaign_ltv(spark):
+    events = events_df(spark, [
+        event("ad_impression_MAX", "u1", "2025-09-01", params_=[("value", 0.5)]),
+        event("in_app_purchase", "u1", "2025-09-02", usd=2.0),
+        event("in_app_purchase", "u3", "2025-09-01", usd=9.0),  # before the install
+        event("in_app_purchase", "u3", "2025-09-03", usd=1.0),
+    ])
+    attrs = _attrs(spark)
+    devices = spark.createDataFrame([("u1", "a"), ("u3", "c")], "user_pseudo_id string, af_id string")
+    last = spark.createDataFrame([(dt.date(2025, 9, 4),)], "last date")
+    ltv = campaigns.campaign_ltv(events, attrs, devices.join(attrs, "af_id"), last, days=(0, 1, 3))
+    assert rows_of(ltv) == [
+        ("X", 0, 3, 0.5, round(0.5 / 3, 6)), ("X", 1, 3, 2.5, round(2.5 / 3, 6)), ("X", 3, 1, 0.0, 0.0),
+        ("Y", 0, 1, 0.0, 0.0), ("Y", 1, 1, 1.0, 1.0),
+    ]
+
+
 def test_purchase_page(spark):
     events = events_df(spark, [
         event("in_app_purchase", "u1", "2025-09-02", 10, usd=4.0),
