@@ -1,9 +1,10 @@
 """Licence notices in texts, found by their rarest words.
 
-Each notice is a template of words. Its rarest word in the corpus is its anchor: where a
-text has the anchor, the template is laid over the text so that the anchors meet, and
-the other words are compared by relative position. A notice counts when enough of its
-words are in place and its key phrase is there word for word.
+Each notice is a template of words with a key phrase, whose rarest word in the corpus is
+the anchor: where a text has the anchor, the key phrase must be there word for word. The
+template's other words are looked for before and after it, in order; words may be missing
+or added in between. A notice counts when enough of its words are there, and the first
+number after the key phrase is the one of its version.
 """
 
 from __future__ import annotations
@@ -33,15 +34,19 @@ NOTICES = (
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 )
-#: Share of a notice's words that must be in place.
+#: Share of a notice's words that must be found.
 COVERAGE = 0.8
+#: How many places missing and added words may shift a word of a notice.
+SHIFT = 4
 
 
 class _Template(NamedTuple):
     label: str
-    words: np.ndarray
-    anchor: int  # place of the rarest word
-    key: slice  # place of the words that must all be there
+    key: np.ndarray  # words that must all be there
+    anchor: int  # place of the rarest word in the key
+    before: np.ndarray  # other words, from the key outwards
+    after: np.ndarray
+    version: np.ndarray  # the first number after the key, if any
     phrase: bool
 
 
@@ -49,6 +54,9 @@ def _hashes(text: str) -> np.ndarray:
     return hash_words(split_words(pa.array([text]), ALPHANUMERIC))
 
 
+_DIGITS = _hashes("0 1 2 3 4 5 6 7 8 9")
+
+
 def _vocabulary() -> np.ndarray:
     return np.unique(np.concatenate([_hashes(t) for _, t, *_ in PHRASES + NOTICES]))
 
@@ -86,22 +94,42 @@ def _templates(frequency: dict[int, int]) -> list[_Template]:
         begin = next(i for i in range(len(words)) if np.array_equal(words[i : i + len(inner)], inner))
         # The anchor is looked for in the key phrase, because other words may be missing.
         rarest = min(range(len(inner)), key=lambda i: frequency.get(int(inner[i]), 0))
-        out.append(_Template(label, words, begin + rarest, slice(begin, begin + len(inner)), not key))
+        after = words[begin + len(inner) :]
+        out.append(_Template(label, inner, rarest, words[:begin][::-1], after, after[np.isin(after, _DIGITS)][:1], not key))
     return out
 
 
+def _beside(hashes: np.ndarray, bounds: np.ndarray, begin: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The words at some steps from each of ``begin``; 0 outside its text."""
+    doc = np.searchsorted(bounds, begin, "right")[:, None]
+    at = begin[:, None] + steps
+    inside = (at >= bounds[doc - 1]) & (at < bounds[doc])
+    return np.where(inside, hashes[np.where(inside, at, 0)], np.uint64(0))
+
+
+def _in_order(words: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How many of ``wanted`` each row of words has in order, at most :data:`SHIFT` from their places."""
+    most = np.zeros((len(words), words.shape[1] + 1), int)
+    for k, word in enumerate(wanted):
+        near = slice(max(0, k - SHIFT), k + SHIFT + 1)
+        longer = most[:, :-1][:, near] + (words[:, near] == word)
+        most[:, 1:][:, near] = np.maximum(most[:, 1:][:, near], longer)
+        np.maximum.accumulate(most, axis=1, out=most)
+    return most[:, -1]
+
+
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence phrases and notices of each text.
 
     Words are runs of digits, letters a-z (A-Z are lower-cased) and non-ASCII characters.
     Returns one row per input row: ``id_col``, ``n_words``, ``starts`` (first words of all
     places of :data:`PHRASES`, in order), ``phrases`` (their labels), ``labels`` (theirs and
-    those of :data:`NOTICES`, sorted) and ``score``, the largest share of a template found in
-    place (0 if none). A null text has no words.
+    those of :data:`NOTICES`, sorted) and ``score``, the largest share of a template's words
+    found (0 if none). A null text has no words.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     templates = _templates(document_frequencies(rows.select("text")))
-    anchors = np.unique([t.words[t.anchor] for t in templates])
+    anchors = np.unique([t.key[t.anchor] for t in templates])
 
     def scan(batches):
         for batch in batches:
@@ -112,14 +140,17 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 starts, phrases, labels = ([set() for _ in range(len(piece))] for _ in range(3))
                 score = np.zeros(len(piece))
                 for t in templates:
-                    start = place[hashes[place] == t.words[t.anchor]] - t.anchor
-                    doc = np.searchsorted(words.bounds, start + t.anchor, "right") - 1
-                    at = start[:, None] + np.arange(len(t.words))
-                    inside = (at >= words.bounds[doc][:, None]) & (at < words.bounds[doc + 1][:, None])
-                    same = inside & (hashes[np.where(inside, at, 0)] == t.words)
-                    share = same.mean(1)
-                    for i in np.flatnonzero(same[:, t.key].all(1) & (share >= COVERAGE)):
-                        d = doc[i]
+                    anchor = place[hashes[place] == t.key[t.anchor]]
+                    inner = _beside(hashes, words.bounds, anchor, np.arange(len(t.key)) - t.anchor)
+                    start = anchor[(inner == t.key).all(1)] - t.anchor
+                    before = _beside(hashes, words.bounds, start, -1 - np.arange(len(t.before) + SHIFT))
+                    after = _beside(hashes, words.bounds, start, len(t.key) + np.arange(len(t.after) + SHIFT))
+                    n = len(t.key) + _in_order(before, t.before) + _in_order(after, t.after)
+                    share = n / (len(t.key) + len(t.before) + len(t.after))
+                    number = after[np.arange(len(after)), np.isin(after, _DIGITS).argmax(1)]
+                    right = np.isin(number, t.version) if len(t.version) else True
+                    for i in np.flatnonzero(right & (share >= COVERAGE)):
+                        d = np.searchsorted(words.bounds, start[i], "right") - 1
                         labels[d].add(t.label)
                         score[d] = max(score[d], share[i])
                         if t.phrase:

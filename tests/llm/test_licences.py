@@ -37,3 +37,15 @@ def test_notices_allow_changed_words_but_not_in_the_key_phrase(spark):
     rows = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.labels for r in rows] == [["apache-2.0"], ["apache-2.0"], [], ["mit"]]
     assert [round(r.score, 3) for r in rows] == [1, 0.875, 0, 1]
+
+
+def test_notices_allow_missing_and_added_words_but_no_other_version(spark):
+    texts = [
+        "Licensed under the Apache License 2.0",
+        "Licensed under the terms of the Apache License, Version 2.0",
+        "Licensed under the terms of the Apache License, Version 1.0",
+        "under the terms of the GNU General Public License version 3",
+    ]
+    rows = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == [["apache-2.0"], ["apache-2.0"], [], ["gpl", "gpl-3.0"]]
+    assert [round(r.score, 3) for r in rows] == [0.875, 1, 0, 1]
