@@ -9,6 +9,8 @@ number after the key phrase is the one of its version.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +23,34 @@ from gamepulse.llm.words import ALPHANUMERIC, hash_words, pieces, split_words
 #: Phrases whose every place is reported: label and words.
 PHRASES = (("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved"))
 
+#: Conditions of Creative Commons licences, and how they are written after "Attribution".
+_CONDITIONS = {
+    "nc": ("noncommercial", "non commercial"),
+    "nd": ("noderivatives", "noderivs", "no derivatives", "no derivs"),
+    "sa": ("sharealike", "share alike"),
+}
+
+
+def _creative_commons() -> Iterator[tuple[str, str, str]]:
+    """Notices of the licences in short and long forms.
+
+    A text under a licence with two conditions also has the label of the first one alone,
+    and that of the base licence.
+    """
+    yield "cc-by", "creative commons attribution", "attribution"
+    for conditions in (["nc"], ["nd"], ["sa"], ["nc", "nd"], ["nc", "sa"]):
+        label, short = "-".join(["cc-by", *conditions]), " ".join(["cc by", *conditions])
+        yield label, short, short
+        for names in product(*(_CONDITIONS[c] for c in conditions)):
+            long = " ".join(["attribution", *names])
+            yield label, f"creative commons {long}", long
+
+
 #: Notices: label, words, and the key phrase among them that must be there.
 NOTICES = (
+    *_creative_commons(),
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    ("cc-by-sa", "creative commons attribution sharealike", "attribution sharealike"),
     ("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose", "distribute this software"),
     ("lgpl", "gnu lesser general public license", "lesser general public license"),

@@ -49,3 +49,19 @@ def test_notices_allow_missing_and_added_words_but_no_other_version(spark):
     rows = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.labels for r in rows] == [["apache-2.0"], ["apache-2.0"], [], ["gpl", "gpl-3.0"]]
     assert [round(r.score, 3) for r in rows] == [0.875, 1, 0, 1]
+
+
+def test_creative_commons_conditions(spark):
+    texts = {
+        "Licensed under CC BY 4.0.": ["cc-by"],
+        "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
+        "CC BY-ND": ["cc-by", "cc-by-nd"],
+        "CC-BY-SA": ["cc-by", "cc-by-sa"],
+        "cc by-nc-sa 3.0": ["cc-by", "cc-by-nc", "cc-by-nc-sa"],
+        "Creative Commons Attribution 4.0": ["cc-by"],
+        "Creative Commons Attribution-ShareAlike": ["cc-by", "cc-by-sa"],
+        "Creative Commons Attribution-NonCommercial. No warranty.": ["cc-by", "cc-by-nc"],
+        "Creative Commons Attribution-Non-Commercial-NoDerivs": ["cc-by", "cc-by-nc", "cc-by-nc-nd"],
+    }
+    rows = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(texts.values())
