@@ -174,14 +174,19 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
 
 
 def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text has a language, which also fills in a missing label."""
+    """The rows of ``docs`` whose text has a language, which also fills in a missing label.
+
+    If the model has seen no language, every text with a letter stays, with its label as it is.
+    """
 
     def keep(batches):
         for batch in batches:
             for piece in pieces(batch, text_col):
-                langs = pa.array(predict(piece[text_col], model)[0] if model.families else [UNDETERMINED] * len(piece), pa.string())
+                texts = piece[text_col]
+                found = predict(texts, model)[0] if model.families else [None if x else UNDETERMINED for x in _has_letter(texts)]
+                langs = pa.array(found, pa.string())
                 place = piece.schema.get_field_index(lang_col)
                 labelled = piece.set_column(place, lang_col, pc.coalesce(piece[lang_col], langs))
-                yield from labelled.filter(pc.not_equal(langs, UNDETERMINED)).to_batches()
+                yield from labelled.filter(pc.fill_null(pc.not_equal(langs, UNDETERMINED), True)).to_batches()
 
     return docs.mapInArrow(keep, docs.schema)

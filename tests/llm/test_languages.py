@@ -24,3 +24,10 @@ def test_odd_texts_and_labels(spark):
     assert [got[i].lang_pred for i in (100, 101, 102, 103, None)] == ["und", "und", "und", "xx", "de"]
     unseen = languages.identify_languages(docs, languages.fit(docs, F.lit(False)))
     assert {(r.lang_pred, r.score) for r in unseen.collect()} == {("und", 0.0)}
+
+
+def test_texts_stay_when_no_document_has_a_label(spark):
+    rows = [(1, "the cat", None), (2, "собака", None), (3, "12 !?", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = languages.keep_identified(docs, languages.fit(docs, F.lit(True))).orderBy("doc_id").collect()
+    assert [tuple(r) for r in kept] == rows[:2]
