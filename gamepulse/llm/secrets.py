@@ -4,6 +4,10 @@ The field tags every word as the begin of a secret, inside one, or outside. It s
 word's shape (length, kinds of characters), the words and shapes next to it, and what
 kind of text it stands in. It is trained on words that the patterns mark, and then
 recognises secrets by their surroundings and shape where no pattern applies.
+
+Passwords are often shorter than the patterns ask for, or have signs at which a pattern
+stops. So the value after a credential's name is found whole from eight characters on: by
+itself if it has a digit or a sign, and if the field tags it otherwise.
 """
 
 from __future__ import annotations
@@ -21,10 +25,19 @@ from gamepulse.llm.words import SPACED, Words, hash_words, pieces, split_words,
 KINDS = ("assign", "access", "hex", "tagged")
 #: About how many texts with a pattern, and as many without one, the field is trained on.
 SAMPLE_TEXTS = 300
-#: A word shorter than this is never tagged: it has too few characters to be a secret.
+#: A word shorter than this is only tagged after a credential's name: it has too few characters to be a secret.
 LEAST_LENGTH = 12
+#: A value after a credential's name is tagged from this length on.
+LEAST_NAMED = 8
 
 _ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
+#: A value in quotes, or up to white space, a quote or a separator before the next name and "=".
+_NAMED = re.compile(
+    rb"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*(?:"([^"\s]+)"|'([^'\s]+)'|["']?((?:[^\s"',;&]|[,;&](?![\w.-]+=))+))""", re.IGNORECASE
+)
+_TELLING = re.compile(rb"[0-9!@#%^*?~+]")
+#: Characters that continue a secret where a pattern stops.
+_REST = re.compile(rb"[A-Za-z0-9!#$%*+@^_~-]+")
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _KEYWORDS = (b"passw", b"secret", b"token", b"api")
 _HEX = np.zeros(256, bool)
@@ -59,6 +72,24 @@ def pattern_spans(texts: pa.ChunkedArray) -> list[list[tuple[int, int, str]]]:
     return out
 
 
+def named_values(words: Words) -> list[list[tuple[int, int, bool]]]:
+    """Begin, end and whether it is surely secret, of each text's values after a credential's name."""
+    data = words.data.tobytes()
+    out: list[list[tuple[int, int, bool]]] = []
+    for a, b in zip(words.offsets, words.offsets[1:], strict=False):
+        text, values = data[a:b], []
+        low = text.lower()
+        for m in _NAMED.finditer(text) if any(k in low for k in _KEYWORDS) else ():
+            value = m[m.lastindex]
+            if m.lastindex == 3:
+                value = value.rstrip(b",;&)]}>")
+            if len(value) >= LEAST_NAMED:
+                begin = m.start(m.lastindex)
+                values.append((begin, begin + len(value), bool(_TELLING.search(value))))
+        out.append(values)
+    return out
+
+
 def _shape(words: Words) -> np.ndarray:
     """Length class, share of digits and kinds of characters of each word, as one number."""
     kind = _KIND[words.data]
@@ -177,7 +208,7 @@ class Field:
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Field:
-    """A field fitted on the words that the patterns mark, in a bounded sample of whole texts."""
+    """A field fitted on what the patterns mark and on sure values, in a bounded sample of whole texts."""
     rows = docs.select(
         F.col(f"`{text_col}`").alias("text"),
         F.col(f"`{text_col}`").rlike(_ANY_PATTERN).alias("has"),
@@ -196,8 +227,8 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Fi
                 if not len(words.starts):
                     continue
                 found, tags = features(words), np.zeros(len(words.starts), np.int8)
-                for i, spans in enumerate(pattern_spans(piece["text"])):
-                    for s, e, kind in spans:
+                for i, (spans, values) in enumerate(zip(pattern_spans(piece["text"]), named_values(words), strict=True)):
+                    for s, e, kind in spans + [(s, e, "tagged") for s, e, sure in values if sure]:
                         # The value is a secret, not the name before it.
                         own = np.flatnonzero(
                             (words.ends[words.bounds[i] : words.bounds[i + 1]] > e - 1 + words.offsets[i] - (0 if kind == "assign" else e - s - 1))
@@ -222,16 +253,31 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Fi
 
 
 def find_spans(texts: pa.ChunkedArray, field: Field) -> list[list[tuple[int, int, str]]]:
-    """Spans of patterns, and of tagged words that no pattern touches, by begin and kind; in bytes."""
+    """Spans of patterns, and of secrets that no pattern covers whole, by begin and kind; in bytes."""
     out = pattern_spans(texts)
     words = split_words(texts, SPACED)
+    values = named_values(words)
+
+    def add(i, found):
+        out[i] += [(s, e, "tagged") for s, e in found if not any(a <= s and e <= b for a, b, _ in out[i])]
+
+    for i, own in enumerate(values):
+        add(i, [(s, e) for s, e, sure in own if sure])
     if len(words.starts) and field.emit.any():
         tags = field.decode(features(words), words.bounds)
         for k in np.flatnonzero(tags):
             i = int(np.searchsorted(words.bounds, k, "right")) - 1
             s, e = int(words.starts[k] - words.offsets[i]), int(words.ends[k] - words.offsets[i])
-            if e - s >= LEAST_LENGTH and all(e <= a or b <= s for a, b, _ in out[i]):
-                out[i].append((s, e, "tagged"))
+            named = [(a, b) for a, b, _ in values[i] if s <= a < e]
+            touched = [(a, b) for a, b, _ in out[i] if a < e and s < b]
+            if named:
+                add(i, named)
+            elif touched:
+                word = words.data[words.starts[k] : words.ends[k]].tobytes()
+                runs = [(s + m.start(), s + m.end()) for m in _REST.finditer(word)]
+                add(i, [(c, d) for c, d in runs if any(a < d and c < b for a, b in touched)])
+            elif e - s >= LEAST_LENGTH:
+                add(i, [(s, e)])
     return [sorted(spans, key=lambda x: (x[0], KINDS.index(x[2]))) for spans in out]
 
 
@@ -247,7 +293,8 @@ def find_secrets(docs: DataFrame, field: Field, id_col: str = "doc_id", text_col
     """``id_col`` and ``spans`` for each row: begin, end (exclusive, in characters) and kind.
 
     Kinds are those of the patterns, which are reported whatever the field says, and
-    ``tagged`` for words that only the field holds to be secret. A null text has none.
+    ``tagged`` for secrets that no pattern covers whole: values after a credential's name, and
+    words that the field holds to be secret. A null text has none.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
 

@@ -56,6 +56,24 @@ def test_field_finds_what_no_pattern_covers(spark):
     assert [s.kind for s in secrets.find_secrets(odd, secrets.train(docs)).first().spans] == ["tagged"]
 
 
+def test_short_values_and_values_with_signs_are_whole(spark):
+    _, docs = documents(spark)
+    code = "0a1b2c3d4e5f60718293"
+    # Made-up credentials: shorter than the patterns ask for, or with signs at which they stop.
+    texts = {
+        "reef password = Summer24! gull": "reef password = [secret] gull",
+        '{"password":"Summer24!","user":"gull"}': '{"password":"[secret]","user":"gull"}',
+        "open(password=Summer24!, mode=1)": "open(password=[secret], mode=1)",
+        "/sail?token=Summer24&user=gull": "/sail?token=[secret]&user=gull",
+        f"token = {code}$Xy!9 gull": "[secret] gull",
+        f'token = "{code}" gull': '[secret]" gull',
+        "password = short7 gull": "password = short7 gull",
+    }
+    given = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = secrets.redact_secrets(given, secrets.train(docs)).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == list(texts.values())
+
+
 def test_decoding_is_exact():
     rng = np.random.default_rng(0)
     field = secrets.Field()
