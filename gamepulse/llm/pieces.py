@@ -5,6 +5,8 @@ found block by block: for every way a piece can reach into a block and out of it
 transfer matrix holds the best score between. Matrices of neighbouring blocks combine by
 adding and taking the maximum, which is associative, so prefixes of a long text come out
 of a scan in pairs; then every block is traced back by itself between its known ends.
+Long texts go through the scan in groups of blocks. Only the scores at the groups' begins are
+kept, from which each group's matrices are built again when it is traced back.
 
 No piece has a space after another character. So a text falls into units that begin with
 a space and have one way in and out; equal units are split once, and only stretches
@@ -25,6 +27,8 @@ from gamepulse.llm.words import BYTE_CODES, DOWN, UP, Words, hash_words, mix, te
 from gamepulse.llm.words import pieces as text_slices
 
 BLOCK = 32
+#: So many blocks have their matrices in memory at a time, which take 180 times the blocks' size.
+GROUP = 1024
 _SPACE = "▁"
 
 
@@ -152,6 +156,39 @@ def _trace(vocabulary, block, length, own, begin, end) -> np.ndarray:
     return out
 
 
+def _split_stretch(vocabulary: Vocabulary, text: np.ndarray) -> np.ndarray:
+    """The best split of a text of any length: numbers plus one where pieces begin."""
+
+    def group(begin, first):
+        """Blocks from ``begin`` on, how much text each has ahead, their matrices and the scores before them."""
+        begins = np.arange(begin, min(begin + GROUP * BLOCK, len(text)), BLOCK)
+        own = text[begin : begins[-1] + BLOCK + vocabulary.longest]
+        padded = np.append(own, np.zeros(begins[-1] + BLOCK + vocabulary.longest - begin - len(own), np.uint8))
+        block, length = padded[(begins - begin)[:, None] + np.arange(BLOCK + vocabulary.longest)], len(text) - begins
+        matrices = transfer_matrices(vocabulary, block, length)
+        return block, length, matrices, scan(first, matrices)
+
+    first = np.full(vocabulary.longest, -np.inf, np.float32)
+    first[0] = 0
+    entries = []
+    for begin in range(0, len(text), GROUP * BLOCK):
+        entries.append((begin, first))
+        last = group(begin, first)
+        first = (last[3][-1][:, None] + last[2][-1]).max(0)
+        first -= first.max()  # Only differences count, and small numbers are exact.
+    out, end = np.zeros(len(text), np.int64), 0
+    for begin, first in reversed(entries):
+        block, length, matrices, before = last or group(begin, first)
+        last = None
+        state = np.append(np.zeros(len(block), np.int64), end)
+        for b in range(len(block) - 1, -1, -1):
+            state[b] = (before[b] + matrices[b][:, state[b + 1]]).argmax()
+        found = _trace(vocabulary, block, length, BLOCK, state[:-1], BLOCK + state[1:])[:, :BLOCK].ravel()
+        out[begin : begin + len(found)] = found[: len(text) - begin]
+        end = state[0]
+    return out
+
+
 def _split_units(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece numbers of all units in order, and how many each unit has."""
     size = ends - starts
@@ -162,20 +199,7 @@ def _split_units(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, e
         block, full = data[starts[own, None] + np.arange(n)], np.full(len(own), n)
         marks[base[own, None] + np.arange(n)] = _trace(vocabulary, block, full, n, np.zeros(len(own), int), full)
     for u in np.flatnonzero(size > BLOCK):
-        blocks = -(-size[u] // BLOCK)
-        padded = np.zeros((blocks + 2) * BLOCK, np.uint8)
-        padded[: size[u]] = data[starts[u] : ends[u]]
-        begins = np.arange(blocks) * BLOCK
-        block = padded[begins[:, None] + np.arange(BLOCK + vocabulary.longest)]
-        length = size[u] - begins
-        matrices = transfer_matrices(vocabulary, block, length)
-        first = np.full(vocabulary.longest, -np.inf, np.float32)
-        first[0] = 0
-        before, state = scan(first, matrices), np.zeros(blocks + 1, np.int64)
-        for b in range(blocks - 1, 0, -1):
-            state[b] = (before[b] + matrices[b][:, state[b + 1]]).argmax()
-        found = _trace(vocabulary, block, length, BLOCK, state[:-1], BLOCK + state[1:])
-        marks[base[u] : base[u + 1]] = found[:, :BLOCK].ravel()[: size[u]]
+        marks[base[u] : base[u + 1]] = _split_stretch(vocabulary, data[starts[u] : ends[u]])
     used = np.append(0, np.cumsum(marks > 0))
     return marks[marks > 0] - 1, np.diff(used[base])
 

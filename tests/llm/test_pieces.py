@@ -1,6 +1,7 @@
 """Encoding against SentencePiece's own search over the same scores, and exact round trips."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -66,3 +67,23 @@ def test_round_trip(spark, vocabulary):
     assert sorted(((r.doc_id, r.text) for r in got), key=repr) == sorted(rows, key=repr)
     assert {r.doc_id: r.pieces for r in got if r.doc_id in (900, 901)} == {900: None, 901: []}
     assert pieces.encode_texts(docs.limit(0), vocabulary).count() == 0
+
+
+def test_long_stretches_take_little_memory(vocabulary):
+    rng = random.Random(3)
+    text = "".join(rng.choice(["the", "ing", "q", "漢", "x9", "\n"]) for _ in range(200_000))
+    tracemalloc.start()
+    numbers, _ = pieces.encode(pa.array([text]), vocabulary)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * len(text.encode())
+    assert b"".join(vocabulary.surface[i] for i in numbers)[1:].decode() == text
+
+
+def test_groups_of_blocks_do_not_change_the_split(vocabulary, monkeypatch):
+    given = pa.array(texts())
+    whole = pieces.encode(given, vocabulary)
+    monkeypatch.setattr(pieces, "GROUP", 3)
+    parts = pieces.encode(given, vocabulary)
+    assert np.array_equal(whole[1], parts[1])
+    assert abs(total(whole[0], vocabulary) - total(parts[0], vocabulary)) < 1e-2
