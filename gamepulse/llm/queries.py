@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import decontamination, language_model, languages, licences, near_copies, passages, pieces, secrets, shards, top_products
+from gamepulse.llm import decontamination, language_model, languages, licences, near_copies, passages, phrases, pieces, secrets, shards, top_products
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +100,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     encoded = pieces.encode_texts(_table(spark, folder, "documents"), vocabulary)
     decoded = pieces.decode_texts(encoded, vocabulary)
     return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("text_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of 2 to 5 words whose words attract each other most."""
+    return phrases.find_collocations(_table(spark, folder, "documents"))

@@ -118,3 +118,14 @@ def pieces(batch: pa.RecordBatch, column: str = "text", size: int = 2 << 20) ->
         end = max(begin + 1, int(np.searchsorted(ends, done + size, "right")))
         yield pa.table(batch.slice(begin, end - begin))
         begin, done = end, ends[end - 1]
+
+
+def word_array(words: Words) -> pa.LargeBinaryArray:
+    """Every word as a value of its own, for exact comparison by Arrow."""
+    inside = np.zeros(len(words.data) + 1, np.int8)
+    inside[words.starts] += 1
+    inside[words.ends] -= 1
+    ends = np.cumsum(words.ends - words.starts)
+    data = words.data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
+    offsets = pa.py_buffer(np.append(0, ends).astype(np.int64))
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words.starts), [None, offsets, pa.py_buffer(data)])
