@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import decontamination, language_model, languages, licences, near_copies, passages, phrases, pieces, secrets, shards, top_products
+from gamepulse.llm import decontamination, language_model, languages, licences, near_copies, passages, phrases, pieces, search, secrets, shards, top_products
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +105,9 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2,000 phrases of 2 to 5 words whose words attract each other most."""
     return phrases.find_collocations(_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    found = search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=50)
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
