@@ -9,7 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import decontamination, language_model, languages, licences, near_copies, passages, phrases, pieces, search, secrets, shards, top_products
+from gamepulse.llm import (
+    decontamination,
+    language_model,
+    languages,
+    licences,
+    near_copies,
+    passages,
+    personal_data,
+    phrases,
+    pieces,
+    search,
+    secrets,
+    shards,
+    top_products,
+)
+from gamepulse.llm.labelled_lines import labelled_table
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +126,18 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     found = search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=50)
     return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"), personal_data.train(labelled_table(spark)))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+
+    counts = [
+        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.PATTERN_KINDS
+    ]
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.PATTERN_KINDS))
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"))
