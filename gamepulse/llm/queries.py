@@ -6,7 +6,7 @@ Each takes a session and a folder that holds ``documents``, ``embeddings`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.llm import (
@@ -92,21 +92,22 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def _joined(spans: Column | str) -> Column:
+    """Kind, begin and end of each span as one text."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the credentials in every document."""
     docs = _table(spark, folder, "documents")
     found = secrets.find_secrets(docs, secrets.train(docs))
-
-    def count(kind):
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
-    def joined(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
-
     base = F.filter("spans", lambda s: s["kind"] != "tagged")
-    return found.select(
-        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans")
-    )
+    counts = [_count_of(kind) for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined("spans").alias("spans"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,13 +132,6 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"), personal_data.train(labelled_table(spark)))
-
-    def joined(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
-
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in personal_data.PATTERN_KINDS
-    ]
     base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.PATTERN_KINDS))
-    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    counts = [_count_of(kind) for kind in personal_data.PATTERN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined("spans").alias("spans"))
