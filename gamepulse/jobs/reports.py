@@ -6,7 +6,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamepulse.operators import approx, churn, churn_reports, derived, identity, installs, kpi, propensity, quality, retention
+from gamepulse.operators import (
+    approx,
+    churn,
+    churn_reports,
+    derived,
+    forecast,
+    identity,
+    installs,
+    kpi,
+    propensity,
+    quality,
+    retention,
+    sequences,
+    survival,
+)
 from gamepulse.operators import campaigns as cp
 from gamepulse.operators.installs import DEFAULT_END, DEFAULT_START
 from gamepulse.plans import chains
@@ -388,3 +402,26 @@ def churn_propensity(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
     path = f"{scratch_dir(spark, 'churn_propensity')}/scores"
     propensity.churn_propensity(drop_clock_skew(ev), matched).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --- Player behaviour ----------------------------------------------------------
+
+
+def ltv_forecast(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    """Expected revenue of each install up to day 14, from its first three days."""
+    kept, attrs, device_map, _ = _campaign(spark, export_dir, start, end)
+    return forecast.ltv_forecast(forecast.early_days(kept, attrs, device_map, export_window(spark, export_dir)))
+
+
+def purchase_context(spark, export_dir):
+    return sequences.purchase_context(_kept(spark, export_dir))
+
+
+def matched_ad_funnel(spark, export_dir):
+    return sequences.matched_ad_funnel(_kept(spark, export_dir))
+
+
+def time_to_churn(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+    return survival.time_to_churn(
+        survival.player_times(matched_players(spark, export_dir, start, end), export_window(spark, export_dir))
+    )
