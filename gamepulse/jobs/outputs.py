@@ -10,7 +10,6 @@ install day that a job covers.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +18,8 @@ from pyspark.sql import functions as F
 from gamepulse.functions.metrics import event_date_as_date
 from gamepulse.operators import campaigns, erasure, kpi, pages
 from gamepulse.operators.campaigns import RETENTION_DAYS, install_activity_days
-from gamepulse.operators.installs import DEFAULT_END, DEFAULT_START
 from gamepulse.plans import adhoc, ingest, materialize, refresh
-from gamepulse.plans.chains import campaign_inputs, installs_table, published_players
+from gamepulse.plans.chains import campaign_inputs, install_range, installs_table, published_players
 from gamepulse.plans.storage import append_batch, scratch_dir
 from gamepulse.session import checkpoint_root
 from gamepulse.sinks.report_files import read_csv_lines, write_csv, write_json
@@ -44,7 +42,7 @@ def kpi_refresh(spark: SparkSession, export_dir: str, out_dir: str | None = None
 
 
 def churn_refresh(spark: SparkSession, export_dir: str, out_dir: str | None = None,
-                  start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                  start=None, end=None) -> DataFrame:
     x = Export(spark, export_dir)
     out = out_dir or scratch_dir(spark, "churn_refresh")
     return refresh.churn_refresh(spark, x.events(), x.install_reports(), out, start, end)
@@ -93,7 +91,7 @@ def write_report_json(spark: SparkSession, export_dir: str, out_dir: str | None
 
 
 def write_report_csv(spark: SparkSession, export_dir: str, out_dir: str | None = None,
-                     start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                     start=None, end=None) -> DataFrame:
     """Export the published players as CSV and read its lines back."""
     x = Export(spark, export_dir)
     path = f"{out_dir or scratch_dir(spark, 'report_csv')}/players"
@@ -108,25 +106,26 @@ def ingest_events(spark: SparkSession, export_dir: str, out_dir: str | None = No
 
 
 def merge_install_reports(spark: SparkSession, export_dir: str, out_dir: str | None = None,
-                          start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                          start=None, end=None) -> DataFrame:
     """Bring the paid report, then the organic report, into an installs
     table, as two downloads arriving one after the other."""
     x = Export(spark, export_dir)
     table = f"{out_dir or scratch_dir(spark, 'installs')}/installs"
     reports = x.install_reports()
+    start, end = install_range(x.events(), start, end)
     for number, origin in enumerate(("paid", "organic")):
         apply_install_batch(reports.where(F.col("origin") == origin), table, number, start, end)
     return read_installs(spark, table)
 
 
-def apply_install_batch(rows: DataFrame, table: str, batch: int, start=DEFAULT_START, end=DEFAULT_END) -> None:
+def apply_install_batch(rows: DataFrame, table: str, batch: int, start=None, end=None) -> None:
     """Store one batch of report rows under its number: its winner per id replaces that of
     lower-numbered batches, and running the batch again leaves the table unchanged."""
     append_batch(installs_table(rows, start, end), table, batch)
 
 
 def publish_players(spark: SparkSession, export_dir: str, out_dir: str | None = None,
-                    start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                    start=None, end=None) -> DataFrame:
     """Write the anonymous player table, ordered by install date and
     campaign, and return it as written."""
     x = Export(spark, export_dir)
@@ -136,7 +135,7 @@ def publish_players(spark: SparkSession, export_dir: str, out_dir: str | None =
 
 
 def iap_purchase_extract(spark: SparkSession, export_dir: str, out_dir: str | None = None,
-                         start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                         start=None, end=None) -> DataFrame:
     """Write the anonymous purchase extract of matched installs and return it."""
     x = Export(spark, export_dir)
     kept, _, device_map, _ = campaign_inputs(x.events(), x.install_reports(), start, end)
@@ -155,7 +154,7 @@ def daily_user_facts(spark: SparkSession, export_dir: str, out_dir: str | None =
 
 
 def retention_page(spark: SparkSession, export_dir: str, out_dir: str | None = None, days=RETENTION_DAYS,
-                   start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                   start=None, end=None) -> DataFrame:
     """Write the retention page for every install date, country and campaign."""
     x = Export(spark, export_dir)
     kept, attrs, device_map, _ = campaign_inputs(x.events(), x.install_reports(), start, end)
@@ -166,7 +165,7 @@ def retention_page(spark: SparkSession, export_dir: str, out_dir: str | None = N
 
 
 def purchase_page(spark: SparkSession, export_dir: str, out_dir: str | None = None,
-                  start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                  start=None, end=None) -> DataFrame:
     """Write the purchase page for every country and campaign."""
     x = Export(spark, export_dir)
     kept, attrs, device_map, _ = campaign_inputs(x.events(), x.install_reports(), start, end)
@@ -176,14 +175,13 @@ def purchase_page(spark: SparkSession, export_dir: str, out_dir: str | None = No
 
 
 def churn_page(events: DataFrame, paid_csv: str, organic_csv: str, out_dir: str | None = None,
-               start=DEFAULT_START, end=None, lo=None, hi=None) -> DataFrame:
+               start=None, end=None, lo=None, hi=None) -> DataFrame:
     """Write the churn page from install reports as downloaded (CSV files, later names newer).
 
-    Installs from ``start`` to ``end`` count, by default up to the day before the last
-    event day; the page shows those from ``lo`` to ``hi``. The players behind it are
+    Installs from ``start`` to ``end`` count; the page shows those from ``lo`` to ``hi``. The players behind it are
     audited first and stay below the checkpoint folder."""
     spark = events.sparkSession
-    end = end or export_window(events).first()["hi"] - dt.timedelta(days=1)
+    start, end = install_range(events, start, end)
     reports = union_install_reports(read_install_csv(spark, paid_csv), read_install_csv(spark, organic_csv))
     players = refresh.churn_refresh(spark, events, reports, scratch_dir(spark, "churn_page_players"), start, end)
     shown = players.where(F.col("install_date").between(F.lit(lo or start), F.lit(hi or end)))

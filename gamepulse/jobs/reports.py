@@ -22,7 +22,6 @@ from gamepulse.operators import (
     survival,
 )
 from gamepulse.operators import campaigns as cp
-from gamepulse.operators.installs import DEFAULT_END, DEFAULT_START
 from gamepulse.plans import chains
 from gamepulse.plans.storage import scratch_dir
 from gamepulse.sources import events as ev_source
@@ -49,6 +48,10 @@ def _reports(spark, export_dir):
     return Export(spark, export_dir).install_reports()
 
 
+def _range(spark, export_dir, start, end):
+    return chains.install_range(_ev(spark, export_dir), start, end)
+
+
 # --- KPI reports -------------------------------------------------------------
 
 
@@ -187,19 +190,20 @@ def revenue_per_1k_users(spark, export_dir):
 
 
 # --- Installs and churn ------------------------------------------------------
-# ``start`` and ``end`` are the first and last install day that a report covers.
+# ``start`` and ``end`` are the first and last install day that a report covers; by
+# default they follow the export (see :func:`chains.install_range`).
 
 
 def read_install_reports(spark, export_dir):
     return _reports(spark, export_dir)
 
 
-def normalise_installs(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
-    return installs.normalise_installs(_reports(spark, export_dir), start, end)
+def normalise_installs(spark, export_dir, start=None, end=None):
+    return installs.normalise_installs(_reports(spark, export_dir), *_range(spark, export_dir, start, end))
 
 
-def dedupe_installs(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
-    return chains.installs_table(_reports(spark, export_dir), start, end)
+def dedupe_installs(spark, export_dir, start=None, end=None):
+    return chains.installs_table(_reports(spark, export_dir), *_range(spark, export_dir, start, end))
 
 
 def user_rollup(spark, export_dir):
@@ -226,133 +230,136 @@ def player_summaries(spark, export_dir):
     return churn.player_summaries(_kept(spark, export_dir))
 
 
-def matched_players(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def matched_players(spark, export_dir, start=None, end=None):
     return chains.matched_players(_ev(spark, export_dir), _reports(spark, export_dir), start, end)
 
 
-def publish_players(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def publish_players(spark, export_dir, start=None, end=None):
     return chains.published_players(_ev(spark, export_dir), _reports(spark, export_dir), start, end)
 
 
-def _installs_and_matched(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def _installs_and_matched(spark, export_dir, start, end):
     """The installs table and the matched players built on that same table."""
     installs_df = chains.installs_table(_reports(spark, export_dir), start, end)
     summaries = churn.player_summaries(_kept(spark, export_dir))
     return installs_df, churn.matched_players(summaries, installs_df)
 
 
-def match_summary(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def match_summary(spark, export_dir, start=None, end=None):
+    start, end = _range(spark, export_dir, start, end)
     installs_df, matched = _installs_and_matched(spark, export_dir, start, end)
     return churn.match_summary(installs_df, matched, start, end)
 
 
-def audit_players(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def audit_players(spark, export_dir, start=None, end=None):
+    start, end = _range(spark, export_dir, start, end)
     installs_df, matched = _installs_and_matched(spark, export_dir, start, end)
     meta = churn.match_summary(installs_df, matched, start, end)
     return churn.audit_players(churn.publish_players(matched), meta)
 
 
-def select_players(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=DEFAULT_START, end=DEFAULT_END):
-    return churn_reports.select_players(publish_players(spark, export_dir, start, end), campaign, start, end)
+def select_players(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=None, end=None):
+    return churn_reports.select_players(publish_players(spark, export_dir, start, end), campaign)
 
 
-def churn_overview(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=DEFAULT_START, end=DEFAULT_END):
+def churn_overview(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=None, end=None):
     return churn_reports.churn_overview(select_players(spark, export_dir, campaign, start, end))
 
 
-def playtime_histogram(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=DEFAULT_START, end=DEFAULT_END):
+def playtime_histogram(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=None, end=None):
     return churn_reports.playtime_histogram(select_players(spark, export_dir, campaign, start, end))
 
 
-def level_survival(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=DEFAULT_START, end=DEFAULT_END):
+def level_survival(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=None, end=None):
     return churn_reports.level_survival(select_players(spark, export_dir, campaign, start, end))
 
 
-def quest_funnel(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=DEFAULT_START, end=DEFAULT_END):
+def quest_funnel(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=None, end=None):
     return churn_reports.quest_funnel(select_players(spark, export_dir, campaign, start, end))
 
 
-def last_event_distribution(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=DEFAULT_START, end=DEFAULT_END):
+def last_event_distribution(spark, export_dir, campaign=churn_reports.ALL_CAMPAIGNS, start=None, end=None):
     return churn_reports.last_event_distribution(select_players(spark, export_dir, campaign, start, end))
 
 
-def campaign_churn_report(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def campaign_churn_report(spark, export_dir, start=None, end=None):
     return churn_reports.campaign_churn_report(publish_players(spark, export_dir, start, end))
 
 
 # --- Campaign reports --------------------------------------------------------
 
 
-def _campaign(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def _campaign(spark, export_dir, start=None, end=None):
     return chains.campaign_inputs(_ev(spark, export_dir), _reports(spark, export_dir), start, end)
 
 
-def install_attributes(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def install_attributes(spark, export_dir, start=None, end=None):
     return _campaign(spark, export_dir, start, end)[1]
 
 
-def install_activity_days(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def install_activity_days(spark, export_dir, start=None, end=None):
     kept, _, device_map, _ = _campaign(spark, export_dir, start, end)
     return cp.install_activity_days(kept, device_map)
 
 
-def campaign_ltv(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def campaign_ltv(spark, export_dir, start=None, end=None):
     kept, attrs, device_map, last = _campaign(spark, export_dir, start, end)
     return cp.campaign_ltv(kept, attrs, device_map, last)
 
 
-def campaign_retention(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def campaign_retention(spark, export_dir, start=None, end=None):
     kept, attrs, device_map, last = _campaign(spark, export_dir, start, end)
     return cp.campaign_retention(attrs, cp.install_activity_days(kept, device_map), last)
 
 
-def campaign_ltv_curve(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def campaign_ltv_curve(spark, export_dir, start=None, end=None):
     """Cumulative revenue per install by campaign for every offset 0..20."""
     kept, attrs, device_map, last = _campaign(spark, export_dir, start, end)
     return cp.campaign_ltv(kept, attrs, device_map, last, cp.CURVE_DAYS)
 
 
-def country_retention(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def country_retention(spark, export_dir, start=None, end=None):
     kept, attrs, device_map, last = _campaign(spark, export_dir, start, end)
     return cp.country_retention(attrs, cp.install_activity_days(kept, device_map), last)
 
 
-def retention_grid(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def retention_grid(spark, export_dir, start=None, end=None):
     kept, attrs, device_map, last = _campaign(spark, export_dir, start, end)
     return cp.retention_grid(attrs, cp.install_activity_days(kept, device_map), last)
 
 
-def retention_wilson(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def retention_wilson(spark, export_dir, start=None, end=None):
     return cp.with_wilson(retention_grid(spark, export_dir, start, end))
 
 
-def pooled_retention(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def pooled_retention(spark, export_dir, start=None, end=None):
     return cp.pooled_retention(retention_grid(spark, export_dir, start, end))
 
 
-def monetisation(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def monetisation(spark, export_dir, start=None, end=None):
     kept, attrs, device_map, _ = _campaign(spark, export_dir, start, end)
     return cp.monetisation(kept, attrs, device_map)
 
 
-def second_purchase_rate(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def second_purchase_rate(spark, export_dir, start=None, end=None):
     kept, attrs, device_map, _ = _campaign(spark, export_dir, start, end)
     return cp.second_purchase_rate(kept, attrs, device_map)
 
 
-def purchase_ladder(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def purchase_ladder(spark, export_dir, start=None, end=None):
     kept, attrs, device_map, _ = _campaign(spark, export_dir, start, end)
     return cp.purchase_ladder(kept, attrs, device_map)
 
 
-def iap_purchase_extract(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def iap_purchase_extract(spark, export_dir, start=None, end=None):
     kept, _, device_map, _ = _campaign(spark, export_dir, start, end)
     return cp.iap_purchase_extract(kept, device_map)
 
 
-def campaign_summary(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def campaign_summary(spark, export_dir, start=None, end=None):
     ev = _ev(spark, export_dir)
     reports = _reports(spark, export_dir)
+    start, end = _range(spark, export_dir, start, end)
     kept, attrs, device_map, last = chains.campaign_inputs(ev, reports, start, end)
     return cp.campaign_summary(
         chains.installs_table(reports, start, end),
@@ -374,7 +381,7 @@ def approx_dau_by_version(spark, export_dir):
     return approx.approx_dau_by_version(_ev(spark, export_dir))
 
 
-def approx_playtime_quantiles(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def approx_playtime_quantiles(spark, export_dir, start=None, end=None):
     return approx.approx_playtime_quantiles(publish_players(spark, export_dir, start, end))
 
 
@@ -394,7 +401,7 @@ def device_identity_clusters(spark, export_dir):
     return identity.device_identity_clusters(_kept(spark, export_dir))
 
 
-def churn_propensity(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def churn_propensity(spark, export_dir, start=None, end=None):
     """Score the held-out installs and write the scores under the shared
     checkpoint folder; returns the written scores."""
     ev = _ev(spark, export_dir)
@@ -407,7 +414,7 @@ def churn_propensity(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
 # --- Player behaviour ----------------------------------------------------------
 
 
-def ltv_forecast(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def ltv_forecast(spark, export_dir, start=None, end=None):
     """Expected revenue of each install up to day 14, from its first three days."""
     kept, attrs, device_map, _ = _campaign(spark, export_dir, start, end)
     return forecast.ltv_forecast(forecast.early_days(kept, attrs, device_map, export_window(spark, export_dir)))
@@ -421,7 +428,7 @@ def matched_ad_funnel(spark, export_dir):
     return sequences.matched_ad_funnel(_kept(spark, export_dir))
 
 
-def time_to_churn(spark, export_dir, start=DEFAULT_START, end=DEFAULT_END):
+def time_to_churn(spark, export_dir, start=None, end=None):
     return survival.time_to_churn(
         survival.player_times(matched_players(spark, export_dir, start, end), export_window(spark, export_dir))
     )

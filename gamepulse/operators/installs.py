@@ -7,17 +7,11 @@ combinable map-side, one shuffle on ``af_id``, no sort of whole reports.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.functions.metrics import UNICODE_SPACE, strip_unicode
 
-DEFAULT_START = dt.date(2025, 7, 1)
-DEFAULT_END = dt.date(2025, 10, 4)
-
-
 def attribute_campaign(origin: F.Column, media_source: F.Column, campaign: F.Column) -> F.Column:
     """``Organic`` for organic-report rows and for blank or "organic" media
     sources (any case); otherwise the campaign, falling back to the media
@@ -28,14 +22,19 @@ def attribute_campaign(origin: F.Column, media_source: F.Column, campaign: F.Col
     )
 
 
-def normalise_installs(reports: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def normalise_installs(reports: DataFrame, start=None, end=None) -> DataFrame:
     """Clean report rows: trimmed id, ISO install date from the first 10
     characters, attributed campaign. Rows with a blank id or a date that is
-    invalid or outside ``[start, end]`` are dropped."""
+    invalid or outside ``[start, end]`` are dropped; None leaves that side open."""
     af_id = strip_unicode(F.col("appsflyer_id"))
     day = F.try_to_date(F.substring(F.coalesce(F.col("install_time"), F.lit("")), 1, 10), "yyyy-MM-dd")
     media = strip_unicode(F.col("media_source"))
     campaign = strip_unicode(F.col("campaign"))
+    in_range = F.col("install_date").isNotNull()
+    if start is not None:
+        in_range &= F.col("install_date") >= F.lit(start)
+    if end is not None:
+        in_range &= F.col("install_date") <= F.lit(end)
     return (
         reports.select(
             "origin",
@@ -45,7 +44,7 @@ def normalise_installs(reports: DataFrame, start=DEFAULT_START, end=DEFAULT_END)
             attribute_campaign(F.col("origin"), media, campaign).alias("campaign"),
         )
         .where(F.col("af_id") != "")
-        .where(F.col("install_date").between(F.lit(start), F.lit(end)))
+        .where(in_range)
     )
 
 

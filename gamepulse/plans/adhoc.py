@@ -18,6 +18,9 @@ _WRITE_NODE = re.compile(r"^[\s:|+*-]*(?:\(\d+\)\s*)?(?:Execute\s+)?\w*(?:Comman
 # Functions that call any Java method, and the clause that can spell their names in parts.
 _OPEN_CALL = re.compile(r"\b(?:reflect|try_reflect|java_method|identifier)`?\s*(?:\(|/\*|--)", re.I)
 
+# A name that the query reads from, in parts, as the parsed plan lists it.
+_READS = re.compile(r"UnresolvedRelation \[([^\]]*)\]")
+
 
 class NotReadOnly(ValueError):
     """The statement could change data or metadata."""
@@ -37,6 +40,15 @@ def check_read_only(spark: SparkSession, sql: str) -> None:
         raise NotReadOnly("the statement plans a write or a command")
 
 
+def check_tables(spark: SparkSession, sql: str, names: set[str]) -> None:
+    """Refuse a query that reads anything but the tables ``names``: a file by its path, or a
+    table or view of the catalog. Names that the query itself defines (``WITH``) are free."""
+    for name in _READS.findall(spark.sql(f"EXPLAIN EXTENDED {sql}").first()[0]):
+        known = name.lower() in {n.lower() for n in names}
+        if not known and ("," in name or spark.catalog.tableExists(f"`{name}`")):
+            raise NotReadOnly(f"only the given tables may be read, not {name!r}")
+
+
 def adhoc_query(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
                 max_rows: int = DEFAULT_MAX_ROWS) -> tuple[DataFrame, bool]:
     """Run a read-only query over ``tables`` (registered as temporary views by
@@ -48,6 +60,7 @@ def adhoc_query(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     check_read_only(spark, sql)
+    check_tables(spark, sql, set(tables))
     probe = spark.sql(sql).limit(max_rows + 1).checkpoint(eager=True)
     truncated = probe.count() > max_rows
     return probe.limit(max_rows), truncated

@@ -26,23 +26,15 @@ def split_rows(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def batch_name(events: DataFrame) -> str:
-    """A name for the shard days that ``events`` holds, the same on a rerun."""
-    days = F.sort_array(F.collect_set(F.coalesce("event_date", F.lit(""))))
-    return events.agg(F.substring(F.sha2(F.to_json(days), 256), 1, 16)).first()[0]
-
-
-def ingest_events(
-    spark: SparkSession, events: DataFrame, table_dir: str, quarantine_dir: str, batch: str | None = None
-) -> DataFrame:
-    """Write the good rows partitioned by ``event_day`` (a rerun replaces the
-    days it writes) and the bad rows to a quarantine table partitioned by
-    ``batch`` (a rerun replaces those of its batch; others stay). A batch is
-    named by its shard days unless the caller names it. Returns the rows per
-    written day, read back from the table."""
+def ingest_events(spark: SparkSession, events: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write the good rows partitioned by ``event_day`` and the bad rows to a
+    quarantine table partitioned by ``shard``, their ``event_date`` as stored.
+    Each shard must be landed whole: a rerun, alone or with other shards,
+    replaces the days and shards it writes. Returns the rows per written day,
+    read back from the table."""
     good, bad = split_rows(events)
     overwrite_partitions(good, table_dir, ["event_day"])
-    overwrite_partitions(bad.withColumn("batch", F.lit(batch or batch_name(events))), quarantine_dir, ["batch"])
+    overwrite_partitions(bad.withColumn("shard", F.col("event_date")), quarantine_dir, ["shard"])
     return day_counts(spark, table_dir)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.operators import churn, kpi, retention
-from gamepulse.operators.installs import DEFAULT_END, DEFAULT_START
 from gamepulse.plans import chains
 from gamepulse.plans.storage import scratch_dir, with_place
 from gamepulse.sinks.report_files import write_json
@@ -70,7 +69,7 @@ class AuditFailed(RuntimeError):
 
 
 def churn_refresh(spark: SparkSession, events: DataFrame, reports: DataFrame, out_dir: str,
-                  start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                  start=None, end=None) -> DataFrame:
     """Installs and events to the anonymous player table, its meta row and
     the audit, written under ``out_dir``. Returns the published table as
     written; no identifier leaves the job.
@@ -78,6 +77,7 @@ def churn_refresh(spark: SparkSession, events: DataFrame, reports: DataFrame, ou
     The table is written below the shared checkpoint folder and audited there first. When the
     audit fails, only its result is written, and the players published before stay."""
     staged_path = f"{scratch_dir(spark, 'churn_refresh_staged')}/players"
+    start, end = chains.install_range(events, start, end)
     installs = chains.installs_table(reports, start, end)
     matched = chains.matched_players(events, reports, start, end)
     churn.publish_players(matched).write.parquet(staged_path)

@@ -24,39 +24,44 @@ def read_install_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_install_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A report as downloaded: headed UTF-8 CSV, optional BOM, every column text.
+    """A report as downloaded: headed UTF-8 CSV files, optional BOM, every column text.
 
-    Header names vary between exports, so each field takes the first
-    non-empty value among its aliases. ``row_no`` numbers the lines of all
-    files in the order of file names, then of lines, so a later file's rows
-    are newer (``multiLine`` keeps each file in one split, so the order within
-    a file is the file order).
+    Each file is read by its own header, so names and order may differ between
+    files; a field takes the first non-empty value among its aliases. ``row_no``
+    numbers the lines of all files in the order of file names, then of lines, so a
+    later file's rows are newer (``multiLine`` keeps each file in one split, so
+    the order within a file is the file order).
     """
+    # No line has more columns than commas and one; headers are the lines that count.
+    width = spark.read.text(path).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    columns = [f"c{i}" for i in range(width)]
     raw = (
-        spark.read.option("header", True)
+        spark.read.schema(", ".join(f"{c} string" for c in columns))
+        .option("header", False)
         .option("multiLine", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
-        .option("inferSchema", False)
         .csv(path)
     )
-    # A byte-order mark can stick to the first header name.
-    raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
-    fields = []
-    for field, aliases in HEADER_ALIASES.items():
-        present = [F.nullif(F.col(f"`{a}`"), F.lit("")) for a in aliases if a in raw.columns]
-        value = F.coalesce(*present, F.lit("")) if present else F.lit("")
-        fields.append(value.alias(field))
-    ordered = raw.select(
-        F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"), *fields
+    lines = raw.select(
+        F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"), F.array(*columns).alias("_line")
     )
-    # One row per file: its first position, and how many lines the files before it hold.
+    # One row per file: its header, where it stands, and how many lines the files before it hold.
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    files = ordered.groupBy("_file").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines")).select(
-        "_file", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before")
+    files = lines.groupBy("_file").agg(
+        F.min("_pos").alias("_first"), F.min_by("_line", "_pos").alias("_header"), (F.count(F.lit(1)) - 1).alias("_lines")
+    ).select(
+        "_file", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"),
+        # A byte-order mark can stick to the first name.
+        F.transform("_header", lambda name: F.regexp_replace(name, "^\ufeff", "")).alias("_header"),
     )
-    row_no = F.col("_before") + F.col("_pos") - F.col("_first") + 1
-    return ordered.join(files, "_file").select(row_no.alias("row_no"), *HEADER_ALIASES.keys())
+
+    def value(name: str) -> F.Column:
+        return F.nullif(F.get("_line", F.array_position("_header", F.lit(name)).cast("int") - 1), F.lit(""))
+
+    fields = [F.coalesce(*map(value, aliases), F.lit("")).alias(field) for field, aliases in HEADER_ALIASES.items()]
+    row_no = F.col("_before") + F.col("_pos") - F.col("_first")
+    return lines.join(files, "_file").where(F.col("_pos") > F.col("_first")).select(row_no.alias("row_no"), *fields)
 
 
 def union_install_reports(paid: DataFrame, organic: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gamepulse.operators.installs import DEFAULT_END, DEFAULT_START, normalise_installs, report_order
+from gamepulse.operators.installs import normalise_installs, report_order
 from gamepulse.operators.kpi import _user_day_facts_exact, ad_funnel_counts, daily_kpis_from_facts
 from gamepulse.plans.incremental import device_partials, inactivity_from_state
 from gamepulse.plans.ingest import split_rows
@@ -108,8 +108,8 @@ def install_report_stream(spark: SparkSession, paid_dir: str, organic_dir: str)
     return union_install_reports(paid, organic)
 
 
-def stream_installs(reports: DataFrame, table_dir: str, checkpoint_dir: str, start=DEFAULT_START,
-                    end=DEFAULT_END, available_now: bool = True) -> StreamingQuery:
+def stream_installs(reports: DataFrame, table_dir: str, checkpoint_dir: str, start=None,
+                    end=None, available_now: bool = True) -> StreamingQuery:
     """Keep one install per attribution id current: each id's winner under
     the "last valid report row" rule is recomputed from state and stored as its newest row."""
     winners = (

@@ -22,7 +22,7 @@ def _summary(x):
     reports = x.install_reports()
     act = cp.install_activity_days(kept, dmap)
     return cp.campaign_summary(
-        chains.installs_table(reports),
+        chains.installs_table(reports, *chains.install_range(x.events())),
         chains.matched_players(x.events(), reports),
         cp.campaign_retention(attrs, act, last),
         cp.campaign_ltv(kept, attrs, dmap, last),

@@ -115,7 +115,7 @@ def test_campaign_attribution_and_dedupe(spark):
         (2, "e", "2030-01-01 10:00:00", "", ""),
     ])
     reports = union_install_reports(paid, organic)
-    got = {r.af_id: (r.install_date, r.campaign) for r in installs.dedupe_installs(installs.normalise_installs(reports)).collect()}
+    got = {r.af_id: (r.install_date, r.campaign) for r in installs.dedupe_installs(installs.normalise_installs(reports, end=D(2025, 10, 4))).collect()}
     assert got["a"][1] == "Organic" and got["b"][1] == "Organic" and got["c"][1] == "net"
     assert got["d"] == (D(2025, 9, 3), "Organic")  # the organic row overrides
     assert got["e"] == (D(2025, 9, 2), "paid_e")  # organic date out of range

@@ -116,6 +116,8 @@ def test_ingest_quarantines_and_reruns(spark):
     assert spark.read.parquet(f"{out}/q").count() == 2
     later = events_df(spark, [event("a", "u1", "2025-09-03"), event("e", None, "2025-09-03")])
     ingest.ingest_events(spark, later, f"{out}/t", f"{out}/q")
+    # Landing all shards together replaces what they brought one by one.
+    ingest.ingest_events(spark, ev.unionByName(later), f"{out}/t", f"{out}/q")
     assert sorted(r.event_name for r in spark.read.parquet(f"{out}/q").collect()) == ["c", "d", "e"]
 
 
@@ -436,3 +438,47 @@ def test_streaming_ad_funnel_equals_batch(spark, odd_dir):
     run()
     got = streaming.read_ad_funnel(spark, f"{root}/funnel")
     assert rows_of(got) == rows_of(kpi.ad_funnel(ev))
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark):
+    from gamepulse.sources.installs import read_install_csv
+
+    folder = _tmp()
+    files = {
+        "a.csv": '\ufeffAppsFlyer ID,Install Time,Media Source,Campaign\nid1,2025-09-01,"net, one",x\n',
+        "b.csv": 'Campaign (c),extra,install_time,appsflyer_id,media_source,more\ny,"two\nlines",2025-09-02,id2,net,\nz,,2025-09-03,id3,,\n',
+        "c.csv": "install_time,appsflyer_id\n",
+    }
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    assert [tuple(r) for r in read_install_csv(spark, folder).orderBy("row_no").collect()] == [
+        (1, "id1", "2025-09-01", "net, one", "x"), (2, "id2", "2025-09-02", "net", "y"), (3, "id3", "2025-09-03", "", "z"),
+    ]
+
+
+def test_adhoc_queries_read_the_given_tables_only(spark, small_dir):
+    secret = f"{_tmp()}/outside.txt"
+    with open(secret, "w", encoding="utf-8") as f:
+        f.write("not for queries")
+    spark.range(3).createOrReplaceTempView("another_view")
+    tables = {"game_events": Export(spark, small_dir).events()}
+    for bad in (
+        f"SELECT * FROM text.`{secret}`",
+        f"SELECT (SELECT max(value) FROM text.`{secret}`) AS v, '== Analyzed Logical Plan ==' AS w FROM game_events",
+        f"WITH a AS (SELECT * FROM text.`{secret}`) SELECT * FROM a",
+        "SELECT * FROM another_view",
+        "SELECT count(*) FROM game_events WHERE event_timestamp IN (SELECT id FROM another_view)",
+    ):
+        with pytest.raises(adhoc.NotReadOnly):
+            adhoc.adhoc_query(spark, bad, tables)
+    good = "WITH a AS (SELECT event_name AS e FROM GAME_EVENTS) SELECT count(*) AS n FROM a"
+    assert adhoc.adhoc_query(spark, good, tables)[0].first()["n"] > 0
+
+
+def test_install_range_follows_the_export(spark, small_dir):
+    from gamepulse.plans.chains import install_range
+
+    events = events_df(spark, [event("a", "u", "2031-03-05"), event("a", "u", "2031-04-09")])
+    assert install_range(events) == (dt.date(2031, 1, 5), dt.date(2031, 4, 8))
+    assert install_range(events, start=dt.date(2030, 1, 1)) == (dt.date(2030, 1, 1), dt.date(2031, 4, 8))
