@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.functions.metrics import event_date_as_date
-from gamepulse.operators import campaigns, erasure, kpi, pages
+from gamepulse.operators import alerts, audience, campaigns, erasure, kpi, pages
 from gamepulse.operators.campaigns import RETENTION_DAYS, install_activity_days
 from gamepulse.plans import adhoc, ingest, materialize, refresh
 from gamepulse.plans.chains import campaign_inputs, install_range, installs_table, published_players
-from gamepulse.plans.storage import append_batch, scratch_dir
+from gamepulse.plans.storage import append_batch, overwrite_partitions, scratch_dir
 from gamepulse.session import checkpoint_root
 from gamepulse.sinks.report_files import read_csv_lines, write_csv, write_json
 from gamepulse.sources.events import export_window
@@ -216,3 +216,30 @@ def erase_players(spark: SparkSession, export_dir: str, requested: DataFrame, ou
     )
     receipt.write.mode("overwrite").parquet(f"{out}/receipt")
     return spark.read.parquet(f"{out}/receipt")
+
+
+def kpi_alerts(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hold every country's daily figures against their last week; the raised alerts are a table of their own."""
+    out = out_dir or scratch_dir(spark, "kpi_alerts")
+    watched = alerts.kpi_alerts(alerts.daily_figures(Export(spark, export_dir).events()))
+    watched.write.mode("overwrite").parquet(f"{out}/figures")
+    figures = spark.read.parquet(f"{out}/figures")
+    figures.where("alert").drop("alert").write.mode("overwrite").parquet(f"{out}/alerts")
+    return figures
+
+
+def audience_overlap(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the store of audience summaries, a partition a day, and answer from it alone."""
+    path = f"{out_dir or scratch_dir(spark, 'audience')}/audience"
+    overwrite_partitions(audience.audience_summaries(Export(spark, export_dir).events()), path, ["day"])
+    return audience.audience_overlap(spark.read.parquet(path))
+
+
+def campaign_page(spark: SparkSession, export_dir: str, out_dir: str | None = None, start=None, end=None) -> DataFrame:
+    """Write the campaign page: lifetime value and retention of every install date and campaign."""
+    x = Export(spark, export_dir)
+    path = f"{out_dir or scratch_dir(spark, 'campaign_page')}/campaign_page"
+    kept, attrs, device_map, _ = campaign_inputs(x.events(), x.install_reports(), start, end)
+    days = campaigns.install_days(kept, device_map)
+    pages.campaign_page(days, attrs, export_window(x.events())).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

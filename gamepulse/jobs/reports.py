@@ -10,16 +10,20 @@ from gamepulse.operators import (
     approx,
     churn,
     churn_reports,
+    crashes,
     derived,
+    differences,
     forecast,
     identity,
     installs,
     kpi,
+    leavers,
     propensity,
     quality,
     retention,
     sequences,
     survival,
+    traffic,
 )
 from gamepulse.operators import campaigns as cp
 from gamepulse.plans import chains
@@ -27,6 +31,7 @@ from gamepulse.plans.storage import scratch_dir
 from gamepulse.sources import events as ev_source
 from gamepulse.sources.events import drop_clock_skew
 from gamepulse.sources.export import Export
+from gamepulse.sources.installs import read_install_table
 
 # Inclusive shard range used by the window-load report.
 WINDOW_LO = dt.date(2025, 9, 10)
@@ -432,3 +437,34 @@ def time_to_churn(spark, export_dir, start=None, end=None):
     return survival.time_to_churn(
         survival.player_times(matched_players(spark, export_dir, start, end), export_window(spark, export_dir))
     )
+
+
+def crash_aftermath(spark, export_dir):
+    return crashes.crash_aftermath(_kept(spark, export_dir))
+
+
+def campaign_differences(spark, export_dir, start=None, end=None):
+    kept, attrs, device_map, _ = _campaign(spark, export_dir, start, end)
+    return differences.campaign_differences(
+        differences.first_week_revenue(kept, attrs, device_map, export_window(spark, export_dir))
+    )
+
+
+def level_walls(spark, export_dir):
+    kept = _kept(spark, export_dir)
+    return leavers.level_walls(kept, churn.flag_inactive(kept))
+
+
+def paths_before_churn(spark, export_dir):
+    kept = _kept(spark, export_dir)
+    return leavers.paths_before_churn(kept, churn.flag_inactive(kept))
+
+
+def traffic_quality(spark, export_dir, start=None, end=None):
+    x = Export(spark, export_dir)
+    return traffic.traffic_quality(
+        read_install_table(spark, x.path("paid_installs")),
+        normalise_installs(spark, export_dir, start, end),
+        x.events(),
+        export_window(spark, export_dir),
+    )

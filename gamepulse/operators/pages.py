@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions.metrics import pct1
@@ -134,3 +134,29 @@ def churn_page(players: DataFrame) -> DataFrame:
         .unionByName(panel(quests, "quest", value.cast("string"), "_quest_1"))
         .unionByName(panel(inactive_by(event), "last_event", value, "_inactive"))
     )
+
+
+def campaign_page(days: DataFrame, attrs: DataFrame, window: DataFrame, ages: int = 21) -> DataFrame:
+    """Lifetime value and retention for every choice of install date and campaign, day by day.
+
+    ``days`` has each install's revenue per age at which it was active. Installs from the export's first day on
+    count for the days that lie before its last; nothing is rounded."""
+    keys = ["install_date", "campaign"]
+    active = days.groupBy(*keys, F.col("age").alias("day")).agg(F.sum("rev").alias("rev"), F.count(F.lit(1)).alias("retained"))
+    so_far = Window.partitionBy(*keys).orderBy("day")
+    cells = (
+        attrs.groupBy(*keys).agg(F.count(F.lit(1)).alias("installs"))
+        .crossJoin(F.broadcast(window))
+        .where(F.col("install_date") >= F.col("lo"))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(ages - 1))))
+        .where(F.date_add("install_date", F.col("day")) < F.col("hi"))
+        .join(active, [*keys, "day"], "left")
+        .withColumn("revenue", F.coalesce(F.sum("rev").over(so_far), F.lit(0)))
+    )
+    page = _for_every_choice(cells, keys, "day").agg(
+        F.sum("installs").alias("installs"), F.sum("revenue").cast("double").alias("revenue"), F.coalesce(F.sum("retained"), F.lit(0)).alias("retained")
+    )
+    return page.select(
+        *keys, "day", "installs", "revenue", (F.col("revenue") / F.col("installs")).alias("ltv"), "retained",
+        (F.lit(100.0) * F.col("retained") / F.col("installs")).alias("retention_pct"),
+    )
