@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gamepulse.llm.words import ALPHANUMERIC, hash_ngrams, hash_words, pieces, split_words
 
@@ -30,25 +31,30 @@ _FACTORS = np.random.default_rng(8).integers(1 << 20, 1 << 31, HASHES, dtype=np.
 class ItemIndex(NamedTuple):
     """Minimum hashes of a block of items, by size class."""
 
-    ids: list[int]
+    ids: pa.Array
     shingles: list[np.ndarray]
     #: for each class, log2 of its largest size, and for each hash the sorted minima and their items
     classes: dict[int, list[tuple[np.ndarray, np.ndarray]]]
+    #: for each number of words below that of a shingle, the sorted hashes of whole items and these
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
-def _shingles(texts: pa.ChunkedArray, n: int):
+def _hashes(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts, ALPHANUMERIC, lower=True)
-    return hash_ngrams(hash_words(words), n), words.bounds
-
-
-def index_items(items: pa.Table, shingle: int) -> ItemIndex:
-    runs, bounds = _shingles(items["text"], shingle)
-    ids, sets, members = [], [], {}
-    for i, a, b in zip(items["id"].to_pylist(), bounds, bounds[1:], strict=False):
-        if b - a >= shingle:
-            members.setdefault(int(b - a - shingle).bit_length(), []).append(len(ids))
-            ids.append(i)
-            sets.append(np.unique(runs[a : b - shingle + 1]))
+    return hash_words(words), words.bounds
+
+
+def index_items(items: pa.Table, shingle: int, least_words: int = 1) -> ItemIndex:
+    hashes, bounds = _hashes(items["text"])
+    runs = hash_ngrams(hashes, shingle)
+    sets, members, whole = [], {}, {}
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
+        sets.append(np.unique(runs[a : max(a, b - shingle + 1)]))
+        if b - a >= max(shingle, least_words):
+            members.setdefault(int(b - a - shingle).bit_length(), []).append(i)
+        elif b - a >= max(1, least_words):
+            whole.setdefault(int(b - a), []).append((hash_ngrams(hashes[a:b], int(b - a))[0], i))
+    short = {n: (np.array([h for h, _ in sorted(own)], np.uint64), np.array([i for _, i in sorted(own)])) for n, own in whole.items()}
     classes = {}
     for size, own in members.items():
         classes[size] = []
@@ -56,7 +62,7 @@ def index_items(items: pa.Table, shingle: int) -> ItemIndex:
             least = np.array([((sets[i] >> np.uint64(32)).astype(np.uint32) * factor).min() for i in own])
             order = np.argsort(least)
             classes[size].append((least[order], np.array(own)[order]))
-    return ItemIndex(ids, sets, classes)
+    return ItemIndex(items["id"].combine_chunks(), sets, classes, short)
 
 
 def _candidates(runs: np.ndarray, index: ItemIndex) -> set[tuple[int, int, int]]:
@@ -81,11 +87,26 @@ def _candidates(runs: np.ndarray, index: ItemIndex) -> set[tuple[int, int, int]]
     return found
 
 
+def _short_items(hashes: np.ndarray, bounds: np.ndarray, index: ItemIndex) -> set[tuple[int, int]]:
+    """Texts and the items of a few words that stand in them word for word."""
+    found = set()
+    for n, (codes, items) in index.short.items():
+        runs = hash_ngrams(hashes, n)
+        first, last = np.searchsorted(codes, runs), np.searchsorted(codes, runs, "right")
+        for at in np.flatnonzero(first < last):
+            text = int(np.searchsorted(bounds, at, "right")) - 1
+            if at + n <= bounds[text + 1]:
+                found.update((text, int(item)) for item in items[first[at] : last[at]])
+    return found
+
+
 def match_items(texts: pa.ChunkedArray, index: ItemIndex, shingle: int, containment: float) -> list[tuple[int, int, float]]:
     """Text, item and share of the item's shingles in the text, for shares of ``containment`` or more."""
-    runs, bounds = _shingles(texts, shingle)
-    if not len(runs) or not index.ids:
-        return []
+    hashes, bounds = _hashes(texts)
+    runs = hash_ngrams(hashes, shingle)
+    whole = [(i, item, 1.0) for i, item in sorted(_short_items(hashes, bounds, index))]
+    if not len(runs) or not index.classes:
+        return whole
     pairs = set()
     for a, b, item in _candidates(runs, index):
         first, last = np.searchsorted(bounds, a, "right") - 1, np.searchsorted(bounds, min(b, len(runs)) - 1, "right")
@@ -96,16 +117,16 @@ def match_items(texts: pa.ChunkedArray, index: ItemIndex, shingle: int, containm
         share = float(np.isin(index.shingles[item], own).mean())
         if share >= containment - 1e-9:
             out.append((i, item, share))
-    return out
+    return out + whole
 
 
-def _item_blocks(items: DataFrame, id_col: str, text_col: str, shingle: int):
+def _item_blocks(items: DataFrame, id_col: str, text_col: str, shingle: int, least_words: int = 1):
     """Indexes of all items, one block after the other."""
     rows = items.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("text is not null")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil((total + 1) / ITEM_BLOCK_BYTES)
     for k in range(blocks):
-        yield index_items(rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).toArrow(), shingle)
+        yield index_items(rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).toArrow(), shingle, least_words)
 
 
 def find_items(
@@ -120,11 +141,14 @@ def find_items(
     """``id_col``, ``item_col`` and ``containment`` for every item found in a document.
 
     Words are runs of letters and digits, lower-cased, so punctuation and case do not hide
-    a copy. An item of fewer than ``shingle`` words, or null, is never found; repeated
-    rows are reported each. Documents are read once for each block of items.
+    a copy. An item of fewer than ``shingle`` words is found where it stands word for word;
+    one without words, or null, never. Repeated rows are reported each, texts are read whole, and ids
+    may be of any type. Documents are read once for each block of items.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    out = docs.sparkSession.createDataFrame([], "doc long, item long, containment double")
+    types = [rows.schema["id"].dataType, items.schema[item_col].dataType, T.DoubleType()]
+    schema = T.StructType([T.StructField(name, kind) for name, kind in zip(("doc", "item", "containment"), types, strict=True)])
+    out = docs.sparkSession.createDataFrame([], schema)
     for index in _item_blocks(items, item_col, text_col, shingle):
 
         def find(batches, index=index):
@@ -134,21 +158,25 @@ def find_items(
                     yield pa.RecordBatch.from_arrays(
                         [
                             piece["id"].combine_chunks().take(pa.array([i for i, _, _ in found], pa.int64())),
-                            pa.array([index.ids[j] for _, j, _ in found], pa.int64()),
+                            index.ids.take(pa.array([j for _, j, _ in found], pa.int64())),
                             pa.array([s for _, _, s in found], pa.float64()),
                         ],
                         ["doc", "item", "containment"],
                     )
 
-        out = out.union(rows.mapInArrow(find, "doc long, item long, containment double"))
+        out = out.union(rows.mapInArrow(find, schema))
     return out.toDF(id_col, item_col, "containment")
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, containment: float = 0.8, shingle: int = 5, text_col: str = "text"
+    docs: DataFrame, items: DataFrame, containment: float = 0.8, shingle: int = 5, text_col: str = "text", least_words: int = 3
 ) -> DataFrame:
-    """The rows of ``docs`` in which :func:`find_items` finds nothing, without a shuffle."""
-    for index in _item_blocks(items, "item_id", "text", shingle):
+    """The rows of ``docs`` in which :func:`find_items` finds nothing, without a shuffle.
+
+    Items of fewer than ``least_words`` words are left aside: an answer such as "yes" stands in
+    many texts that have nothing to do with it.
+    """
+    for index in _item_blocks(items, "item_id", "text", shingle, least_words):
 
         def keep(batches, index=index):
             for batch in batches:

@@ -32,6 +32,8 @@ SAMPLE_TEXTS = 2000
 UNDETERMINED = "und"
 _FEATURES = 4096
 _STEPS = 300
+#: Texts that are described at a time, as each takes a row of all features.
+_TEXTS = 512
 _FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 _FOLD = np.full(256, 0x20, np.uint8)
 _FOLD[0x61:0x7B] = _FOLD[0x41:0x5B] = np.arange(0x61, 0x7B)
@@ -93,7 +95,7 @@ def fit(docs: DataFrame, learn: Column, text_col: str = "text", lang_col: str =
 
     def features(batches):
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, rows=_TEXTS):
                 yield pa.RecordBatch.from_arrays(
                     [piece["lang"].combine_chunks(), pa.array([x.tobytes() for x in describe(piece["text"])], pa.binary())], ["lang", "features"]
                 )
@@ -164,7 +166,7 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
 
     def label(batches):
         for batch in batches:
-            for piece in pieces(batch):
+            for piece in pieces(batch, rows=_TEXTS):
                 langs, score = predict(piece["text"], model) if model.families else ([UNDETERMINED] * len(piece), np.zeros(len(piece)))
                 yield pa.RecordBatch.from_arrays(
                     [piece["id"].combine_chunks(), pa.array(langs, pa.string()), pa.array(score, pa.float64())], ["id", "lang_pred", "score"]
@@ -181,7 +183,7 @@ def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", lang_
 
     def keep(batches):
         for batch in batches:
-            for piece in pieces(batch, text_col):
+            for piece in pieces(batch, text_col, rows=_TEXTS):
                 texts = piece[text_col]
                 found = predict(texts, model)[0] if model.families else [None if x else UNDETERMINED for x in _has_letter(texts)]
                 langs = pa.array(found, pa.string())

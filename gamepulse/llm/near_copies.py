@@ -274,10 +274,12 @@ def keep_one_of_each(
 
     Rows without words are near copies of nothing and stay, except for repeated rows.
     """
-    key = F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
-    rows = docs.withColumn("_row", key)
-    groups = link_near_copies(rows, similarity, shingle, "_row", text_col).select("_row", F.col("component_id").alias("group"))
-    ids = rows.select("_row", F.col(f"`{id_col}`").alias("id")).distinct()
-    first = F.struct(F.col("id").isNull(), "id", "_row")
-    kept = groups.distinct().join(ids, "_row").groupBy("group").agg(F.min(first)["_row"].alias("_row")).select("_row")
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    rows = docs.withColumn(row, F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")))
+    groups = link_near_copies(rows, similarity, shingle, row, text_col).select(row, F.col("component_id").alias("group"))
+    ids = rows.select(row, F.col(f"`{id_col}`").alias("id")).distinct()
+    first = F.struct(F.col("id").isNull(), "id", row)
+    kept = groups.distinct().join(ids, row).groupBy("group").agg(F.min(first)[row].alias(row)).select(row)
+    return rows.join(kept, row, "left_semi").dropDuplicates([row]).drop(row)

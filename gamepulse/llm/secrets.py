@@ -6,8 +6,8 @@ kind of text it stands in. It is trained on words that the patterns mark, and th
 recognises secrets by their surroundings and shape where no pattern applies.
 
 Passwords are often shorter than the patterns ask for, or have signs at which a pattern
-stops. So the value after a credential's name is found whole from eight characters on: by
-itself if it has a digit or a sign, and if the field tags it otherwise.
+stops. So the value after a credential's name is found whole: by itself if it has a digit or
+a sign and isn't plainly a date, link or call, and if the field tags it otherwise.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ KINDS = ("assign", "access", "hex", "tagged")
 SAMPLE_TEXTS = 300
 #: A word shorter than this is only tagged after a credential's name: it has too few characters to be a secret.
 LEAST_LENGTH = 12
-#: A value after a credential's name is tagged from this length on.
-LEAST_NAMED = 8
+#: A value after a credential's name is tagged from this length on, after a password's with a digit or sign from the other.
+LEAST_NAMED, LEAST_PASSWORD = 8, 4
 
 _ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
 #: A value in quotes, or up to white space, a quote or a separator before the next name and "=".
@@ -36,6 +36,8 @@ _NAMED = re.compile(
     rb"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*(?:"([^"\s]+)"|'([^'\s]+)'|["']?((?:[^\s"',;&]|[,;&](?![\w.-]+=))+))""", re.IGNORECASE
 )
 _TELLING = re.compile(rb"[0-9!@#%^*?~+]")
+#: Dates and times, links, calls and placeholders have digits and signs, but are no secrets by themselves.
+_PLAIN = re.compile(rb"[0-9]{1,4}([-/.:])[0-9]{1,2}(?:\1[0-9]{1,4})?(?:T[0-9:.]+Z?)?|[A-Za-z][A-Za-z0-9+.-]*://.*|[A-Za-z_.]+\(.*|[$]?[{<%].*")
 #: Characters that continue a secret where a pattern stops.
 _REST = re.compile(rb"[A-Za-z0-9!#$%*+@^_~-]+")
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
@@ -83,9 +85,10 @@ def named_values(words: Words) -> list[list[tuple[int, int, bool]]]:
             value = m[m.lastindex]
             if m.lastindex == 3:
                 value = value.rstrip(b",;&)]}>")
-            if len(value) >= LEAST_NAMED:
+            telling = bool(_TELLING.search(value)) and not _PLAIN.fullmatch(value)
+            if len(value) >= (LEAST_PASSWORD if telling and m[0][:5].lower() == b"passw" else LEAST_NAMED):
                 begin = m.start(m.lastindex)
-                values.append((begin, begin + len(value), bool(_TELLING.search(value))))
+                values.append((begin, begin + len(value), telling))
         out.append(values)
     return out
 

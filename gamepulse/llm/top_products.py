@@ -10,12 +10,15 @@ of those left are computed in whole numbers, so ties are exact.
 from __future__ import annotations
 
 import math
+import uuid
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamepulse.session import checkpoint_root
+
 #: Queries answered in one pass over the vectors.
 QUERY_BLOCK = 4096
 _ROWS = 512
@@ -101,7 +104,11 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> D
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x.cast("double"))
     by_length = vectors.sortWithinPartitions(length.desc())
     blocks = math.ceil(queries.count() / QUERY_BLOCK)
-    out = queries.sparkSession.createDataFrame([], "query_id long, id long, score long")
+    spark = queries.sparkSession
+    folder = f"{checkpoint_root(spark)}/top-products-{uuid.uuid4().hex}"
+    spark.createDataFrame([], "query_id long, id long, score long").write.parquet(folder)
+    if blocks > 1:
+        by_length = by_length.checkpoint()
     for block in range(blocks):
         asked = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
         ids, wanted = asked["id"].to_numpy(), _matrix(asked["vector"], width)
@@ -115,7 +122,8 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> D
             q, rank = np.nonzero(best.score > _NONE)
             yield pa.RecordBatch.from_pydict({"query_id": ids[q], "id": best.found[q, rank], "score": best.score[q, rank]})
 
-        out = out.union(by_length.mapInArrow(search, "query_id long, id long, score long"))
+        # Written at once, so that the next block's queries take the place of these in memory.
+        by_length.mapInArrow(search, "query_id long, id long, score long").write.mode("append").parquet(folder)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = out.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = spark.read.parquet(folder).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "id", "score")

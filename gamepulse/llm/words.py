@@ -7,6 +7,7 @@ characters and treats all other characters alike, so byte and character classes
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
 _BLOCK = 1 << 18
+_LONG_WORD = 128
 _ROOT = 0x9E3779B97F4A7C15
 #: A code for each byte; a word's hash sums its bytes' codes times the powers UP of their places,
 #: and DOWN moves it to the front, so equal words have one hash wherever they stand.
@@ -96,6 +98,10 @@ def hash_words(words: Words) -> np.ndarray:
         s = words.starts[i:j] - begin
         out[i:j] = (sums[words.ends[i:j] - begin] - sums[s]) * down[s]
         i = j
+    # Such sums can be made equal for long words that differ, so these are digested byte by byte.
+    for i in np.flatnonzero(words.ends - words.starts >= _LONG_WORD):
+        digest = blake2b(words.data[words.starts[i] : words.ends[i]].tobytes(), digest_size=8).digest()
+        out[i] = np.frombuffer(digest, np.uint64)[0]
     return mix(out)
 
 
@@ -110,12 +116,12 @@ def hash_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def pieces(batch: pa.RecordBatch, column: str = "text", size: int = 2 << 20) -> Iterator[pa.Table]:
-    """A batch in slices of about ``size`` bytes of text; a longer text is a slice of its own."""
+def pieces(batch: pa.RecordBatch, column: str = "text", size: int = 2 << 20, rows: int = 1 << 20) -> Iterator[pa.Table]:
+    """A batch in slices of about ``size`` bytes of text and at most ``rows`` texts; a longer text is a slice of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     begin, done = 0, 0
     while begin < len(ends):
-        end = max(begin + 1, int(np.searchsorted(ends, done + size, "right")))
+        end = min(begin + rows, max(begin + 1, int(np.searchsorted(ends, done + size, "right"))))
         yield pa.table(batch.slice(begin, end - begin))
         begin, done = end, ends[end - 1]
 

@@ -7,8 +7,12 @@ from gamepulse.llm.decontamination import drop_contaminated, find_items
 from tests.llm.texts import prose
 
 
+def words_of(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
 def shingles(text, k=5):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    words = words_of(text)
     return {tuple(words[i : i + k]) for i in range(len(words) - k + 1)}
 
 
@@ -19,7 +23,7 @@ def ascii_upper(text):
 def tables(spark):
     """Made-up items, and texts with whole, edited and partial copies of them."""
     rng = random.Random(1)
-    items = [(i, prose(rng, rng.choice([5, 9, 16, 33, 70, 150]))) for i in range(40)] + [(90, "too short"), (91, None), (92, "")]
+    items = [(i, prose(rng, rng.choice([5, 9, 16, 33, 70, 150]))) for i in range(40)] + [(90, "Reef, gull"), (91, None), (92, ""), (93, "sun moon tide sand"), (94, "unheard"), (95, "reef gull")]
     docs = []
     for i in range(150):
         parts = [prose(rng, rng.choice([0, 3, 200])), prose(rng, rng.choice([0, 3, 400]))]
@@ -40,17 +44,18 @@ def tables(spark):
 
 def test_finds_what_all_pairs_find(spark):
     docs, items, docs_df, items_df = tables(spark)
-    want = []
+    want, leaked = [], set()
     for d, text, _ in docs:
-        own = shingles(text)
         for i, item in items:
-            if (q := shingles(item)) and len(q & own) / len(q) >= 0.8 - 1e-9:
+            # An item of fewer than five words is one shingle of its own length.
+            size = min(5, len(words_of(item)))
+            if size and (q := shingles(item, size)) and len(q & shingles(text, size)) / len(q) >= 0.8 - 1e-9:
                 want.append((d, i))
+                leaked |= {d} if size >= 3 else set()
     assert len(want) > 60
     got = [(r.doc_id, r.item_id) for r in find_items(docs_df, items_df).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     kept = [tuple(r) for r in drop_contaminated(docs_df, items_df).collect()]
-    leaked = {d for d, _ in want}
     assert sorted(kept, key=repr) == sorted((r for r in docs if r[0] not in leaked), key=repr)
 
 
@@ -59,3 +64,9 @@ def test_no_items_or_documents(spark):
     assert find_items(docs, items.limit(0)).count() == 0
     assert find_items(docs.limit(0), items).count() == 0
     assert drop_contaminated(docs, items.limit(0)).count() == docs.count()
+
+
+def test_text_ids(spark):
+    docs = spark.createDataFrame([("a", "the sun is a star of the sky")], "doc_id string, text string")
+    items = spark.createDataFrame([("i", "a star"), ("j", "sun is a star of")], "item_id string, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_items(docs, items).collect()) == [("a", "i"), ("a", "j")]

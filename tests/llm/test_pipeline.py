@@ -32,3 +32,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     texts = {r.doc_id: r.text for r in got}
     assert texts[1] == clean and texts[4] == other
     assert "0123456789" not in texts[8] and texts[8].replace("[secret]", "").split()[:80] == docs[7][1].split()[:80]
+
+
+def test_tables_without_labels_and_with_clashing_columns(spark, tmp_path):
+    rng = random.Random(3)
+    texts = [prose(rng, 100) for _ in range(4)]
+    rows = [(i, t, i, "x") for i, t in enumerate([*texts, texts[0]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int, id string")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id, r.text, r._row, r.id) for r in docs.collect()) == sorted(rows[:4])
+    assert {"lang", "n_chars"} < set(docs.columns)

@@ -67,7 +67,7 @@ def test_short_values_and_values_with_signs_are_whole(spark):
         "/sail?token=Summer24&user=gull": "/sail?token=[secret]&user=gull",
         f"token = {code}$Xy!9 gull": "[secret] gull",
         f'token = "{code}" gull': '[secret]" gull',
-        "password = short7 gull": "password = short7 gull",
+        "password = short7 gull": "password = [secret] gull",
     }
     given = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     clean = secrets.redact_secrets(given, secrets.train(docs)).orderBy("doc_id").collect()
@@ -98,3 +98,13 @@ def test_decoding_is_exact():
 def test_no_texts(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert secrets.find_secrets(docs, secrets.train(docs)).count() == 0
+
+
+def test_plain_values_after_a_name_stay(spark):
+    # Made-up texts: nothing in the first ones is secret, all of the last ones are.
+    plain = ["Token: 2024-01-15", "secret: https://example.com/page1", "password: required(min8)", "token: {your_token_1}", "the password = reef"]
+    short = ["password = x7!q", "passwd: 9041"]
+    docs = spark.createDataFrame([(i, f"{t} and the tide is high") for i, t in enumerate(plain + short)], "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in secrets.redact_secrets(docs, secrets.Field()).collect()}
+    assert [texts[i] for i in range(len(plain))] == [f"{t} and the tide is high" for t in plain]
+    assert all("[secret]" in texts[i] and short[i - len(plain)].split()[-1] not in texts[i] for i in range(len(plain), len(texts)))
