@@ -17,7 +17,9 @@ from gamepulse.session import checkpoint_root
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language; missing labels are filled in."""
+    """Drops documents without a language, which are those without a letter; missing labels are filled in."""
+    if "lang" not in docs.columns:
+        docs = docs.withColumn("lang", F.lit(None).cast("string"))
     return languages.keep_identified(docs, languages.fit(docs, learn=F.lit(True)))
 
 
