@@ -11,7 +11,8 @@ from gamepulse.jobs import reports
 JOBS = [
     name for name, fn in inspect.getmembers(reports, inspect.isfunction)
     if fn.__module__ == reports.__name__ and not name.startswith("_")
-    and name not in ("churn_propensity",)
+    # These two work on small tables in Python: a fitted model, and draws from counted amounts.
+    and name not in ("churn_propensity", "campaign_differences")
 ]
 
 
