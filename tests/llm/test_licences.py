@@ -65,3 +65,47 @@ def test_creative_commons_conditions(spark):
     }
     rows = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.labels for r in rows] == list(texts.values())
+
+
+def labels_of(spark, texts):
+    rows = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    return [r.labels for r in rows]
+
+
+def test_names_versions_and_identifiers(spark):
+    texts = {
+        "Apache License, Version 2.0": ["apache-2.0"],
+        "Apache License, Version 1.1": [],
+        "Apache License": [],
+        "MIT License": ["mit"],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["apache-2.0", "mit"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["bsd"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl-2.1"],
+        "She studied at MIT.": [],
+        "licensed under GPLv3": ["gpl-3.0"],
+        "Mozilla Public License, version 2.0": ["mpl-2.0"],
+    }
+    assert labels_of(spark, texts) == list(texts.values())
+
+
+def test_licences_with_similar_names_are_told_apart(spark):
+    published = "as published by the Free Software Foundation, either version"
+    texts = {
+        f"the GNU General Public License {published} 3 of the License": ["gpl", "gpl-3.0"],
+        f"the GNU General Public License {published} 2 of the License": ["gpl", "gpl-2.0"],
+        f"the GNU Affero General Public License {published} 3 of the License": ["agpl", "agpl-3.0", "gpl"],
+        f"the GNU Lesser General Public License {published} 2.1 of the License": ["gpl", "lgpl", "lgpl-2.1"],
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007": ["gpl", "gpl-3.0"],
+        "GNU Lesser General Public License": ["gpl", "lgpl"],
+    }
+    assert labels_of(spark, texts) == list(texts.values())
+
+
+def test_long_texts_text_ids_and_empty_tables(spark):
+    long = "word " * 600_000 + "MIT License" + " word" * 1000
+    rows = [("a", long, "x"), ("a", long, "x"), (None, "MIT", None)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, labels string")
+    got = sorted((str(r.doc_id), r.n_words, r.labels) for r in find_licences(docs).collect())
+    assert got == [("None", 1, []), ("a", 601_002, ["mit"]), ("a", 601_002, ["mit"])]
+    assert find_licences(docs.limit(0)).count() == 0
