@@ -105,11 +105,11 @@ def hash_words(words: Words) -> np.ndarray:
     return mix(out)
 
 
-def hash_ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
-    """A hash for each run of n consecutive words; it ignores text bounds."""
+def hash_ngrams(hashes: np.ndarray, n: int, base: int = 0xD6E8FEB86659FD93) -> np.ndarray:
+    """A hash for each run of n consecutive words; it ignores text bounds. Another odd ``base`` gives other hashes."""
     if len(hashes) < n:
         return np.zeros(0, np.uint64)
-    factors = _powers(0xD6E8FEB86659FD93, n)
+    factors = _powers(base, n)
     out = np.full(len(hashes) - n + 1, np.uint64(n))
     for k in range(n):
         out += hashes[k : k + len(out)] * factors[k + 1]

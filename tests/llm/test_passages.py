@@ -3,10 +3,11 @@
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from gamepulse.llm import chunks
-from gamepulse.llm.passages import remove_repeated_passages
+from gamepulse.llm.passages import first_holders, remove_repeated_passages
 from tests.llm.texts import corpus
 
 
@@ -41,3 +42,8 @@ def test_matches_brute_force(spark, monkeypatch, chunk_bytes, window):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_windows_with_one_equal_hash_are_not_the_same():
+    hashes, checks, ids = np.array([7, 7, 5, 7], np.uint64), np.array([1, 2, 1, 2], np.uint32), np.array([3, 9, 4, 8])
+    assert first_holders(hashes, checks, ids).tolist() == [3, 8, 4, 8]
