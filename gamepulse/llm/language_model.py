@@ -8,7 +8,8 @@ documents is held out in turn, its own counts are taken off the corpus counts, a
 expectation-maximisation fits the weights to the words of the block.
 
 Counts are kept by code, in slices (see :mod:`gamepulse.llm.chunks`). Words are counted
-by 64-bit hash; pairs by 32-bit code within their slice, of which some 0.1% coincide.
+by 64-bit hash; pairs by 48-bit code within their slice, of which one in a hundred million
+coincides with another.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _ROUNDS = 50
 BLOCKS = 4
 #: Counts up to this go as bytes, others beside them.
 _BYTE = 255
+#: Bytes sent of each pair's code.
+_CODE_BYTES = 6
 
 
 class _Tokens(NamedTuple):
@@ -79,6 +82,17 @@ def _unpack(data: np.ndarray, n: int) -> np.ndarray:
     return counts
 
 
+def pack_codes(codes: np.ndarray) -> bytes:
+    """The lower 48 bits of each code."""
+    return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES].tobytes()
+
+
+def unpack_codes(data: np.ndarray) -> np.ndarray:
+    codes = np.zeros((len(data) // _CODE_BYTES, 8), np.uint8)
+    codes[:, :_CODE_BYTES] = data.reshape(-1, _CODE_BYTES)
+    return codes.view("<u8").ravel()
+
+
 def _add_up(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[bytes], int, int]:
     """For each chunk the totals of its codes; the sum of all, and how many are above zero."""
     distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
@@ -136,15 +150,15 @@ def score_texts(
         words, pairs = _own_counts(t)
         w, p = slice_cuts(t.words, layout.slices), slice_cuts(t.pairs, layout.slices)
         rows = [
-            (k, chunk, t.words[a:b].tobytes(), _pack(words[a:b]), t.pairs[c:d].astype(np.uint32).tobytes(), _pack(pairs[c:d]))
+            (k, chunk, t.words[a:b].tobytes(), _pack(words[a:b]), pack_codes(t.pairs[c:d]), _pack(pairs[c:d]))
             for k, (a, b, c, d) in enumerate(zip(w, w[1:], p, p[1:], strict=False))
         ]
         return pa.table(dict(zip(("slice", "chunk", "words", "word_n", "pairs", "pair_n"), map(list, zip(*rows, strict=True)), strict=True)))
 
     def total(key, table):
         out = {"chunk": table["chunk"], "slice": table["slice"]}
-        for kind, dtype in (("word", np.uint64), ("pair", np.uint32)):
-            codes = arrays(table[f"{kind}s"], dtype)
+        words, pairs = arrays(table["words"], np.uint64), [unpack_codes(x) for x in arrays(table["pairs"], np.uint8)]
+        for kind, codes in (("word", words), ("pair", pairs)):
             counts = [_unpack(x, len(c)) for x, c in zip(arrays(table[f"{kind}_n"], np.uint8), codes, strict=True)]
             out[f"{kind}_n"], tokens, known = _add_up(codes, counts)
             if kind == "word":  # stated once a slice, so that they can be summed

@@ -5,11 +5,12 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gamepulse.llm import chunks
-from gamepulse.llm.language_model import score_texts
+from gamepulse.llm.language_model import pack_codes, score_texts, unpack_codes
 from tests.llm.texts import corpus
 
 
@@ -53,3 +54,9 @@ def test_no_rows_and_no_training_text(spark):
     assert score_texts(docs.where("doc_id = 2"), F.lit(False)).count() == 0
     row = score_texts(docs, F.lit(True)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, 0)
+
+
+def test_pair_codes_keep_48_bits():
+    codes = np.array([0, 1, (1 << 48) - 1, 1 << 40, (1 << 63) + 5], np.uint64)
+    assert unpack_codes(np.frombuffer(pack_codes(codes), np.uint8)).tolist() == [0, 1, (1 << 48) - 1, 1 << 40, 5]
+    assert unpack_codes(np.frombuffer(pack_codes(codes[:0]), np.uint8)).tolist() == []
