@@ -23,7 +23,7 @@ from gamepulse.functions.metrics import (
 from gamepulse.functions.params import param_num_lenient, param_str, user_property_num, user_property_str
 from gamepulse.operators.churn import INACTIVE_HOURS, MICROS_PER_HOUR
 from gamepulse.operators.kpi import _user_day_facts_exact, daily_kpis_from_facts
-from gamepulse.plans.storage import overwrite_partitions
+from gamepulse.plans.storage import overwrite_partitions, partition_values
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -102,11 +102,38 @@ def device_partials(batch: DataFrame) -> DataFrame:
 
 
 def player_summaries_run(batch: DataFrame, batch_id: int, store_dir: str) -> None:
-    """Store one batch's per-device partial state in its own partition."""
+    """Store one batch's per-device partial state in its own partition. A batch that
+    :func:`compact_player_state` has already merged is left as it is."""
+    merged = [-int(b) for b in partition_values(batch.sparkSession, f"{store_dir}/device_state", "batch") if int(b) < 0]
+    if batch_id < max(merged, default=0):
+        return
     partials = device_partials(batch).withColumn("batch", F.lit(batch_id))
     overwrite_partitions(partials, f"{store_dir}/device_state", ["batch"])
 
 
+def compact_player_state(spark: SparkSession, store_dir: str, compacted_dir: str) -> None:
+    """Copy the state into a new store, with the partials of all batches merged to one per
+    device and clock bucket, so that reads no longer grow with the number of batches.
+
+    Run it while no job writes to the store, then let the jobs go on with the new one. The
+    merged partition is named by how many batch numbers it covers, as a negative number, so
+    that a repeated run of one of them is not counted again."""
+    batches = [int(b) for b in partition_values(spark, f"{store_dir}/device_state", "batch")]
+    covered = max(b + 1 if b >= 0 else -b for b in batches)
+    state = spark.read.parquet(f"{store_dir}/device_state")
+    sums = {"engagement_ms", "claims"}
+    keys = ["user_pseudo_id", "ts_day", "at_midnight"]
+    merged = state.groupBy(*keys).agg(
+        F.min("min_day").alias("min_day"),
+        *(
+            (F.sum(c) if c in sums else F.max(c)).cast(state.schema[c].dataType).alias(c)
+            for c in state.columns
+            if c not in (*keys, "min_day", "batch")
+        ),
+    )
+    overwrite_partitions(merged.withColumn("batch", F.lit(-covered)), f"{compacted_dir}/device_state", ["batch"])
+
+
 def merge_device_state(state: DataFrame) -> DataFrame:
     """Merge partial device states (any number per device and clock bucket)
     into one row per device, keeping only buckets inside the clock-skew

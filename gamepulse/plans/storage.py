@@ -25,6 +25,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a table's first partition column, from the folder listing; none if there is no table."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")]
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay."""
     (

@@ -177,6 +177,25 @@ def test_incremental_summaries_equal_full(spark, odd_dir):
     assert rows_of(incremental.read_player_summaries(spark, store)) == rows_of(want)
 
 
+def test_summaries_go_on_after_compaction(spark, odd_dir):
+    ev = Export(spark, odd_dir).events()
+    store, compacted, again = _tmp(), _tmp(), _tmp()
+    shards = _shards(ev)
+    batches = [ev.where(F.col("event_date").isin(g)) for g in (shards[:10], shards[10:20], shards[20:25], shards[25:])]
+    for i in (0, 1):
+        incremental.player_summaries_run(batches[i], i, store)
+    incremental.compact_player_state(spark, store, compacted)
+    # A merged batch that is repeated must not count twice.
+    for i in (1, 2):
+        incremental.player_summaries_run(batches[i], i, compacted)
+    incremental.compact_player_state(spark, compacted, again)
+    for i in (0, 2, 3):
+        incremental.player_summaries_run(batches[i], i, again)
+    assert sorted(storage.partition_values(spark, f"{again}/device_state", "batch")) == ["-3", "3"]
+    want = player_summaries(drop_clock_skew(ev))
+    assert rows_of(incremental.read_player_summaries(spark, again)) == rows_of(want)
+
+
 def test_csv_and_json_round_trips(spark):
     # Made-up report rows with quotes, spaces, Unicode, nulls and NaN.
     df = spark.createDataFrame(
