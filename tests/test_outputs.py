@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,6 +122,13 @@ def test_ingest_quarantines_and_reruns(spark):
     assert sorted(r.event_name for r in spark.read.parquet(f"{out}/q").collect()) == ["c", "d", "e"]
 
 
+def test_rows_are_not_sorted_into_partitions(spark):
+    name = f"days_{uuid.uuid4().hex}"
+    spark.sql(f"create table {name} (event_name string, event_day date) using parquet partitioned by (event_day)")
+    plan = spark.sql(f"explain insert into {name} select string(id), date_from_unix_date(int(id % 40)) from range(100)").first()[0]
+    assert "InsertIntoHadoopFsRelation" in plan and "Sort" not in plan
+
+
 def test_install_upsert_is_idempotent(spark, mid_dir):
     x = Export(spark, mid_dir)
     reports = x.install_reports()
