@@ -22,11 +22,15 @@ DEVICE_KEYS = ["user_pseudo_id", "ts_day", "at_midnight"]
 INSTALL_KEYS = ["af_id"]
 
 
-def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Event files arriving in ``source_dir``, read with the declared schema."""
+def event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Event files arriving in ``source_dir``, read with the declared schema. A micro-batch is
+    limited by files or by bytes, not both; by bytes, many small files make no more batches than few large ones."""
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(source_dir)
 
 

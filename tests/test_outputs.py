@@ -440,6 +440,18 @@ def test_streaming_ingest_equals_batch(spark, small_dir):
     )
 
 
+def test_small_files_share_a_micro_batch(spark):
+    root = _tmp()
+    # Made-up rows in twelve files.
+    rows = events_df(spark, [event("a", f"u{i}", "2025-09-01") for i in range(12)])
+    rows.repartition(12, "user_pseudo_id").write.option("maxRecordsPerFile", 1).parquet(f"{root}/in")
+    sizes = []
+    stream = streaming.event_stream(spark, f"{root}/in", max_bytes_per_trigger=1_000_000)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.option("checkpointLocation", f"{root}/cp").trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [12]
+
+
 def test_streaming_ad_funnel_equals_batch(spark, odd_dir):
     ev = Export(spark, odd_dir).events()
     root = _tmp()
