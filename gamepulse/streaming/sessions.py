@@ -62,20 +62,21 @@ def stream_sessions(events: DataFrame, table_dir: str, checkpoint_dir: str, avai
     def apply(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         before = f"{table_dir}/open/batch={number - 1}"
-        batch = batch.persist()
+        open_ = spark.read.parquet(before) if number else spark.createDataFrame([], f"{_SCHEMA}, final_before long")
+        # No row still to come in this or a later batch is older than the day before the latest shard day.
+        reached = open_.agg(F.max("final_before")).first()[0] or 0
+        counts = _in_time() & (F.col("event_timestamp") >= reached)
+        batch.where(~counts).write.mode("overwrite").parquet(f"{table_dir}/rejected/batch={number}")
+        # Only these few columns are kept for the steps below: whole rows would fill memory and disk.
+        rows = batch.where(counts).groupBy("user_pseudo_id", F.col("event_timestamp").alias("start_ts")).agg(
+            F.max("event_timestamp").alias("end_ts"), F.count(F.lit(1)).alias("events"), F.sum(event_revenue().cast(MONEY_DECIMAL)).alias("revenue"),
+            F.max(epoch_day(event_date_as_date())).alias("shard_day"),
+        ).persist()
         try:
-            open_ = spark.read.parquet(before) if number else spark.createDataFrame([], f"{_SCHEMA}, final_before long")
-            # No row still to come in this or a later batch is older than the day before the latest shard day.
-            reached = open_.agg(F.max("final_before")).first()[0] or 0
-            latest = batch.where(_in_time()).agg(F.max(epoch_day(event_date_as_date()))).first()[0]
+            latest = rows.agg(F.max("shard_day")).first()[0]
             bound = max(reached, (latest - 1) * MICROS_PER_DAY if latest is not None else 0)
-            counts = _in_time() & (F.col("event_timestamp") >= reached)
-            batch.where(~counts).write.mode("overwrite").parquet(f"{table_dir}/rejected/batch={number}")
-            rows = batch.where(counts).groupBy("user_pseudo_id", F.col("event_timestamp").alias("start_ts")).agg(
-                F.max("event_timestamp").alias("end_ts"), F.count(F.lit(1)).alias("events"), F.sum(event_revenue().cast(MONEY_DECIMAL)).alias("revenue")
-            )
             carried = open_.where("user_pseudo_id is not null").drop("final_before")
-            sessions = join_sessions(carried.unionByName(rows)).persist()
+            sessions = join_sessions(carried.unionByName(rows.drop("shard_day"))).persist()
             final = F.col("end_ts") + GAP_US <= bound
             sessions.where(final).write.mode("overwrite").parquet(f"{table_dir}/final/batch={number}")
             # The bound is kept in a row of its own, as there may be no open session.
@@ -84,7 +85,7 @@ def stream_sessions(events: DataFrame, table_dir: str, checkpoint_dir: str, avai
             still_open.unionByName(mark).write.mode("overwrite").parquet(f"{table_dir}/open/batch={number}")
             sessions.unpersist()
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from gamepulse.sources.export import Export
 from gamepulse.streaming import jobs, sessions
@@ -51,6 +52,15 @@ def test_late_rows_join_sessions(spark, tmp_path):
     assert len(_found(spark, root)) == 3
 
 
+def test_whole_rows_are_not_kept_in_memory(spark, tmp_path, monkeypatch):
+    kept = []
+    persist = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda self, *a: kept.append(self.columns) or persist(self, *a))
+    _land(events_df(spark, [event("tap", "a", "2025-09-05", 0)]), str(tmp_path / "in"))
+    _run(spark, str(tmp_path / "in"), str(tmp_path))
+    assert kept and not any("event_params" in columns for columns in kept)
+
+
 def _plain(rows):
     by_user = defaultdict(list)
     for user, ts in rows:
