@@ -28,6 +28,21 @@ from gamepulse.plans.storage import overwrite_partitions, partition_values
 MICROS_PER_DAY = 86_400_000_000
 
 
+def _store_partials(partials: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Write one batch's partials, unless the batch is part of a merged partition."""
+    merged = [-int(b) for b in partition_values(partials.sparkSession, table_dir, "batch") if int(b) < 0]
+    if batch_id >= max(merged, default=0):
+        overwrite_partitions(partials.withColumn("batch", F.lit(batch_id)), table_dir, ["batch"])
+
+
+def _store_merged(merged: DataFrame, table_dir: str, compacted_dir: str) -> None:
+    """Write the merged partials of all batches of ``table_dir`` as one partition, named by how
+    many batch numbers it covers, as a negative number."""
+    batches = [int(b) for b in partition_values(merged.sparkSession, table_dir, "batch")]
+    covered = max(b + 1 if b >= 0 else -b for b in batches)
+    overwrite_partitions(merged.withColumn("batch", F.lit(-covered)), compacted_dir, ["batch"])
+
+
 # --- Daily KPIs ------------------------------------------------------------
 
 
@@ -40,7 +55,12 @@ def daily_kpis_run(spark: SparkSession, batch: DataFrame, batch_id: int, store_d
     # The batch's days, a short list, so that only their partitions are read.
     touched = [r.d for r in batch.select(event_date_as_date().alias("d")).distinct().collect()]
     facts = spark.read.parquet(facts_dir).where(F.col("d").isin(touched))
-    merged = facts.groupBy("user_pseudo_id", "d").agg(
+    overwrite_partitions(daily_kpis_from_facts(merge_user_days(facts)), f"{store_dir}/daily", ["d"])
+
+
+def merge_user_days(facts: DataFrame) -> DataFrame:
+    """Merge partial facts (any number per user and day) into one row per user and day."""
+    return facts.groupBy("user_pseudo_id", "d").agg(
         F.sum("events").alias("events"),
         F.max("first_open").alias("first_open"),
         F.max("ad_viewer").alias("ad_viewer"),
@@ -51,7 +71,19 @@ def daily_kpis_run(spark: SparkSession, batch: DataFrame, batch_id: int, store_d
         F.sum(F.col("iaa_rev").cast(MONEY_DECIMAL)).alias("iaa_rev"),
         F.sum(F.col("iap_rev").cast(MONEY_DECIMAL)).alias("iap_rev"),
     )
-    overwrite_partitions(daily_kpis_from_facts(merged), f"{store_dir}/daily", ["d"])
+
+
+def user_day_facts_run(batch: DataFrame, batch_id: int, facts_dir: str) -> None:
+    """Store one batch's user-day partials in their own partition. A batch that
+    :func:`compact_user_days` has already merged is left as it is."""
+    _store_partials(_user_day_facts_exact(batch), batch_id, facts_dir)
+
+
+def compact_user_days(spark: SparkSession, facts_dir: str, compacted_dir: str) -> None:
+    """Like :func:`compact_player_state`, for the table of :func:`user_day_facts_run`."""
+    facts = spark.read.parquet(facts_dir)
+    merged = merge_user_days(facts).select(*(F.col(c).cast(facts.schema[c].dataType) for c in facts.columns if c != "batch"))
+    _store_merged(merged, facts_dir, compacted_dir)
 
 
 def read_daily(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -104,11 +136,7 @@ def device_partials(batch: DataFrame) -> DataFrame:
 def player_summaries_run(batch: DataFrame, batch_id: int, store_dir: str) -> None:
     """Store one batch's per-device partial state in its own partition. A batch that
     :func:`compact_player_state` has already merged is left as it is."""
-    merged = [-int(b) for b in partition_values(batch.sparkSession, f"{store_dir}/device_state", "batch") if int(b) < 0]
-    if batch_id < max(merged, default=0):
-        return
-    partials = device_partials(batch).withColumn("batch", F.lit(batch_id))
-    overwrite_partitions(partials, f"{store_dir}/device_state", ["batch"])
+    _store_partials(device_partials(batch), batch_id, f"{store_dir}/device_state")
 
 
 def compact_player_state(spark: SparkSession, store_dir: str, compacted_dir: str) -> None:
@@ -118,8 +146,6 @@ def compact_player_state(spark: SparkSession, store_dir: str, compacted_dir: str
     Run it while no job writes to the store, then let the jobs go on with the new one. The
     merged partition is named by how many batch numbers it covers, as a negative number, so
     that a repeated run of one of them is not counted again."""
-    batches = [int(b) for b in partition_values(spark, f"{store_dir}/device_state", "batch")]
-    covered = max(b + 1 if b >= 0 else -b for b in batches)
     state = spark.read.parquet(f"{store_dir}/device_state")
     sums = {"engagement_ms", "claims"}
     keys = ["user_pseudo_id", "ts_day", "at_midnight"]
@@ -131,7 +157,7 @@ def compact_player_state(spark: SparkSession, store_dir: str, compacted_dir: str
             if c not in (*keys, "min_day", "batch")
         ),
     )
-    overwrite_partitions(merged.withColumn("batch", F.lit(-covered)), f"{compacted_dir}/device_state", ["batch"])
+    _store_merged(merged, f"{store_dir}/device_state", f"{compacted_dir}/device_state")
 
 
 def merge_device_state(state: DataFrame) -> DataFrame:

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gamepulse.operators.installs import normalise_installs, report_order
-from gamepulse.operators.kpi import _user_day_facts_exact, ad_funnel_counts, daily_kpis_from_facts
-from gamepulse.plans.incremental import device_partials, inactivity_from_state
+from gamepulse.operators.kpi import ad_funnel_counts, daily_kpis_from_facts
+from gamepulse.plans.incremental import (
+    inactivity_from_state,
+    merge_user_days,
+    player_summaries_run,
+    user_day_facts_run,
+)
 from gamepulse.plans.ingest import split_rows
 from gamepulse.plans.storage import append_batch, newest_rows
 from gamepulse.schemas import EVENT_SCHEMA, INSTALL_REPORT_SCHEMA
 from gamepulse.sources.installs import union_install_reports
 
 # What identifies a row of each table that the streams keep current.
-FACT_KEYS = ["user_pseudo_id", "d"]
 FUNNEL_KEYS = ["d", "ad_type"]
-DEVICE_KEYS = ["user_pseudo_id", "ts_day", "at_midnight"]
 INSTALL_KEYS = ["af_id"]
 
 
@@ -65,18 +68,26 @@ def _appending(path: str):
     return apply
 
 
+def _storing_partials(run, path: str):
+    """Each micro-batch stores the partial state of its own rows, and readers merge it. So a
+    batch costs what its rows cost, however many users the stream has seen: no state of
+    earlier batches is loaded, held in memory or saved again."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        run(batch, batch_id, path)
+
+    return apply
+
+
 def stream_user_day_facts(stream: DataFrame, facts_dir: str, checkpoint_dir: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep the user-day fact table current. Late rows update their own
     shard day whenever they arrive, so there is no watermark."""
-    facts = _user_day_facts_exact(stream)
-    writer = facts.writeStream.outputMode("update").foreachBatch(_appending(facts_dir))
-    return _start(writer, checkpoint_dir, available_now)
+    return _start(stream.writeStream.foreachBatch(_storing_partials(user_day_facts_run, facts_dir)), checkpoint_dir, available_now)
 
 
 def daily_kpis_from_store(spark: SparkSession, facts_dir: str) -> DataFrame:
     """Daily KPIs, exact distinct counts included, from the stored facts."""
-    return daily_kpis_from_facts(newest_rows(spark, facts_dir, FACT_KEYS)).orderBy("d")
+    return daily_kpis_from_facts(merge_user_days(spark.read.parquet(facts_dir))).orderBy("d")
 
 
 def stream_ad_funnel(stream: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -94,15 +105,13 @@ def read_ad_funnel(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stream_device_state(stream: DataFrame, state_dir: str, checkpoint_dir: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep per-device, per-clock-day partial churn state current."""
-    partials = device_partials(stream)
-    return _start(
-        partials.writeStream.outputMode("update").foreachBatch(_appending(state_dir)), checkpoint_dir, available_now
-    )
+    """Keep per-device, per-clock-day partial churn state current, in a store that
+    ``incremental.read_player_summaries`` and ``compact_player_state`` can read too."""
+    return _start(stream.writeStream.foreachBatch(_storing_partials(player_summaries_run, state_dir)), checkpoint_dir, available_now)
 
 
 def inactivity_from_store(spark: SparkSession, state_dir: str) -> DataFrame:
-    return inactivity_from_state(newest_rows(spark, state_dir, DEVICE_KEYS))
+    return inactivity_from_state(spark.read.parquet(f"{state_dir}/device_state"))
 
 
 def install_report_stream(spark: SparkSession, paid_dir: str, organic_dir: str) -> DataFrame:

@@ -374,6 +374,37 @@ def test_streaming_inactivity_matches_batch(spark, odd_dir):
     assert rows_of(got) == rows_of(flag_inactive(drop_clock_skew(ev)))
 
 
+def test_user_streams_store_partials_and_load_no_earlier_state(spark):
+    from gamepulse.operators.churn import flag_inactive
+
+    root = _tmp()
+    landing = f"{root}/in"
+    # Made-up rows: every delivery has the same devices on the same days, so each day's state is in parts.
+    rows = [
+        [event("session_start", u, d, 3600 * i) for u, d in (("a", "2025-09-01"), ("b", "2025-09-01"), ("b", "2025-09-09"))]
+        for i in range(4)
+    ]
+    streams = {
+        "devices": (streaming.stream_device_state, streaming.inactivity_from_store, incremental.compact_player_state),
+        "facts": (streaming.stream_user_day_facts, streaming.daily_kpis_from_store, incremental.compact_user_days),
+    }
+    for delivery in rows[:3]:
+        events_df(spark, delivery).coalesce(1).write.mode("append").parquet(landing)
+    for name, (start, _, compact) in streams.items():
+        query = start(streaming.event_stream(spark, landing, 1), f"{root}/{name}", f"{root}/cp-{name}")
+        query.awaitTermination()
+        assert len(query.recentProgress) >= 3 and not any(p["stateOperators"] for p in query.recentProgress)
+        compact(spark, f"{root}/{name}", f"{root}/{name}-merged")
+    # The streams go on with the merged tables; a batch that was merged isn't counted again.
+    events_df(spark, rows[3]).coalesce(1).write.mode("append").parquet(landing)
+    incremental.user_day_facts_run(events_df(spark, rows[0]), 0, f"{root}/facts-merged")
+    everything = events_df(spark, sum(rows, []))
+    want = {"devices": flag_inactive(drop_clock_skew(everything)), "facts": kpi.daily_kpis(everything)}
+    for name, (start, read, _) in streams.items():
+        start(streaming.event_stream(spark, landing, 1), f"{root}/{name}-merged", f"{root}/cp-{name}").awaitTermination()
+        assert rows_of(read(spark, f"{root}/{name}-merged")) == rows_of(want[name])
+
+
 def test_streaming_installs_match_dedupe(spark, odd_dir):
     x = Export(spark, odd_dir)
     root = _tmp()
